@@ -124,10 +124,9 @@ def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     `app_version`, `ua`, `_ts_text`.  Fields of the wrong JSON type are null.
     """
     text = F.col(value_col).cast("string")
-    parsed = F.try_parse_json(text)
-    df = pinned(records, {PAYLOAD: parsed,
-                          "_is_object": is_json_object(text, parsed)})
+    df = pinned(records, {PAYLOAD: F.try_parse_json(text)})
     p = F.col(PAYLOAD)
+    df = df.withColumn("_is_object", is_json_object(text, p))
     kinds = {f: F.when(F.col("_is_object"), json_kind(p, f"$.{f}"))
              for f in FIELD_KINDS}
     for f in ("os", "app_version", "ua"):
