@@ -80,9 +80,10 @@ class KeyedTable:
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         paths = [self._batch_dir(i) for i in ids]
-        df = (self.spark.read.schema(self.schema).parquet(*paths)
-              .withColumn("_batch", F.regexp_extract(
-                  F.input_file_name(), r"batch=(\d+)", 1).cast("long")))
+        fields = self.spark.createDataFrame([], self.schema).schema.fields
+        df = self.spark.read.option("basePath", self.path).parquet(*paths)
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in fields],
+                       F.col("batch").cast("long").alias("_batch"))
         return keep_first(df, self.keys, [F.col("_batch").desc()]).drop(
             "_batch")
 
