@@ -95,7 +95,8 @@ def is_json_object(value_text: Column, payload: Column) -> Column:
 
 
 def strip_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def parse_event_time(ts_text: Column) -> Column:

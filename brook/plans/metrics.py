@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.functions.payload import strip_spaces
 from brook.operators.ranking import top_k
 from brook.plans.events import load_valid_events
 from brook.sources.tables import read_table
@@ -106,7 +107,8 @@ def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_events(events: DataFrame, products: DataFrame) -> DataFrame:
     """Product events with catalogue attributes; unknown products kept."""
     pe = events.where(F.col("event_type").isin(PRODUCT_EVENT_TYPES))
-    cat = products.select("product_id", F.trim(F.col("title")).alias("title"),
+    cat = products.select("product_id",
+                          strip_spaces(F.col("title")).alias("title"),
                           "category", "brand", "list_price", "active")
     return pe.join(cat, "product_id", "left")
 
