@@ -117,6 +117,19 @@ def pinned(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+DEVICE_FIELDS = ["os", "app_version", "ua"]
+
+# One struct-shaped cast per message reads every documented field at once:
+# first as raw variants (to learn each JSON type), then typed.
+_VARIANTS = ("struct<" + ",".join(f"`{f}`:variant" for f in FIELD_KINDS)
+             + ">")
+_DEVICE_VARIANTS = ("struct<" + ",".join(f"`{f}`:variant"
+                                         for f in DEVICE_FIELDS) + ">")
+_TYPED = ("struct<" + ",".join(f"`{f}`:{t}" for f, t in FIELD_TYPES.items())
+          + ",`ts`:string,`device`:struct<"
+          + ",".join(f"`{f}`:string" for f in DEVICE_FIELDS) + ">>")
+
+
 def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed payload, its JSON kinds and the typed payload columns.
 
@@ -128,25 +141,31 @@ def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     df = pinned(records, {PAYLOAD: F.try_parse_json(text)})
     p = F.col(PAYLOAD)
     df = df.withColumn("_is_object", is_json_object(text, p))
-    kinds = {f: F.when(F.col("_is_object"), json_kind(p, f"$.{f}"))
+    obj = F.col("_is_object")
+    df = pinned(df, {
+        "_raw": F.when(obj, F.try_variant_get(p, "$", _VARIANTS)),
+        "_raw_device": F.when(obj, F.try_variant_get(p, "$.device",
+                                                     _DEVICE_VARIANTS)),
+        "_typed": F.when(obj, F.try_variant_get(p, "$", _TYPED))})
+    kinds = {_kind_col(f): F.schema_of_variant(F.col("_raw")[f])
              for f in FIELD_KINDS}
-    for f in ("os", "app_version", "ua"):
-        kinds[f"device.{f}"] = F.when(F.col("_is_object"),
-                                      json_kind(p, f"$.device.{f}"))
-    df = pinned(df, {_kind_col(f): k for f, k in kinds.items()})
+    for f in DEVICE_FIELDS:
+        kinds[_kind_col(f"device.{f}")] = F.schema_of_variant(
+            F.col("_raw_device")[f])
+    df = pinned(df, kinds)
     typed = {}
-    for f, t in FIELD_TYPES.items():
+    for f in FIELD_TYPES:
         ok = kind_matches(F.col(_kind_col(f)), FIELD_KINDS[f])
-        typed[f] = F.when(ok, F.try_variant_get(p, f"$.{f}", t))
-    for f in ("os", "app_version", "ua"):
-        ok = (kind_matches(F.col(_kind_col("device")), "object")
-              & (F.col(_kind_col(f"device.{f}")) == "STRING"))
-        typed[f] = F.when(ok, F.try_variant_get(p, f"$.device.{f}", "string"))
+        typed[f] = F.when(ok, F.col("_typed")[f])
+    device_ok = kind_matches(F.col(_kind_col("device")), "object")
+    for f in DEVICE_FIELDS:
+        ok = device_ok & (F.col(_kind_col(f"device.{f}")) == "STRING")
+        typed[f] = F.when(ok, F.col("_typed")["device"][f])
     ts_ok = kind_matches(F.col(_kind_col("ts")), "string")
-    ts_text = F.when(ts_ok, F.try_variant_get(p, "$.ts", "string"))
+    ts_text = F.when(ts_ok, F.col("_typed")["ts"])
     typed["_ts_text"] = ts_text
     typed["event_time"] = parse_event_time(ts_text)
-    return pinned(df, typed)
+    return pinned(df, typed).drop("_raw", "_raw_device", "_typed")
 
 
 def _kind_col(field: str) -> str:

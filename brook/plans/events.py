@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brook.functions import payload as P
 from brook.operators.ranking import keep_first
-from brook.sources.tables import read_table
+from brook.sources.tables import read_records
 
 EVENT_COLUMNS = [
     "event_id", "event_type", "event_time", "user_id", "anon_id", "session_id",
@@ -43,7 +43,7 @@ def valid_events(records: DataFrame) -> DataFrame:
 
 
 def load_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_events(read_table(spark, data_dir, "app_records"))
+    return valid_events(read_records(spark, data_dir))
 
 
 def ingest_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def quarantine_app_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that fails validation, with the first failing rule."""
-    return quarantined(read_table(spark, data_dir, "app_records"))
+    return quarantined(read_records(spark, data_dir))
 
 
 def headers_map(headers: str = "headers"):
@@ -97,7 +97,7 @@ def decoded_topic(records: DataFrame) -> DataFrame:
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message decoded, with nulls where the payload fails."""
-    return decoded_topic(read_table(spark, data_dir, "app_records"))
+    return decoded_topic(read_records(spark, data_dir))
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event_id once, from its earliest delivery, payload bytes kept."""
-    return first_deliveries(read_table(spark, data_dir, "app_records"))
+    return first_deliveries(read_records(spark, data_dir))
 
 
 def device_fields_of(records: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def device_fields_of(records: DataFrame) -> DataFrame:
 
 def device_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device os, app_version and user agent lifted out of each payload."""
-    return device_fields_of(read_table(spark, data_dir, "app_records"))
+    return device_fields_of(read_records(spark, data_dir))
 
 
 def error_events(spark: SparkSession, data_dir: str) -> DataFrame:

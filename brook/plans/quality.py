@@ -10,14 +10,14 @@ from brook.functions import payload as P
 from brook.operators.ranking import top_k
 from brook.operators.sequence import previous_in_order, time_bucket
 from brook.plans.events import checked_records, load_valid_events
-from brook.sources.tables import read_table
+from brook.sources.tables import read_records
 
 OFFSET_BUCKET = 1 << 16
 WATERMARK_DELAY_SECONDS = 10 * 60
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_records")
+    return read_records(spark, data_dir)
 
 
 def consumer_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
