@@ -85,6 +85,791 @@ FROM valid_events WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 
+
+# Valid payment updates, one per (payment_id, update_seq).
+VALID_UPDATES_CTE = """
+WITH norm_updates AS (
+    SELECT * REPLACE (lower(trim(status)) AS status,
+                      upper(trim(currency)) AS currency)
+    FROM payment_updates
+),
+valid_updates AS (
+    SELECT DISTINCT ON (payment_id, update_seq) * FROM norm_updates
+    WHERE status IN ('created', 'authorized', 'captured', 'failed', 'refunded')
+      AND update_seq >= 1 AND event_time IS NOT NULL
+      AND (amount IS NOT NULL OR status = 'failed')
+),
+status_rows AS (
+    SELECT payment_id,
+           arg_max(status, update_seq) AS status,
+           max(update_seq) AS update_seq,
+           arg_max(amount, CASE WHEN amount IS NOT NULL THEN update_seq END)
+               AS amount,
+           arg_max(currency, CASE WHEN currency IS NOT NULL THEN update_seq END)
+               AS currency,
+           max(user_id) AS user_id,
+           max(checkout_event_id) AS checkout_event_id,
+           max(CASE WHEN update_seq = 1 THEN event_time END) AS created_at,
+           arg_max(event_time, update_seq) AS updated_at,
+           count(DISTINCT update_seq) AS n_updates
+    FROM valid_updates GROUP BY payment_id
+),
+rates AS (
+    SELECT currency, valid_from,
+           arg_max(rate_to_eur, published_at) AS rate
+    FROM fx_rates GROUP BY currency, valid_from
+),
+captures AS (SELECT * FROM valid_updates WHERE status = 'captured'),
+captures_eur AS (
+    SELECT c.payment_id, c.event_time, c.method, c.currency, c.amount,
+           c.user_id, c.update_seq,
+           CASE WHEN c.amount IS NULL OR c.currency IS NULL THEN NULL
+                WHEN c.currency = 'EUR' THEN 1.0 ELSE r.rate END AS rate_to_eur,
+           CASE WHEN c.amount IS NULL OR c.currency IS NULL
+                  OR c.currency = 'EUR' THEN NULL
+                ELSE r.valid_from END AS rate_valid_from
+    FROM captures c ASOF LEFT JOIN rates r
+      ON c.currency = r.currency AND c.event_time >= r.valid_from
+),
+fx_rows AS (
+    SELECT * EXCLUDE (user_id, update_seq),
+           CAST(amount AS DOUBLE) * rate_to_eur AS amount_eur
+    FROM captures_eur
+)
+"""
+
+PAYMENT_STATUS_TABLE_SQL = VALID_UPDATES_CTE + "SELECT * FROM status_rows"
+
+FX_AS_OF_JOIN_SQL = VALID_UPDATES_CTE + "SELECT * FROM fx_rows"
+
+HOURLY_REVENUE_EUR_SQL = VALID_UPDATES_CTE + """
+SELECT date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       method, count(*) AS n_captures, sum(amount_eur) AS revenue_eur,
+       sum(amount_eur) / count(*) AS avg_eur
+FROM fx_rows WHERE amount_eur IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_24H_REVENUE_SQL = VALID_UPDATES_CTE + """,
+conv AS (SELECT * FROM fx_rows WHERE amount_eur IS NOT NULL),
+starts AS (
+    SELECT DISTINCT date_trunc('hour', event_time) - to_hours(i) AS ws
+    FROM conv, range(24) t(i)
+)
+SELECT ws AS window_start, ws + INTERVAL 24 HOUR AS window_end,
+       count(*) AS n_captures, sum(amount_eur) AS revenue_eur
+FROM starts JOIN conv
+  ON conv.event_time >= ws AND conv.event_time < ws + INTERVAL 24 HOUR
+GROUP BY ws
+"""
+
+CHARGEBACK_RATE_BY_METHOD_SQL = VALID_UPDATES_CTE + """
+SELECT CAST(date_trunc('week', event_time) AS DATE) AS week_start, method,
+       count(DISTINCT payment_id) AS n_captured,
+       count(DISTINCT CASE WHEN payment_id IN
+             (SELECT payment_id FROM chargebacks) THEN payment_id END)
+           AS n_charged_back,
+       n_charged_back / n_captured AS rate
+FROM captures GROUP BY ALL
+"""
+
+NET_REVENUE_DAILY_SQL = VALID_UPDATES_CTE + """,
+cap_amount AS (
+    SELECT payment_id, arg_max(amount, update_seq) AS a,
+           arg_max(currency, update_seq) AS c
+    FROM captures GROUP BY payment_id
+),
+parts AS (
+    SELECT event_time AS t, amount, currency, 'captured' AS kind
+    FROM captures
+    UNION ALL
+    SELECT u.event_time, coalesce(u.amount, ca.a),
+           CASE WHEN u.amount IS NULL THEN ca.c ELSE u.currency END,
+           'refunded'
+    FROM valid_updates u LEFT JOIN cap_amount ca USING (payment_id)
+    WHERE u.status = 'refunded'
+    UNION ALL
+    SELECT reported_at, amount, upper(trim(currency)), 'charged_back'
+    FROM chargebacks
+),
+conv AS (
+    SELECT p.*,
+           CASE WHEN p.amount IS NULL OR p.currency IS NULL THEN NULL
+                WHEN p.currency = 'EUR' THEN 1.0 ELSE r.rate END AS rate
+    FROM parts p ASOF LEFT JOIN rates r
+      ON p.currency = r.currency AND p.t >= r.valid_from
+),
+e AS (SELECT *, CAST(amount AS DOUBLE) * rate AS eur FROM conv)
+SELECT CAST(t AS DATE) AS day,
+       coalesce(sum(eur) FILTER (WHERE kind = 'captured'), 0) AS captured_eur,
+       coalesce(sum(eur) FILTER (WHERE kind = 'refunded'), 0) AS refunded_eur,
+       coalesce(sum(eur) FILTER (WHERE kind = 'charged_back'), 0)
+           AS charged_back_eur,
+       captured_eur - refunded_eur - charged_back_eur AS net_eur,
+       count(*) FILTER (WHERE eur IS NULL) AS n_unconverted
+FROM e GROUP BY 1
+"""
+
+LATE_CHARGEBACK_ATTACH_SQL = VALID_UPDATES_CTE + """,
+cb AS (
+    SELECT payment_id, count(*) AS n, sum(amount) AS s, min(reported_at) AS f
+    FROM chargebacks GROUP BY payment_id
+)
+SELECT s.payment_id, s.status, s.amount, s.currency,
+       coalesce(cb.n, 0) AS n_chargebacks,
+       CAST(coalesce(cb.s, 0) AS DECIMAL(18, 2)) AS disputed_amount,
+       cb.f AS first_reported_at, coalesce(cb.n, 0) > 0 AS disputed
+FROM status_rows s LEFT JOIN cb USING (payment_id)
+"""
+
+PAYMENT_STATE_VIOLATIONS_SQL = VALID_UPDATES_CTE + """,
+steps AS (
+    SELECT payment_id, update_seq, status,
+           lag(status) OVER (PARTITION BY payment_id ORDER BY update_seq)
+               AS prev
+    FROM valid_updates
+),
+per AS (
+    SELECT payment_id, list(status ORDER BY update_seq) AS statuses,
+           min(update_seq) AS mn, max(update_seq) AS mx, count(*) AS n,
+           bool_or(prev IS NOT NULL AND prev || '>' || status NOT IN (
+               'created>authorized', 'created>failed', 'authorized>captured',
+               'authorized>failed', 'captured>refunded')) AS bad
+    FROM steps GROUP BY payment_id
+),
+p AS (
+    SELECT payment_id,
+           CASE WHEN mn <> 1 OR mx <> n THEN 'seq_gap'
+                WHEN statuses[1] <> 'created' THEN 'bad_start'
+                WHEN bad THEN 'bad_transition' END AS problem,
+           statuses
+    FROM per
+)
+SELECT * FROM p WHERE problem IS NOT NULL
+"""
+
+SPEND_ALERTS_SQL = VALID_UPDATES_CTE + """,
+one AS (
+    SELECT DISTINCT ON (payment_id) * FROM captures_eur
+    WHERE user_id IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL
+    ORDER BY payment_id, update_seq
+),
+conv AS (
+    SELECT *, CAST(amount AS DOUBLE) * rate_to_eur AS amount_eur FROM one
+    WHERE rate_to_eur IS NOT NULL
+),
+run AS (
+    SELECT *, sum(amount_eur) OVER w AS total, row_number() OVER w AS k
+    FROM conv
+    WINDOW w AS (PARTITION BY user_id ORDER BY event_time, payment_id
+                 ROWS UNBOUNDED PRECEDING)
+)
+SELECT DISTINCT ON (user_id) user_id, payment_id, event_time AS alert_time,
+       total AS total_eur, k AS n_payments
+FROM run WHERE total >= 1000 ORDER BY user_id, event_time, payment_id
+"""
+
+# Users: the change log with each lsn once, and SCD2 versions.
+USERS_CTE = """
+WITH changes AS (SELECT DISTINCT ON (lsn) * FROM profile_changes),
+seq AS (
+    SELECT user_id, CAST(NULL AS BIGINT) AS version_lsn,
+           TIMESTAMPTZ '2026-03-01 00:00:00+00' AS valid_from, email,
+           display_name, country, segment, marketing_opt_in, 's' AS op,
+           -1 AS ord
+    FROM app_users
+    UNION ALL
+    SELECT user_id, lsn, changed_at, email, display_name, country, segment,
+           marketing_opt_in, op, lsn
+    FROM changes
+),
+versions AS (
+    SELECT user_id, version_lsn, valid_from,
+           lead(valid_from) OVER (PARTITION BY user_id ORDER BY ord)
+               AS valid_to,
+           email, display_name, country, segment, marketing_opt_in, op
+    FROM seq
+)
+"""
+
+USER_PROFILE_MERGE_SQL = USERS_CTE + """,
+last AS (SELECT DISTINCT ON (user_id) * FROM changes ORDER BY user_id, lsn DESC),
+first_change AS (
+    SELECT user_id, arg_min(changed_at, lsn) AS fc FROM changes GROUP BY 1
+),
+everyone AS (
+    SELECT user_id FROM app_users UNION SELECT user_id FROM changes
+)
+SELECT a.user_id,
+       CASE WHEN l.lsn IS NOT NULL THEN l.email ELSE u.email END AS email,
+       CASE WHEN l.lsn IS NOT NULL THEN l.display_name ELSE u.display_name END
+           AS display_name,
+       CASE WHEN l.lsn IS NOT NULL THEN l.country ELSE u.country END
+           AS country,
+       CASE WHEN l.lsn IS NOT NULL THEN l.segment ELSE u.segment END
+           AS segment,
+       CASE WHEN l.lsn IS NOT NULL THEN l.marketing_opt_in
+            ELSE u.marketing_opt_in END AS marketing_opt_in,
+       CASE WHEN u.user_id IS NOT NULL THEN u.signup_at ELSE f.fc END
+           AS signup_at,
+       u.is_test, l.lsn AS last_lsn
+FROM everyone a
+LEFT JOIN app_users u ON u.user_id = a.user_id
+LEFT JOIN last l ON l.user_id = a.user_id
+LEFT JOIN first_change f ON f.user_id = a.user_id
+WHERE l.lsn IS NULL OR l.op <> 'd'
+"""
+
+SCD2_USER_HISTORY_SQL = USERS_CTE + """
+SELECT user_id, version_lsn, valid_from, valid_to, email, display_name,
+       country, segment, marketing_opt_in, valid_to IS NULL AS is_current
+FROM versions WHERE op <> 'd'
+"""
+
+# Statements over valid events and users: the event CTE first, then users.
+_EV_USERS = VALID_EVENTS_CTE + """,
+changes AS (SELECT DISTINCT ON (lsn) * FROM profile_changes),
+seq AS (
+    SELECT user_id, CAST(NULL AS BIGINT) AS version_lsn,
+           TIMESTAMPTZ '2026-03-01 00:00:00+00' AS valid_from, segment,
+           country, 's' AS op, -1 AS ord
+    FROM app_users
+    UNION ALL
+    SELECT user_id, lsn, changed_at, segment, country, op, lsn FROM changes
+),
+versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY ord)
+               AS valid_to
+    FROM seq
+)
+"""
+
+USERS_AS_OF_EVENT_SQL = _EV_USERS + """,
+m AS (
+    SELECT e.event_id, e.user_id, e.event_time, v.version_lsn, v.segment,
+           v.country, v.user_id IS NOT NULL AS found,
+           row_number() OVER (PARTITION BY e.event_id
+                              ORDER BY v.version_lsn DESC NULLS LAST) AS rn
+    FROM valid_events e LEFT JOIN versions v
+      ON v.user_id = e.user_id AND v.op <> 'd'
+     AND v.valid_from <= e.event_time
+     AND (v.valid_to IS NULL OR e.event_time < v.valid_to)
+    WHERE e.user_id IS NOT NULL
+)
+SELECT event_id, user_id, event_time, version_lsn, segment, country, found
+FROM m WHERE rn = 1
+"""
+
+GDPR_USER_ERASURE_SQL = _EV_USERS + """,
+erased AS (
+    SELECT user_id FROM changes GROUP BY user_id
+    HAVING arg_max(op, lsn) = 'd'
+)
+SELECT * FROM valid_events
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM erased)
+"""
+
+NEW_USER_ACTIVATION_SQL = _EV_USERS + """,
+firsts AS (
+    SELECT user_id, arg_min(op, lsn) AS op,
+           arg_min(changed_at, lsn) AS created_at
+    FROM changes GROUP BY user_id
+)
+SELECT n.user_id, n.created_at,
+       min(e.event_time) FILTER (WHERE e.event_time >= n.created_at)
+           AS first_event_time,
+       min(e.event_time) FILTER (WHERE e.event_time >= n.created_at
+                                   AND e.event_type = 'checkout_started')
+           AS first_checkout_time,
+       count(e.event_id) FILTER (WHERE e.event_time < n.created_at)
+           AS n_events_before
+FROM firsts n LEFT JOIN valid_events e ON e.user_id = n.user_id
+WHERE n.op = 'c'
+GROUP BY n.user_id, n.created_at
+"""
+
+ENRICH_EVENTS_WITH_USERS_SQL = VALID_EVENTS_CTE + """
+SELECT e.event_id, e.event_time, e.event_type, e.user_id, u.segment,
+       upper(trim(u.country)) AS country, u.is_test,
+       u.user_id IS NOT NULL AS known_user
+FROM valid_events e LEFT JOIN app_users u ON u.user_id = e.user_id
+"""
+
+ENRICH_EVENTS_WITH_PRODUCTS_SQL = VALID_EVENTS_CTE + """
+SELECT e.event_id, e.event_time, e.event_type, e.product_id,
+       trim(p.title) AS title, p.category, p.brand, p.list_price, p.active,
+       e.price, e.currency
+FROM valid_events e LEFT JOIN products p ON p.product_id = e.product_id
+WHERE e.event_type IN ('product_view', 'add_to_cart', 'remove_from_cart')
+"""
+
+# Sessions: each device's events numbered into 30-minute-gap sessions.
+_SESSIONS = VALID_EVENTS_CTE + """,
+gaps AS (
+    SELECT *,
+           CASE WHEN lag(event_time) OVER w IS NULL
+                  OR event_time - lag(event_time) OVER w
+                     >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+    FROM valid_events WHERE anon_id IS NOT NULL
+    WINDOW w AS (PARTITION BY anon_id ORDER BY event_time, event_id)
+),
+numbered AS (
+    SELECT *, sum(st) OVER (PARTITION BY anon_id ORDER BY event_time, event_id
+                            ROWS UNBOUNDED PRECEDING) AS sn
+    FROM gaps
+),
+sess AS (
+    SELECT anon_id, sn, min(event_time) AS session_start,
+           max(event_time) + INTERVAL 30 MINUTE AS session_end,
+           count(*) AS n_events,
+           count(*) FILTER (WHERE event_type = 'product_view')
+               AS n_product_views,
+           max(user_id) AS user_id,
+           bool_or(event_type = 'checkout_started') AS has_checkout
+    FROM numbered GROUP BY anon_id, sn
+),
+labeled AS (
+    SELECT n.*, s.session_start FROM numbered n JOIN sess s USING (anon_id, sn)
+)
+"""
+
+USER_SESSIONS_SQL = _SESSIONS + "SELECT * EXCLUDE (sn) FROM sess"
+
+SESSION_METRICS_DAILY_SQL = _SESSIONS + """
+SELECT CAST(session_start AS DATE) AS day, count(*) AS n_sessions,
+       avg(n_events) AS avg_events,
+       avg(CASE WHEN n_events = 1 THEN 1.0 ELSE 0.0 END) AS bounce_rate,
+       avg(CASE WHEN has_checkout THEN 1.0 ELSE 0.0 END) AS checkout_rate,
+       quantile_disc(epoch(session_end - INTERVAL 30 MINUTE - session_start),
+                     0.5) AS median_duration_seconds
+FROM sess GROUP BY 1
+"""
+
+CART_ABANDONMENT_SQL = _SESSIONS + """,
+abandoned AS (
+    SELECT anon_id, sn FROM labeled GROUP BY anon_id, sn
+    HAVING bool_or(event_type = 'add_to_cart')
+       AND NOT bool_or(event_type = 'checkout_started')
+)
+SELECT anon_id, session_start, coalesce(currency, 'unknown') AS currency,
+       CAST(sum(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE -1 END
+                * coalesce(price, 0) * coalesce(qty, 1)) AS DECIMAL(18, 2))
+           AS cart_value,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS n_adds
+FROM labeled JOIN abandoned USING (anon_id, sn)
+WHERE event_type IN ('add_to_cart', 'remove_from_cart')
+GROUP BY ALL
+"""
+
+PRODUCT_COVIEW_PAIRS_SQL = _SESSIONS + """,
+v AS (
+    SELECT DISTINCT anon_id, sn, product_id FROM labeled
+    WHERE event_type = 'product_view' AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b,
+       count(*) AS n_sessions
+FROM v a JOIN v b
+  ON a.anon_id = b.anon_id AND a.sn = b.sn AND a.product_id < b.product_id
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+# Checkout/payment pairing, over valid events and valid updates.
+_PAIRS = VALID_EVENTS_CTE + "," + VALID_UPDATES_CTE.replace(
+    "WITH ", "", 1) + """,
+chk AS (
+    SELECT event_id, user_id, event_time AS checkout_time, amount, currency
+    FROM valid_events WHERE event_type = 'checkout_started'
+),
+created AS (
+    SELECT payment_id, user_id, event_time AS payment_time, method,
+           amount AS p_amount, currency AS p_currency, checkout_event_id
+    FROM valid_updates WHERE status = 'created'
+),
+pairs AS (
+    SELECT c.*, p.payment_id, p.payment_time
+    FROM chk c JOIN created p
+      ON c.user_id = p.user_id AND p.payment_time >= c.checkout_time
+     AND p.payment_time <= c.checkout_time + INTERVAL 30 MINUTE
+)
+"""
+
+CHECKOUT_PAYMENT_MATCH_SQL = _PAIRS + """
+SELECT p.event_id, p.payment_id, p.user_id, p.checkout_time, p.payment_time,
+       (epoch_us(p.payment_time) - epoch_us(p.checkout_time)) // 1000000
+           AS delay_seconds,
+       p.amount, p.currency, upper(trim(u.country)) AS country, u.segment
+FROM pairs p LEFT JOIN app_users u ON u.user_id = p.user_id
+"""
+
+ABANDONED_CHECKOUTS_SQL = _PAIRS + """,
+firsts AS (
+    SELECT DISTINCT ON (event_id) event_id, payment_id, payment_time
+    FROM pairs ORDER BY event_id, payment_time, payment_id
+)
+SELECT c.event_id, c.user_id, c.checkout_time, f.payment_id, f.payment_time,
+       f.payment_id IS NULL AS abandoned
+FROM chk c LEFT JOIN firsts f USING (event_id)
+"""
+
+ORPHAN_PAYMENTS_SQL = _PAIRS + """
+SELECT payment_id, user_id, payment_time, method, p_amount AS amount,
+       p_currency AS currency, checkout_event_id IS NOT NULL AS has_checkout_ref
+FROM created WHERE payment_id NOT IN (SELECT payment_id FROM pairs)
+"""
+
+CHECKOUT_REF_CHECK_SQL = _PAIRS + """
+SELECT s.payment_id, s.checkout_event_id,
+       CASE WHEN e.event_id IS NULL THEN 'missing'
+            WHEN e.event_type <> 'checkout_started' THEN 'wrong_type'
+            WHEN s.user_id IS NULL OR e.user_id IS NULL
+              OR s.user_id <> e.user_id THEN 'user_mismatch'
+            ELSE 'ok' END AS ref_status,
+       e.event_time
+FROM status_rows s LEFT JOIN valid_events e ON e.event_id = s.checkout_event_id
+WHERE s.checkout_event_id IS NOT NULL
+"""
+
+PAYMENT_LATENCY_STATS_SQL = _PAIRS + """,
+lat AS (
+    SELECT CAST(p.checkout_time AS DATE) AS day, c.method,
+           (epoch_us(c.event_time) - epoch_us(p.checkout_time)) / 1e6
+               AS latency
+    FROM pairs p JOIN captures c USING (payment_id)
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY day, method ORDER BY latency)
+               AS rn,
+           count(*) OVER (PARTITION BY day, method) AS n
+    FROM lat
+)
+SELECT day, method, any_value(n) AS n,
+       max(latency) FILTER (WHERE rn = (50 * n + 99) // 100) AS p50,
+       max(latency) FILTER (WHERE rn = (90 * n + 99) // 100) AS p90,
+       max(latency) FILTER (WHERE rn = (99 * n + 99) // 100) AS p99,
+       max(latency) AS max
+FROM r GROUP BY day, method
+"""
+
+CART_TO_CHECKOUT_SQL = VALID_EVENTS_CTE + """,
+carts AS (
+    SELECT event_id, anon_id, product_id, event_time FROM valid_events
+    WHERE event_type = 'add_to_cart' AND anon_id IS NOT NULL
+),
+cks AS (
+    SELECT event_id, anon_id, event_time FROM valid_events
+    WHERE event_type = 'checkout_started' AND anon_id IS NOT NULL
+)
+SELECT c.event_id AS cart_event_id, k.event_id AS checkout_event_id,
+       c.anon_id, c.product_id, c.event_time AS cart_time,
+       k.event_time AS checkout_time,
+       (epoch_us(k.event_time) - epoch_us(c.event_time)) // 1000000
+           AS seconds_between
+FROM carts c JOIN cks k
+  ON c.anon_id = k.anon_id AND k.event_time >= c.event_time
+ AND k.event_time <= c.event_time + INTERVAL 60 MINUTE
+"""
+
+CONVERSION_FUNNEL_DAILY_SQL = _PAIRS + """,
+gaps AS (
+    SELECT *,
+           CASE WHEN lag(event_time) OVER w IS NULL
+                  OR event_time - lag(event_time) OVER w
+                     >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+    FROM valid_events WHERE anon_id IS NOT NULL
+    WINDOW w AS (PARTITION BY anon_id ORDER BY event_time, event_id)
+),
+numbered AS (
+    SELECT *, sum(st) OVER (PARTITION BY anon_id ORDER BY event_time, event_id
+                            ROWS UNBOUNDED PRECEDING) AS sn
+    FROM gaps
+),
+per AS (
+    SELECT anon_id, sn, min(event_time) AS ss,
+           bool_or(event_type = 'product_view') AS v,
+           bool_or(event_type = 'add_to_cart') AS c,
+           bool_or(event_type = 'checkout_started') AS k,
+           bool_or(event_type = 'checkout_started'
+                   AND event_id IN (SELECT event_id FROM pairs)) AS p
+    FROM numbered GROUP BY anon_id, sn
+)
+SELECT CAST(ss AS DATE) AS day, count(*) AS n_sessions,
+       count(*) FILTER (WHERE v) AS n_viewed,
+       count(*) FILTER (WHERE c) AS n_carted,
+       count(*) FILTER (WHERE k) AS n_checkout,
+       count(*) FILTER (WHERE p) AS n_paid
+FROM per GROUP BY 1
+"""
+
+DAILY_ROLLUP_FROM_HOURLY_SQL = VALID_EVENTS_CTE + """
+SELECT date_trunc('day', event_time) AS window_start,
+       date_trunc('day', event_time) + INTERVAL 1 DAY AS window_end,
+       event_type, count(*) AS n_events
+FROM valid_events GROUP BY ALL
+"""
+
+DAILY_TOP_PRODUCTS_SQL = VALID_EVENTS_CTE + """,
+c AS (
+    SELECT CAST(event_time AS DATE) AS day, product_id, count(*) AS n
+    FROM valid_events
+    WHERE event_type = 'product_view' AND product_id IS NOT NULL
+    GROUP BY ALL
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, product_id)
+               AS rk
+    FROM c
+)
+SELECT r.day, CAST(r.rk AS INTEGER) AS rank, r.product_id, r.n AS n_views,
+       p.title
+FROM r LEFT JOIN products p ON p.product_id = r.product_id WHERE r.rk <= 10
+"""
+
+TRENDING_PRODUCTS_SQL = VALID_EVENTS_CTE + """,
+a AS (
+    SELECT event_time, product_id, coalesce(qty, 1) AS q FROM valid_events
+    WHERE event_type = 'add_to_cart' AND product_id IS NOT NULL
+),
+w AS (
+    SELECT DISTINCT time_bucket(INTERVAL 15 MINUTE, event_time)
+                    - to_minutes(15 * i) AS ws
+    FROM a, range(4) t(i)
+),
+u AS (
+    SELECT ws, product_id, sum(q) AS units FROM w JOIN a
+      ON a.event_time >= ws AND a.event_time < ws + INTERVAL 60 MINUTE
+    GROUP BY ALL
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY ws
+                                 ORDER BY units DESC, product_id) AS rk
+    FROM u
+)
+SELECT ws AS window_start, ws + INTERVAL 60 MINUTE AS window_end,
+       CAST(rk AS INTEGER) AS rank, product_id, CAST(units AS BIGINT) AS units
+FROM r WHERE rk <= 5
+"""
+
+CATEGORY_HOURLY_VIEWS_SQL = VALID_EVENTS_CTE + """
+SELECT date_trunc('hour', e.event_time) AS hour,
+       coalesce(p.category, 'unknown') AS category, count(*) AS n_views,
+       count(DISTINCT e.product_id) AS n_products,
+       count(DISTINCT e.anon_id) AS n_devices
+FROM valid_events e LEFT JOIN products p ON p.product_id = e.product_id
+WHERE e.event_type = 'product_view' GROUP BY ALL
+"""
+
+SLIDING_ERROR_RATE_SQL = VALID_EVENTS_CTE + """,
+m AS (
+    SELECT date_trunc('minute', event_time) AS mt,
+           coalesce(os, 'unknown') AS os, event_type
+    FROM valid_events
+),
+w AS (SELECT DISTINCT mt - to_minutes(i) AS ws, os FROM m, range(10) t(i))
+SELECT w.ws AS window_start, w.ws + INTERVAL 10 MINUTE AS window_end, w.os,
+       count(*) AS n_events,
+       count(*) FILTER (WHERE event_type = 'app_error') AS n_errors,
+       n_errors / n_events AS error_rate
+FROM w JOIN m ON m.os = w.os AND m.mt >= w.ws
+             AND m.mt < w.ws + INTERVAL 10 MINUTE
+GROUP BY ALL
+"""
+
+USER_DAILY_ACTIVITY_UPSERT_SQL = VALID_EVENTS_CTE + """
+SELECT user_id, CAST(event_time AS DATE) AS day, count(*) AS n_events,
+       count(*) FILTER (WHERE event_type = 'product_view') AS n_product_views,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS n_cart_adds,
+       count(*) FILTER (WHERE event_type = 'checkout_started') AS n_checkouts,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM valid_events WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+DEDUPLICATE_EVENTS_SQL = VALID_EVENTS_CTE + """
+SELECT DISTINCT ON (j ->> '$.event_id') j ->> '$.event_id' AS event_id,
+       event_time, "partition", "offset", "timestamp" AS record_time, value
+FROM checked
+WHERE is_obj AND k_event_id = 'VARCHAR' AND event_time IS NOT NULL
+ORDER BY j ->> '$.event_id', "timestamp", "partition", "offset"
+"""
+
+DEVICE_FIELDS_SQL = VALID_EVENTS_CTE + """
+SELECT DISTINCT ON (j ->> '$.event_id') j ->> '$.event_id' AS event_id,
+       CASE WHEN json_type(j, '$.device.os') = 'VARCHAR'
+            THEN j ->> '$.device.os' END AS os,
+       CASE WHEN json_type(j, '$.device.app_version') = 'VARCHAR'
+            THEN j ->> '$.device.app_version' END AS app_version,
+       CASE WHEN json_type(j, '$.device.ua') = 'VARCHAR'
+            THEN j ->> '$.device.ua' END AS ua,
+       json_type(j, '$.note') IS NOT NULL AS has_note
+FROM checked
+WHERE is_obj AND k_event_id = 'VARCHAR'
+ORDER BY j ->> '$.event_id', "timestamp", "partition", "offset"
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = VALID_EVENTS_CTE + """,
+po AS (
+    SELECT j ->> '$.event_id' AS eid, "partition", "offset", count(*) AS c,
+           min("timestamp") AS t
+    FROM checked WHERE is_obj AND k_event_id = 'VARCHAR' GROUP BY ALL
+),
+ev AS (
+    SELECT eid, count(*) AS npo, sum(c) AS nrows, min(t) AS t
+    FROM po GROUP BY eid
+)
+SELECT CAST(t AS DATE) AS day, count(*) AS n_events,
+       CAST(sum(nrows) AS BIGINT) AS n_rows,
+       CAST(sum(nrows - npo) AS BIGINT) AS n_replays,
+       CAST(sum(npo - 1) AS BIGINT) AS n_resends,
+       count(*) FILTER (WHERE npo > 1) AS n_events_resent
+FROM ev GROUP BY 1
+"""
+
+OUT_OF_ORDER_RATE_SQL = VALID_EVENTS_CTE + """,
+v AS (
+    SELECT DISTINCT ON ("partition", "offset") "partition", "offset",
+           event_time
+    FROM checked WHERE reason IS NULL
+),
+l AS (
+    SELECT *, lag(event_time) OVER (PARTITION BY "partition" ORDER BY "offset")
+               AS pe
+    FROM v
+)
+SELECT "partition", count(*) AS n_messages,
+       count(*) FILTER (WHERE event_time < pe) AS n_out_of_order,
+       max(epoch(pe - event_time)) FILTER (WHERE event_time < pe)
+           AS max_backstep_seconds
+FROM l GROUP BY 1
+"""
+
+EVENT_TIME_SKEW_REPORT_SQL = VALID_EVENTS_CTE + """
+SELECT coalesce(os, 'unknown') AS os,
+       coalesce(app_version, 'unknown') AS app_version, count(*) AS n_events,
+       count(*) FILTER (WHERE event_time > record_time) AS n_skewed,
+       max(epoch(event_time - record_time))
+           FILTER (WHERE event_time > record_time) AS max_skew_seconds
+FROM valid_events GROUP BY ALL
+"""
+
+EVENT_LAG_DISTRIBUTION_SQL = VALID_EVENTS_CTE + """,
+l AS (
+    SELECT *, (epoch_us(record_time) - epoch_us(event_time)) / 1e6 AS lag
+    FROM valid_events
+)
+SELECT date_trunc('hour', event_time) AS hour,
+       coalesce(os, 'unknown') AS os,
+       CASE WHEN lag < 0 THEN 'negative' WHEN lag < 1 THEN 'lt_1s'
+            WHEN lag < 60 THEN '1s_1m' WHEN lag < 3600 THEN '1m_1h'
+            WHEN lag < 21600 THEN '1h_6h' ELSE '6h_plus' END AS bucket,
+       count(*) AS n_events, max(lag) AS max_lag_seconds
+FROM l GROUP BY ALL
+"""
+
+LATE_EVENT_DROPS_SQL = VALID_EVENTS_CTE + """,
+o AS (
+    SELECT *, max(event_time) OVER (
+               ORDER BY record_time, "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 10 MINUTE AS wm
+    FROM valid_events
+)
+SELECT event_id, event_time, record_time, wm AS watermark,
+       (epoch_us(wm) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM o WHERE event_time < wm
+"""
+
+HEADER_PRODUCER_STATS_SQL = VALID_EVENTS_CTE + """,
+d AS (SELECT DISTINCT ON ("partition", "offset") * FROM checked)
+SELECT date_trunc('hour', "timestamp") AS hour,
+       coalesce(decode(list_filter(headers, lambda h: h.key = 'producer')[1].value),
+                'unknown') AS producer,
+       count(*) AS n_messages,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS total_bytes
+FROM d GROUP BY ALL
+"""
+
+TOP_KEYS_HOURLY_SQL = """
+WITH c AS (
+    SELECT date_trunc('hour', "timestamp") AS hour, key, count(*) AS n
+    FROM app_records GROUP BY ALL
+),
+t AS (SELECT hour, sum(n) AS tot FROM c GROUP BY hour),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY hour
+                                 ORDER BY n DESC, key ASC NULLS FIRST) AS rk
+    FROM c
+)
+SELECT r.hour, CAST(rk AS INTEGER) AS rank, decode(key) AS message_key,
+       n AS n_messages, n / tot AS share
+FROM r JOIN t USING (hour) WHERE rk <= 10
+"""
+
+HEAVY_HITTER_KEYS_APPROX_SQL = """
+WITH c AS (
+    SELECT CAST("timestamp" AS DATE) AS day, key, count(*) AS n
+    FROM app_records WHERE key IS NOT NULL GROUP BY ALL
+),
+t AS (SELECT day, sum(n) AS tot FROM c GROUP BY day)
+SELECT day, decode(key) AS message_key, n AS est_messages
+FROM c JOIN t USING (day) WHERE n >= 0.01 * tot
+"""
+
+EVENT_VOLUME_ANOMALIES_SQL = VALID_EVENTS_CTE + """,
+hours AS (
+    SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-01 00:00:00+00',
+                                  TIMESTAMPTZ '2026-03-14 23:00:00+00',
+                                  INTERVAL 1 HOUR)) AS ws
+),
+types AS (
+    SELECT unnest(['page_view', 'product_view', 'search', 'add_to_cart',
+                   'remove_from_cart', 'checkout_started', 'login', 'logout',
+                   'app_error']) AS event_type
+),
+c AS (
+    SELECT date_trunc('hour', event_time) AS ws, event_type, count(*) AS n
+    FROM valid_events
+    WHERE event_time >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+      AND event_time < TIMESTAMPTZ '2026-03-15 00:00:00+00'
+    GROUP BY ALL
+),
+g AS (
+    SELECT h.ws, t.event_type, coalesce(c.n, 0) AS n
+    FROM hours h CROSS JOIN types t
+    LEFT JOIN c ON c.ws = h.ws AND c.event_type = t.event_type
+),
+s AS (
+    SELECT g.ws, g.event_type, any_value(g.n) AS n, avg(p.n) AS mean,
+           stddev_pop(p.n) AS std
+    FROM g JOIN g p
+      ON p.event_type = g.event_type AND p.ws < g.ws
+     AND p.ws >= g.ws - INTERVAL 7 DAY AND hour(p.ws) = hour(g.ws)
+    WHERE g.ws >= TIMESTAMPTZ '2026-03-08 00:00:00+00'
+    GROUP BY g.ws, g.event_type
+)
+SELECT ws AS window_start, event_type, n AS n_events, mean, std,
+       (n - mean) / std AS z
+FROM s WHERE std > 0 AND abs(n - mean) > 3 * std
+"""
+
+ERROR_SPIKE_ALERTS_SQL = VALID_EVENTS_CTE + """,
+e AS (
+    SELECT CAST(floor(epoch(event_time) / 300) AS BIGINT) AS w,
+           coalesce(error_code, 'unknown') AS code
+    FROM valid_events WHERE event_type = 'app_error'
+),
+c AS (SELECT w, code, count(*) AS n FROM e GROUP BY ALL),
+b AS (
+    SELECT c.w, c.code, c.n,
+           coalesce((SELECT sum(c2.n) FROM c c2 WHERE c2.code = c.code
+                     AND c2.w BETWEEN c.w - 12 AND c.w - 1), 0) / 12.0
+               AS baseline
+    FROM c
+)
+SELECT to_timestamp(w * 300) AS window_start, code AS error_code,
+       n AS n_errors, baseline
+FROM b WHERE n >= 10 AND n >= 3 * baseline
+"""
+
 def oracle_statements() -> dict[str, str]:
     return {
         "ingest_app_events": INGEST_APP_EVENTS_SQL,
@@ -96,4 +881,49 @@ def oracle_statements() -> dict[str, str]:
         "minute_throughput": MINUTE_THROUGHPUT_SQL,
         "payment_landing_ingest": PAYMENT_LANDING_INGEST_SQL,
         "user_running_totals": USER_RUNNING_TOTALS_SQL,
+        "payment_status_table": PAYMENT_STATUS_TABLE_SQL,
+        "fx_as_of_join": FX_AS_OF_JOIN_SQL,
+        "hourly_revenue_eur": HOURLY_REVENUE_EUR_SQL,
+        "rolling_24h_revenue": ROLLING_24H_REVENUE_SQL,
+        "chargeback_rate_by_method": CHARGEBACK_RATE_BY_METHOD_SQL,
+        "net_revenue_daily": NET_REVENUE_DAILY_SQL,
+        "late_chargeback_attach": LATE_CHARGEBACK_ATTACH_SQL,
+        "payment_state_violations": PAYMENT_STATE_VIOLATIONS_SQL,
+        "spend_alerts": SPEND_ALERTS_SQL,
+        "user_profile_merge": USER_PROFILE_MERGE_SQL,
+        "scd2_user_history": SCD2_USER_HISTORY_SQL,
+        "users_as_of_event": USERS_AS_OF_EVENT_SQL,
+        "gdpr_user_erasure": GDPR_USER_ERASURE_SQL,
+        "new_user_activation": NEW_USER_ACTIVATION_SQL,
+        "enrich_events_with_users": ENRICH_EVENTS_WITH_USERS_SQL,
+        "enrich_events_with_products": ENRICH_EVENTS_WITH_PRODUCTS_SQL,
+        "user_sessions": USER_SESSIONS_SQL,
+        "session_metrics_daily": SESSION_METRICS_DAILY_SQL,
+        "cart_abandonment": CART_ABANDONMENT_SQL,
+        "product_coview_pairs": PRODUCT_COVIEW_PAIRS_SQL,
+        "checkout_payment_match": CHECKOUT_PAYMENT_MATCH_SQL,
+        "abandoned_checkouts": ABANDONED_CHECKOUTS_SQL,
+        "orphan_payments": ORPHAN_PAYMENTS_SQL,
+        "checkout_ref_check": CHECKOUT_REF_CHECK_SQL,
+        "payment_latency_stats": PAYMENT_LATENCY_STATS_SQL,
+        "cart_to_checkout": CART_TO_CHECKOUT_SQL,
+        "conversion_funnel_daily": CONVERSION_FUNNEL_DAILY_SQL,
+        "daily_rollup_from_hourly": DAILY_ROLLUP_FROM_HOURLY_SQL,
+        "daily_top_products": DAILY_TOP_PRODUCTS_SQL,
+        "trending_products": TRENDING_PRODUCTS_SQL,
+        "category_hourly_views": CATEGORY_HOURLY_VIEWS_SQL,
+        "sliding_error_rate": SLIDING_ERROR_RATE_SQL,
+        "user_daily_activity_upsert": USER_DAILY_ACTIVITY_UPSERT_SQL,
+        "deduplicate_events": DEDUPLICATE_EVENTS_SQL,
+        "device_fields": DEVICE_FIELDS_SQL,
+        "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
+        "out_of_order_rate": OUT_OF_ORDER_RATE_SQL,
+        "event_time_skew_report": EVENT_TIME_SKEW_REPORT_SQL,
+        "event_lag_distribution": EVENT_LAG_DISTRIBUTION_SQL,
+        "late_event_drops": LATE_EVENT_DROPS_SQL,
+        "header_producer_stats": HEADER_PRODUCER_STATS_SQL,
+        "top_keys_hourly": TOP_KEYS_HOURLY_SQL,
+        "heavy_hitter_keys_approx": HEAVY_HITTER_KEYS_APPROX_SQL,
+        "event_volume_anomalies": EVENT_VOLUME_ANOMALIES_SQL,
+        "error_spike_alerts": ERROR_SPIKE_ALERTS_SQL,
     }

@@ -8,19 +8,20 @@ import os
 import duckdb
 import pytest
 
-from brook.plans import events, metrics, oracles, payments, quality
-
-PLANS = {
-    "ingest_app_events": events.ingest_app_events,
-    "quarantine_app_records": events.quarantine_app_records,
-    "daily_active_users": metrics.daily_active_users,
-    "hourly_event_metrics": metrics.hourly_event_metrics,
-    "error_events": events.error_events,
-    "consumer_offset_gaps": quality.consumer_offset_gaps,
-    "minute_throughput": quality.minute_throughput,
-    "payment_landing_ingest": payments.payment_landing_ingest,
-    "user_running_totals": metrics.user_running_totals,
-}
+from brook.plans import (anomalies, events, matching, metrics, oracles,
+                         payments, quality, sessions, users)
+
+_MODULES = [events, payments, users, sessions, matching, metrics, quality,
+            anomalies]
+
+
+def _plan(name):
+    for m in _MODULES:
+        fn = getattr(m, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
+
 
 TABLES = ["app_records", "payment_updates", "chargebacks", "app_users",
           "profile_changes", "products", "fx_rates"]
@@ -32,22 +33,37 @@ def _norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
+def _coarse(v):
+    return f"{v:.5g}" if isinstance(v, float) else repr(v)
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: [_coarse(x) for x in r])
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
 
 
 def _duck(data_dir):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in TABLES + ["events"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM "
                 f"read_parquet('{data_dir}/{t}.parquet')")
     return con
@@ -61,14 +77,15 @@ def data_dir(request, data_root):
     return d
 
 
-@pytest.mark.parametrize("name", sorted(PLANS))
+@pytest.mark.parametrize("name", sorted(oracles.oracle_statements()))
 def test_matches_duckdb(spark, data_dir, name):
     sql = oracles.oracle_statements()[name]
-    df = PLANS[name](spark, data_dir)
+    df = _plan(name)(spark, data_dir)
     con = _duck(data_dir)
     rel = con.sql(sql)
     assert [c.lower() for c in rel.columns] == [c.lower() for c in df.columns]
     expected = _rows(rel.fetchall())
     got = _rows(tuple(r) for r in df.collect())
     assert len(got) == len(expected)
-    assert got == expected
+    bad = [(g, e) for g, e in zip(got, expected) if not _same(g, e)]
+    assert not bad, bad[:3]
