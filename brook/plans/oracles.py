@@ -870,6 +870,79 @@ SELECT to_timestamp(w * 300) AS window_start, code AS error_code,
 FROM b WHERE n >= 10 AND n >= 3 * baseline
 """
 
+PAYLOAD_FIELD_PROFILE_SQL = VALID_EVENTS_CTE + """,
+d AS (
+    SELECT DISTINCT ON ("partition", "offset") * FROM checked WHERE is_obj
+),
+per_day AS (
+    SELECT CAST("timestamp" AS DATE) AS day, count(*) AS n_messages
+    FROM d GROUP BY 1
+),
+f AS (
+    SELECT CAST("timestamp" AS DATE) AS day, unnest(json_keys(j)) AS field, j
+    FROM d
+),
+field_kinds AS (
+    SELECT day, field,
+           json_type(json_extract(j, '$."' || field || '"')) AS kind
+    FROM f
+)
+SELECT fk.day, fk.field, any_value(per_day.n_messages) AS n_messages,
+       count(*) FILTER (WHERE kind <> 'NULL') AS n_present,
+       count(*) FILTER (WHERE kind = 'NULL') AS n_null,
+       fk.field IN ('event_id', 'event_type', 'ts', 'user_id', 'anon_id',
+                   'session_id', 'page', 'device', 'product_id', 'qty',
+                   'price', 'amount', 'currency', 'query', 'error_code')
+           AS documented
+FROM field_kinds fk JOIN per_day USING (day) GROUP BY fk.day, fk.field
+"""
+
+TOPIC_DECODE_SQL = VALID_EVENTS_CTE + """,
+hk AS (
+    SELECT *,
+           list_filter(headers, lambda x, i: x.key IS NOT NULL AND NOT
+               list_contains(list_transform(headers[i + 1:], lambda y: y.key),
+                             x.key)) AS kept
+    FROM checked
+)
+SELECT c."partition", c."offset", c."timestamp" AS record_time,
+       decode(c.key) AS message_key, c.is_obj AS parsed,
+       CASE WHEN k_event_id = 'VARCHAR' THEN j ->> '$.event_id' END AS event_id,
+       CASE WHEN k_event_type = 'VARCHAR' THEN j ->> '$.event_type' END
+           AS event_type,
+       c.event_time,
+       CASE WHEN k_user_id IN ('UBIGINT', 'BIGINT')
+            THEN CAST(j ->> '$.user_id' AS BIGINT) END AS user_id,
+       CASE WHEN k_anon_id = 'VARCHAR' THEN j ->> '$.anon_id' END AS anon_id,
+       CASE WHEN k_session_id = 'VARCHAR' THEN j ->> '$.session_id' END
+           AS session_id,
+       CASE WHEN k_product_id IN ('UBIGINT', 'BIGINT')
+            THEN CAST(j ->> '$.product_id' AS BIGINT) END AS product_id,
+       CASE WHEN k_qty IN ('UBIGINT', 'BIGINT')
+            THEN CAST(j ->> '$.qty' AS INTEGER) END AS qty,
+       CASE WHEN k_price IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(j ->> '$.price' AS DECIMAL(12, 2)) END AS price,
+       CASE WHEN k_amount IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(j ->> '$.amount' AS DECIMAL(12, 2)) END AS amount,
+       CASE WHEN k_currency = 'VARCHAR' THEN j ->> '$.currency' END
+           AS currency,
+       CASE WHEN k_query = 'VARCHAR' THEN j ->> '$.query' END AS query,
+       CASE WHEN k_page = 'VARCHAR' THEN j ->> '$.page' END AS page,
+       CASE WHEN k_error_code = 'VARCHAR' THEN j ->> '$.error_code' END
+           AS error_code,
+       CASE WHEN k_device = 'OBJECT'
+             AND json_type(j, '$.device.os') = 'VARCHAR'
+            THEN j ->> '$.device.os' END AS os,
+       CASE WHEN k_device = 'OBJECT'
+             AND json_type(j, '$.device.app_version') = 'VARCHAR'
+            THEN j ->> '$.device.app_version' END AS app_version,
+       CASE WHEN c.headers IS NOT NULL THEN map_from_entries(
+           list_transform(c.kept, lambda x: {'key': x.key,
+                                             'value': decode(x.value)}))
+       END AS headers
+FROM hk c
+"""
+
 def oracle_statements() -> dict[str, str]:
     return {
         "ingest_app_events": INGEST_APP_EVENTS_SQL,
@@ -881,6 +954,8 @@ def oracle_statements() -> dict[str, str]:
         "minute_throughput": MINUTE_THROUGHPUT_SQL,
         "payment_landing_ingest": PAYMENT_LANDING_INGEST_SQL,
         "user_running_totals": USER_RUNNING_TOTALS_SQL,
+        "payload_field_profile": PAYLOAD_FIELD_PROFILE_SQL,
+        "topic_decode": TOPIC_DECODE_SQL,
         "payment_status_table": PAYMENT_STATUS_TABLE_SQL,
         "fx_as_of_join": FX_AS_OF_JOIN_SQL,
         "hourly_revenue_eur": HOURLY_REVENUE_EUR_SQL,

@@ -38,6 +38,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
