@@ -100,14 +100,20 @@ def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_topic(read_records(spark, data_dir))
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """Messages that carry an event_id and a parseable ts, one per event_id."""
+def first_delivery_rows(records: DataFrame) -> DataFrame:
+    """Messages that carry a string event_id and a parseable ts, one row per
+    delivery (works on streams as well)."""
     d = P.with_payload(records)
     ok = (F.col("_is_object") & F.col("event_id").isNotNull()
           & F.col("event_time").isNotNull())
-    rows = d.where(ok).select(
+    return d.where(ok).select(
         "event_id", "event_time", "partition", "offset",
         F.col("timestamp").alias("record_time"), "value", "timestamp")
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Messages that carry an event_id and a parseable ts, one per event_id."""
+    rows = first_delivery_rows(records)
     return keep_first(rows, ["event_id"], FIRST_DELIVERY).drop("timestamp")
 
 

@@ -69,9 +69,10 @@ def ingest_app_events_stream(records: DataFrame, table_path: str,
     (timestamp, partition, offset) wins.
     """
     spark = records.sparkSession
-    table = KeyedTable(spark, table_path, ["event_id"], EVENT_TABLE_SCHEMA)
+    table = KeyedTable(spark, table_path, ["event_id"], EVENT_TABLE_SCHEMA,
+                       insert_only=True)
     quarantine = KeyedTable(spark, quarantine_path, ["partition", "offset"],
-                            QUARANTINE_SCHEMA)
+                            QUARANTINE_SCHEMA, insert_only=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = E.checked_records(batch).persist()
@@ -95,7 +96,7 @@ def archive_records_stream(records: DataFrame, archive_path: str,
     in folders partitioned by the UTC date of its timestamp."""
     spark = records.sparkSession
     archive = KeyedTable(spark, archive_path, ["topic", "partition", "offset"],
-                         ARCHIVE_SCHEMA)
+                         ARCHIVE_SCHEMA, insert_only=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("record_date", F.to_date("timestamp"))
@@ -116,11 +117,12 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
     """
     spark = updates.sparkSession
     stored = KeyedTable(spark, updates_path, ["payment_id", "update_seq"],
-                        PAYMENT_UPDATES_SCHEMA)
+                        PAYMENT_UPDATES_SCHEMA, insert_only=True)
     status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA)
     rejects = KeyedTable(spark, rejects_path,
                          ["payment_id", "update_seq", "source_file"],
-                         PAYMENT_UPDATES_SCHEMA + ", reason string")
+                         PAYMENT_UPDATES_SCHEMA + ", reason string",
+                         insert_only=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rejects.insert_new(PAY.rejected_updates(batch), batch_id)
@@ -138,20 +140,35 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
 
 
 def recompute_touched_stream(events: DataFrame, source_table: KeyedTable,
-                             target: KeyedTable, touched_keys, compute,
-                             checkpoint: str, available_now: bool = True):
+                             target: KeyedTable, key_cols: dict, compute,
+                             checkpoint: str, available_now: bool = True,
+                             date_col: str | None = "event_date"):
     """Keep `target` equal to `compute(source rows)` for every key a batch
-    touches, late events included: each batch recomputes only the touched
-    keys from the stored source rows and upserts them."""
+    touches, late events included.
+
+    `key_cols` maps each target key to its expression over event rows.  Each
+    batch collects its touched keys, reads only the stored rows of those
+    keys (pruning `date_col` partitions to the dates the batch touched), and
+    upserts the recomputed rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keys = touched_keys(batch).distinct()
+        keys = batch.select(*[c.alias(f"_key_{n}")
+                              for n, c in key_cols.items()]).distinct()
+        src = source_table.read()
+        if date_col:
+            # A micro-batch spans few days: this list is small.
+            days = [r[0] for r in batch.select(F.to_date("event_time"))
+                    .distinct().collect()]
+            src = src.where(F.col(date_col).isin(days))
+        tagged = src.select("*", *[c.alias(f"_key_{n}")
+                                   for n, c in key_cols.items()])
+        mine = tagged.join(keys, keys.columns, "left_semi").drop(*keys.columns)
 
         def merge(_current: DataFrame, _batch: DataFrame) -> DataFrame:
-            return compute(source_table.read()).join(keys, target.keys,
-                                                     "left_semi")
+            return compute(mine)
 
-        target.upsert(keys, batch_id, merge)
+        touched = keys.select(*[F.col(f"_key_{n}").alias(n) for n in key_cols])
+        target.upsert(touched, batch_id, merge)
 
     return _foreach(events, write, checkpoint, available_now)
 
@@ -165,8 +182,8 @@ def hourly_metrics_stream(events: DataFrame, event_table: KeyedTable,
                         HOURLY_SCHEMA)
     return recompute_touched_stream(
         events, event_table, target,
-        lambda b: b.select(F.date_trunc("hour", "event_time")
-                           .alias("window_start"), "event_type"),
+        {"window_start": F.date_trunc("hour", "event_time"),
+         "event_type": F.col("event_type")},
         M.hourly_metrics, checkpoint, available_now)
 
 
@@ -179,9 +196,8 @@ def user_daily_activity_stream(events: DataFrame, event_table: KeyedTable,
                         ACTIVITY_SCHEMA)
     return recompute_touched_stream(
         events.where(F.col("user_id").isNotNull()), event_table, target,
-        lambda b: b.select("user_id", F.to_date("event_time").alias("day")),
-        lambda ev: M.daily_activity(ev.where(F.col("user_id").isNotNull())),
-        checkpoint, available_now)
+        {"user_id": F.col("user_id"), "day": F.to_date("event_time")},
+        M.daily_activity, checkpoint, available_now)
 
 
 def windowed_counts_stream(events: DataFrame, path: str, checkpoint: str,
@@ -205,3 +221,67 @@ def payment_stream(spark: SparkSession, landing: str,
 
     return file_stream(spark, landing, PAYMENT_UPDATES_SCHEMA,
                        files_per_batch=files_per_batch)
+
+
+def deduplicate_stream(records: DataFrame, path: str, checkpoint: str,
+                       delay: str = "5 minutes", available_now: bool = True):
+    """Drop redelivered messages so each event_id passes once, with bounded
+    state: ids are remembered for `delay` of producer time past their first
+    copy, which covers redeliveries that come within that delay."""
+    d = E.first_delivery_rows(records)
+    out = (d.withWatermark("timestamp", delay)
+           .dropDuplicatesWithinWatermark(["event_id"])
+           .drop("timestamp"))
+    return file_sink(out, path, checkpoint, trigger_once=available_now)
+
+
+def checkout_payment_match_stream(checkouts: DataFrame, created: DataFrame,
+                                  path: str, checkpoint: str,
+                                  delay: str = "1 hour",
+                                  available_now: bool = True):
+    """Stream-stream interval join: each checkout with the payments the same
+    user created 0-30 minutes after it.  Watermarks on both sides bound the
+    join state to `delay` plus the 30-minute window.
+
+    `checkouts` has event_id, user_id, checkout_time, amount, currency;
+    `created` has payment_id, p_user_id, payment_time.
+    """
+    c = checkouts.where(F.col("user_id").isNotNull()).withWatermark(
+        "checkout_time", delay)
+    p = created.where(F.col("p_user_id").isNotNull()).withWatermark(
+        "payment_time", delay)
+    j = c.join(p, F.expr(
+        "user_id = p_user_id AND payment_time >= checkout_time AND "
+        "payment_time <= checkout_time + INTERVAL 30 MINUTES"))
+    out = j.select("event_id", "payment_id", "user_id", "checkout_time",
+                   "payment_time", "amount", "currency")
+    return file_sink(out, path, checkpoint, trigger_once=available_now)
+
+
+def dropped_by_watermark(query) -> int:
+    """Rows the query's stateful operators dropped as too late, summed over
+    its recorded progress."""
+    total = 0
+    for prog in query.recentProgress:
+        for op in prog.stateOperators:
+            total += op.numRowsDroppedByWatermark
+    return total
+
+
+def user_running_totals_stream(events: DataFrame, event_table: KeyedTable,
+                               totals_path: str, checkpoint: str,
+                               available_now: bool = True):
+    """Per-user running totals since the stream began, upserted for every
+    user a batch touches and recomputed from that user's stored events, so
+    late events are counted."""
+    spark = events.sparkSession
+    target = KeyedTable(spark, totals_path, ["user_id"], RUNNING_SCHEMA)
+    return recompute_touched_stream(
+        events.where(F.col("user_id").isNotNull()), event_table, target,
+        {"user_id": F.col("user_id")}, M.running_totals, checkpoint,
+        available_now, date_col=None)
+
+
+RUNNING_SCHEMA = ("user_id bigint, n_events bigint, n_checkouts bigint, "
+                  "n_sessions bigint, first_event_time timestamp, "
+                  "last_event_time timestamp")

@@ -45,9 +45,12 @@ class KeyedTable:
     """An idempotent upsert table keyed by `keys` (see module docstring)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: str):
+                 schema: str, insert_only: bool = False):
+        """`insert_only` marks a table written only by `insert_new`, whose
+        keys are unique across batches, so reads skip the latest-row pass."""
         self.spark, self.path, self.keys, self.schema = (
             spark, path.rstrip("/"), list(keys), schema)
+        self.insert_only = insert_only
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -84,6 +87,8 @@ class KeyedTable:
         df = self.spark.read.option("basePath", self.path).parquet(*paths)
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in fields],
                        F.col("batch").cast("long").alias("_batch"))
+        if self.insert_only:
+            return df.drop("_batch")
         return keep_first(df, self.keys, [F.col("_batch").desc()]).drop(
             "_batch")
 
@@ -107,8 +112,16 @@ class KeyedTable:
             return
         fresh = batch.dropDuplicates(self.keys)
         if self.committed():
-            existing = self.read().select(*self.keys)
-            fresh = fresh.join(existing, self.keys, "left_anti")
+            existing = self.read()
+            if partition_by:
+                # A key always falls in the same partition (a record's date),
+                # so only the partitions this batch touches are read; their
+                # values are few per micro-batch.
+                for c in partition_by:
+                    vals = [r[0] for r in fresh.select(c).distinct().collect()]
+                    existing = existing.where(F.col(c).isin(vals))
+            fresh = fresh.join(existing.select(*self.keys), self.keys,
+                               "left_anti")
         w = fresh.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brook.plans import events as E
 from brook.plans import payments as PAY
@@ -131,3 +132,73 @@ def test_payment_file_stream_delivers_exact_rows(spark, sf001):
     want = read_table(spark, sf001, "payment_updates")
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_dedup_stream_with_bounded_state_equals_batch(spark, scratch,
+                                                      data_root, sf001):
+    src_file = os.path.join(data_root, "sf0.01", "app_records.parquet")
+    landing = f"{scratch}/landing"
+    _land(src_file, landing, 5, "timestamp", 0, 5)
+    src = file_stream(spark, landing, APP_RECORDS_SCHEMA, files_per_batch=1)
+    run_to_end(jobs.deduplicate_stream(src, f"{scratch}/out",
+                                       f"{scratch}/ckpt"))
+    got = spark.read.parquet(f"{scratch}/out")
+    want = E.deduplicate_events(spark, sf001)
+    cols = ["event_id", "partition", "offset"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+
+
+def test_checkout_payment_stream_join_equals_batch(spark, scratch, sf001):
+    from brook.plans import matching as MT
+
+    ev = E.ingest_app_events(spark, sf001)
+    chk = MT.checkouts(ev)
+    created = MT.created_payments(PAY.payment_landing_ingest(spark, sf001))
+    # Land both sides as time-ordered files and join them as streams.
+    for name, df, t in (("chk", chk, "checkout_time"),
+                        ("pay", created, "payment_time")):
+        day = F.dayofmonth(t)
+        for i, (lo, hi) in enumerate([(0, 4), (4, 8), (8, 12), (12, 32)]):
+            out = f"{scratch}/{name}/slice{i}"
+            df.where((day >= lo) & (day < hi)).coalesce(1).write.parquet(out)
+            for f in os.listdir(out):
+                os.utime(os.path.join(out, f),
+                         (1_700_000_000 + i, 1_700_000_000 + i))
+    c_s = spark.readStream.schema(chk.schema).option(
+        "maxFilesPerTrigger", 1).parquet(f"{scratch}/chk/*")
+    p_s = spark.readStream.schema(created.schema).option(
+        "maxFilesPerTrigger", 1).parquet(f"{scratch}/pay/*")
+    run_to_end(jobs.checkout_payment_match_stream(
+        c_s, p_s, f"{scratch}/out", f"{scratch}/ckpt", delay="1 day"))
+    got = spark.read.parquet(f"{scratch}/out")
+    want = MT.pair_checkouts(chk, created)
+    cols = ["event_id", "payment_id"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+
+
+def test_watermark_drops_late_rows(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    # Made-up events of one type: one arrives long after the watermark.
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    batches = [[(1, 5), (2, 50)], [(3, 60), (4, 45)], [(5, 150)], [(6, 155)],
+               [(7, 20)]]
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(
+            [Row(event_id=str(e), event_type="login",
+                 event_time=base + dt.timedelta(minutes=m)) for e, m in rows])
+        path = f"{landing}/b{i}"
+        df.coalesce(1).write.parquet(path)
+    schema = "event_id string, event_type string, event_time timestamp"
+    src = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    q = jobs.windowed_counts_stream(src, f"{scratch}/out", f"{scratch}/ckpt",
+                                    delay="10 minutes")
+    run_to_end(q)
+    assert jobs.dropped_by_watermark(q) >= 1
+    got = {r["window_start"].astimezone(dt.timezone.utc).hour: r["n_events"]
+           for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {0: 3, 1: 1}
