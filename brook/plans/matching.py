@@ -11,6 +11,7 @@ from brook.operators.ranking import keep_first
 from brook.plans.events import load_valid_events
 from brook.plans.payments import (captured, current_status, load_valid_updates,
                                   to_eur)
+from brook.session import materialize
 from brook.sources.tables import read_table
 
 MATCH_WINDOW_SECONDS = 30 * 60
@@ -64,7 +65,7 @@ def checkout_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandoned_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout with its first payment within 30 minutes, or none."""
-    chk = checkouts(load_valid_events(spark, data_dir))
+    chk = materialize(checkouts(load_valid_events(spark, data_dir)))
     pairs = pair_checkouts(chk, created_payments(
         load_valid_updates(spark, data_dir)))
     first = keep_first(pairs.select("event_id", "payment_id", "payment_time"),
@@ -91,7 +92,10 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_to_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add-to-cart events paired with checkouts of the same device 0-60 min
     later."""
-    ev = load_valid_events(spark, data_dir).where(F.col("anon_id").isNotNull())
+    ev = materialize(load_valid_events(spark, data_dir).where(
+        F.col("anon_id").isNotNull()
+        & F.col("event_type").isin("add_to_cart", "checkout_started")).select(
+        "event_id", "anon_id", "product_id", "event_type", "event_time"))
     carts = ev.where(F.col("event_type") == "add_to_cart").select(
         F.col("event_id").alias("cart_event_id"), "anon_id", "product_id",
         F.col("event_time").alias("cart_time"))

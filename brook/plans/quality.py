@@ -10,6 +10,7 @@ from brook.functions import payload as P
 from brook.operators.ranking import top_k
 from brook.operators.sequence import previous_in_order, time_bucket
 from brook.plans.events import checked_records, load_valid_events
+from brook.session import materialize
 from brook.sources.tables import read_records
 
 OFFSET_BUCKET = 1 << 16
@@ -53,10 +54,10 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: share of messages older than the message before them."""
-    ok = (checked_records(_records(spark, data_dir))
-          .where(F.col("reason").isNull())
-          .select("partition", "offset", "event_time")
-          .dropDuplicates(["partition", "offset"]))
+    ok = materialize(checked_records(_records(spark, data_dir))
+                     .where(F.col("reason").isNull())
+                     .select("partition", "offset", "event_time")
+                     .dropDuplicates(["partition", "offset"]))
     bucket = F.floor(F.col("offset") / OFFSET_BUCKET).cast("long")
     prev = previous_in_order(ok, ["partition"], ["offset"], bucket,
                              ["event_time"])
@@ -117,7 +118,8 @@ def late_events(events: DataFrame,
     a table with one row per hour; no step orders all events in one task.
     """
     b = time_bucket("record_time", bucket_seconds)
-    e = events.withColumn("_b", b)
+    e = materialize(events.select("event_id", "event_time", "record_time",
+                                  "partition", "offset")).withColumn("_b", b)
     order = ["record_time", "partition", "offset"]
     w = (Window.partitionBy("_b").orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))
@@ -146,14 +148,18 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = _records(spark, data_dir).dropDuplicates(["partition", "offset"])
     text = F.col("value").cast("string")
     d = P.pinned(recs, {"_p": F.try_parse_json(text)})
-    objs = d.where(P.is_json_object(text, F.col("_p"))).select(
+    # Per message only which fields it has and whether each is JSON null;
+    # written once, as it feeds both the per-day and the per-field counts.
+    objs = materialize(d.where(P.is_json_object(text, F.col("_p"))).select(
         F.to_date("timestamp").alias("day"),
-        F.variant_get("_p", "$", "map<string,variant>").alias("m"))
+        F.transform_values(
+            F.variant_get("_p", "$", "map<string,variant>"),
+            lambda k, v: F.is_variant_null(v)).alias("m")))
     per_day = objs.groupBy("day").agg(F.count(F.lit(1)).alias("n_messages"))
-    fields = objs.select("day", F.explode("m").alias("field", "v"))
+    fields = objs.select("day", F.explode("m").alias("field", "is_null"))
     g = fields.groupBy("day", "field").agg(
-        F.count(F.when(~F.is_variant_null("v"), F.lit(1))).alias("n_present"),
-        F.count(F.when(F.is_variant_null("v"), F.lit(1))).alias("n_null"))
+        F.count(F.when(~F.col("is_null"), F.lit(1))).alias("n_present"),
+        F.count(F.when(F.col("is_null"), F.lit(1))).alias("n_null"))
     documented = F.col("field").isin(list(P.FIELD_KINDS) + ["device"])
     return g.join(per_day, "day").select(
         "day", "field", "n_messages", "n_present", "n_null",

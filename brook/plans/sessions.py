@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brook.operators.sequence import last_marker, previous_in_order, time_bucket
 from brook.plans.events import load_valid_events
+from brook.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 DAY_SECONDS = 86400
@@ -22,7 +23,7 @@ def label_sessions(events: DataFrame, device: str = "anon_id",
     pass is split by (device, day) so a very active device is not handled
     by one task.
     """
-    ev = events.where(F.col(device).isNotNull())
+    ev = materialize(events.where(F.col(device).isNotNull()))
     bucket = time_bucket("event_time", DAY_SECONDS)
     order = ["event_time", "event_id"]
     prev = previous_in_order(ev, [device], order, bucket, ["event_time"])
@@ -49,8 +50,12 @@ def sessions_of(labeled: DataFrame, device: str = "anon_id",
                     "n_events", "n_product_views", "user_id", "has_checkout")
 
 
-def labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_sessions(load_valid_events(spark, data_dir))
+def labeled_events(spark: SparkSession, data_dir: str,
+                   events: DataFrame | None = None) -> DataFrame:
+    """Valid events with their session start, written once because the
+    session reports read them along several branches."""
+    ev = events if events is not None else load_valid_events(spark, data_dir)
+    return materialize(label_sessions(ev))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +82,14 @@ def session_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day reaching product view, cart, checkout and payment."""
-    from brook.plans.matching import checkout_payment_pairs
-
-    labeled = labeled_events(spark, data_dir)
-    paid_ids = (checkout_payment_pairs(spark, data_dir)
-                .select("event_id").distinct()
+    from brook.plans.matching import checkouts, created_payments, pair_checkouts
+    from brook.plans.payments import load_valid_updates
+
+    ev = materialize(load_valid_events(spark, data_dir))
+    labeled = labeled_events(spark, data_dir, ev)
+    pairs = pair_checkouts(checkouts(ev),
+                           created_payments(load_valid_updates(spark, data_dir)))
+    paid_ids = (pairs.select("event_id").distinct()
                 .withColumn("_paid", F.lit(True)))
     j = labeled.join(paid_ids, "event_id", "left")
     t = F.col("event_type")

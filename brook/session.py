@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution (coalesces
 # small shuffles, splits skewed join partitions at run time), and no web UI.
@@ -68,3 +68,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the checkpoint folder and read it from there.
+
+    Used where a plan reads the same expensive input along several branches
+    (an ordered pass and its per-bucket summary, or a self-join): without it
+    each branch would decode the topic again, because differently pruned
+    branches cannot share a shuffle.  The checkpoint also cuts the lineage,
+    so a lost executor re-reads the written rows instead of redoing the
+    decoding.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
