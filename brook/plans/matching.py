@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.payload import strip_spaces
 from brook.operators.interval_join import interval_join
+from brook.operators.quantiles import nearest_rank
 from brook.operators.ranking import keep_first
 from brook.plans.events import load_valid_events
 from brook.plans.payments import (captured, current_status, load_valid_updates,
@@ -146,15 +147,13 @@ def capture_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-rank p50/p90/p99 and max of checkout-to-capture latency."""
     lat = capture_latencies(spark, data_dir)
-    g = lat.groupBy("day", "method").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY latency)")
-          .alias(f"p{int(p * 100)}") for p in (0.5, 0.9, 0.99)],
-        F.max("latency").alias("max"))
-    return g.select("day", "method", "n",
-                    *[F.col(c).cast("double").alias(c)
-                      for c in ("p50", "p90", "p99")],
-                    F.col("max").cast("double"))
+    q = nearest_rank(lat, ["day", "method"], "latency",
+                     {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    mx = lat.groupBy("day", "method").agg(F.max("latency").alias("max"))
+    return q.join(mx, ["day", "method"]).select(
+        "day", "method", "n", *[F.col(c).cast("double").alias(c)
+                                for c in ("p50", "p90", "p99")],
+        F.col("max").cast("double"))
 
 
 def payment_latency_quantiles_approx(spark: SparkSession,

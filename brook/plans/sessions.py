@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.operators.quantiles import nearest_rank
 from brook.operators.sequence import last_marker, previous_in_order, time_bucket
 from brook.plans.events import load_valid_events
 from brook.session import materialize
@@ -69,15 +70,16 @@ def session_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     s = user_sessions(spark, data_dir).withColumn(
         "_dur", (F.unix_micros("session_end") - F.unix_micros("session_start")
                  - SESSION_GAP_SECONDS * 1_000_000) / 1e6)
-    g = s.groupBy(F.to_date("session_start").alias("day")).agg(
+    s = materialize(s.withColumn("day", F.to_date("session_start")))
+    g = s.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_sessions"),
         F.avg("n_events").alias("avg_events"),
         F.avg((F.col("n_events") == 1).cast("double")).alias("bounce_rate"),
-        F.avg(F.col("has_checkout").cast("double")).alias("checkout_rate"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _dur)")
-        .alias("median_duration_seconds"))
-    return g.withColumn("median_duration_seconds",
-                        F.col("median_duration_seconds").cast("double"))
+        F.avg(F.col("has_checkout").cast("double")).alias("checkout_rate"))
+    med = nearest_rank(s, ["day"], "_dur", {"median": 0.5})
+    return g.join(med.select("day", "median"), "day").select(
+        "day", "n_sessions", "avg_events", "bounce_rate", "checkout_rate",
+        F.col("median").cast("double").alias("median_duration_seconds"))
 
 
 def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,25 @@ def test_top_k_unique_ranks_with_ties(spark):
     out = top_k(df, ["g"], [F.col("n").desc(), "pid"], 2).collect()
     got = sorted((r["g"], r["rank"], r["pid"]) for r in out)
     assert got == [("d", 1, 1), ("d", 2, 2), ("e", 1, 9)]
+
+
+def test_nearest_rank_matches_sorting(spark):
+    from brook.operators.quantiles import nearest_rank
+
+    rnd = random.Random(5)
+    rows = [("a", rnd.choice([1.0, 2.0, 2.0, 7.5, rnd.random() * 100]))
+            for _ in range(500)]
+    rows += [("b", 3.0)] * 4 + [("c", float(i)) for i in range(10)]
+    rows += [("e", float(i)) for i in range(70)]
+    rows += [("c", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps,
+                                           buckets=16).collect()}
+    for g in "abce":
+        xs = sorted(v for k, v in rows if k == g and v is not None)
+        assert got[g]["n"] == len(xs)
+        for name, p in ps.items():
+            k = -(-int(p * 100) * len(xs) // 100)
+            assert got[g][name] == xs[k - 1], (g, name)
+    assert "d" not in got
