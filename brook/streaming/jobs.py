@@ -285,3 +285,134 @@ def user_running_totals_stream(events: DataFrame, event_table: KeyedTable,
 RUNNING_SCHEMA = ("user_id bigint, n_events bigint, n_checkouts bigint, "
                   "n_sessions bigint, first_event_time timestamp, "
                   "last_event_time timestamp")
+
+
+USERS_SCHEMA = ("user_id bigint, email string, display_name string, "
+                "country string, segment string, marketing_opt_in boolean, "
+                "signup_at timestamp, is_test boolean, last_lsn bigint")
+
+ALERTS_SCHEMA = ("user_id bigint, payment_id string, alert_time timestamp, "
+                 "total_eur double, n_payments bigint")
+
+
+def user_profile_merge_stream(changes: DataFrame, snapshot: DataFrame,
+                              log_path: str, users_path: str,
+                              checkpoint: str, available_now: bool = True):
+    """Merge a change-log stream into the users table.
+
+    Changes are stored once per lsn (a replayed change is ignored); every
+    user a batch touches is recomputed from the snapshot and all of that
+    user's stored changes in lsn order, so deletes and later re-creates land
+    correctly whatever the batch boundaries.  A user deleted for good keeps
+    a tombstone row (`deleted` true) which `current_users` leaves out.
+    """
+    from brook.plans.users import PROFILE_FIELDS, merge_changes
+
+    spark = changes.sparkSession
+    log = KeyedTable(spark, log_path, ["lsn"],
+                     "lsn bigint, op string, user_id bigint, "
+                     "changed_at timestamp, email string, "
+                     "display_name string, country string, segment string, "
+                     "marketing_opt_in boolean", insert_only=True)
+    users = KeyedTable(spark, users_path, ["user_id"],
+                       USERS_SCHEMA + ", deleted boolean")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.insert_new(batch, batch_id)
+        touched = batch.select("user_id").distinct()
+
+        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
+            mine = log.read().join(touched, "user_id", "left_semi")
+            snap = snapshot.join(touched, "user_id", "left_semi")
+            alive = merge_changes(snap, mine).withColumn("deleted",
+                                                         F.lit(False))
+            gone = (touched.join(alive.select("user_id"), "user_id",
+                                 "left_anti")
+                    .select("user_id", *[F.lit(None).alias(f)
+                                         for f in PROFILE_FIELDS],
+                            F.lit(None).cast("timestamp").alias("signup_at"),
+                            F.lit(None).cast("boolean").alias("is_test"),
+                            F.lit(None).cast("bigint").alias("last_lsn"),
+                            F.lit(True).alias("deleted")))
+            return alive.unionByName(gone, allowMissingColumns=True)
+
+        users.upsert(touched, batch_id, merge)
+
+    return _foreach(changes, write, checkpoint, available_now)
+
+
+def current_users(spark: SparkSession, snapshot: DataFrame,
+                  users_path: str) -> DataFrame:
+    """The users table: merged rows of changed users, snapshot rows of the
+    others, without deleted users."""
+    merged = KeyedTable(spark, users_path, ["user_id"],
+                        USERS_SCHEMA + ", deleted boolean").read()
+    untouched = snapshot.join(merged.select("user_id"), "user_id",
+                              "left_anti").select(
+        "user_id", "email", "display_name", "country", "segment",
+        "marketing_opt_in", "signup_at", "is_test",
+        F.lit(None).cast("bigint").alias("last_lsn"))
+    return (merged.where(~F.col("deleted")).drop("deleted")
+            .unionByName(untouched))
+
+
+def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
+                        alerts_path: str, checkpoint: str,
+                        available_now: bool = True):
+    """Alert once per user when captured payments first reach 1,000 EUR.
+
+    Capture updates are stored once per payment; each batch recomputes the
+    alert of every user it touched from all of that user's stored captures
+    (ordered by event_time, payment_id), so the alert does not depend on
+    arrival order, and upserts it by user_id, so it exists once."""
+    from brook.plans.matching import SPEND_ALERT_EUR, first_crossing
+    from brook.plans.payments import to_eur
+
+    spark = captures.sparkSession
+    store = KeyedTable(spark, store_path, ["payment_id"],
+                       "payment_id string, user_id bigint, "
+                       "event_time timestamp, amount decimal(12,2), "
+                       "currency string, update_seq int", insert_only=True)
+    alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        caps = (PAY.valid_updates(batch)
+                .where((F.col("status") == "captured")
+                       & F.col("user_id").isNotNull()
+                       & F.col("amount").isNotNull()
+                       & F.col("currency").isNotNull())
+                .select("payment_id", "user_id", "event_time", "amount",
+                        "currency", "update_seq"))
+        store.insert_new(caps, batch_id)
+        touched = caps.select("user_id").distinct()
+
+        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
+            mine = store.read().join(touched, "user_id", "left_semi")
+            eur = to_eur(mine, fx, "event_time").where(
+                F.col("amount_eur").isNotNull())
+            return first_crossing(eur, SPEND_ALERT_EUR)
+
+        alerts.upsert(touched, batch_id, merge)
+
+    return _foreach(captures, write, checkpoint, available_now)
+
+
+class ErasureLog:
+    """Users whose events must disappear from the event table.
+
+    Erasure is logical and in place for readers: the ids are appended to a
+    small log (idempotently, once per user) and `apply` drops their rows from
+    any read of the table, including rows that arrive after the erasure.  No
+    data file is rewritten or removed here; physical removal belongs to a
+    separate compaction of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, ["user_id"], "user_id bigint",
+                                insert_only=True)
+
+    def add(self, user_ids: DataFrame, batch_id: int) -> None:
+        self.table.insert_new(user_ids.select("user_id"), batch_id)
+
+    def apply(self, events: DataFrame) -> DataFrame:
+        return events.join(self.table.read(), "user_id", "left_anti")

@@ -202,3 +202,68 @@ def test_watermark_drops_late_rows(spark, scratch):
     got = {r["window_start"].astimezone(dt.timezone.utc).hour: r["n_events"]
            for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {0: 3, 1: 1}
+
+
+def test_user_profile_merge_stream_equals_batch(spark, scratch, data_root,
+                                                sf001):
+    from brook.plans.users import user_profile_merge
+
+    src_file = os.path.join(data_root, "sf0.01", "profile_changes.parquet")
+    landing = f"{scratch}/landing"
+    from brook.sources.tables import PROFILE_CHANGES_SCHEMA
+
+    def run():
+        src = file_stream(spark, landing, PROFILE_CHANGES_SCHEMA,
+                          files_per_batch=2)
+        run_to_end(jobs.user_profile_merge_stream(
+            src, read_table(spark, sf001, "app_users"), f"{scratch}/log",
+            f"{scratch}/users", f"{scratch}/ckpt"))
+
+    _land(src_file, landing, 6, "lsn", 0, 3)
+    run()
+    _land(src_file, landing, 6, "lsn", 3, 6)
+    run()
+    got = jobs.current_users(spark, read_table(spark, sf001, "app_users"),
+                             f"{scratch}/users")
+    want = user_profile_merge(spark, sf001)
+    assert _sorted(got, want.columns) == _sorted(want, want.columns)
+
+
+def test_spend_alerts_stream_equals_batch(spark, scratch, payments_src,
+                                          sf001):
+    from brook.plans.matching import spend_alerts
+
+    landing = f"{scratch}/landing"
+    fx = read_table(spark, sf001, "fx_rates")
+
+    def run():
+        src = file_stream(spark, landing, PAYMENT_UPDATES_SCHEMA,
+                          files_per_batch=3)
+        run_to_end(jobs.spend_alerts_stream(src, fx, f"{scratch}/store",
+                                            f"{scratch}/alerts",
+                                            f"{scratch}/ckpt"))
+
+    # Land the files newest first: the result must not depend on order.
+    _land(payments_src, landing, 6, "received_at", 3, 6)
+    run()
+    _land(payments_src, landing, 6, "received_at", 0, 3)
+    run()
+    got = KeyedTable(spark, f"{scratch}/alerts", ["user_id"],
+                     jobs.ALERTS_SCHEMA).read()
+    want = spend_alerts(spark, sf001)
+    cols = ["user_id", "payment_id", "n_payments"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+
+
+def test_erasure_log_removes_users_idempotently(spark, scratch, sf001):
+    from brook.plans.users import erased_user_ids, gdpr_user_erasure
+
+    log = jobs.ErasureLog(spark, f"{scratch}/erased")
+    changes = read_table(spark, sf001, "profile_changes")
+    log.add(erased_user_ids(changes), 0)
+    log.add(erased_user_ids(changes), 1)
+    ev = E.ingest_app_events(spark, sf001)
+    got = log.apply(ev)
+    want = gdpr_user_erasure(spark, sf001)
+    assert _sorted(got, ["event_id"]) == _sorted(want, ["event_id"])
+    assert log.table.read().count() == erased_user_ids(changes).count()
