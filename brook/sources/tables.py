@@ -91,8 +91,12 @@ def spread_if_few(df: DataFrame, keys: list[str]) -> DataFrame:
     already well split, as any large table is, are returned unchanged."""
     if df.isStreaming:
         return df
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect)
+        return df
+    if splits >= n:
         return df
     return df.repartition(n, *keys)
 

@@ -416,3 +416,78 @@ class ErasureLog:
 
     def apply(self, events: DataFrame) -> DataFrame:
         return events.join(self.table.read(), "user_id", "left_anti")
+
+
+DISPUTE_SCHEMA = (
+    "payment_id string, status string, amount decimal(12,2), "
+    "currency string, n_chargebacks bigint, disputed_amount decimal(18,2), "
+    "first_reported_at timestamp, disputed boolean")
+
+
+def chargeback_attach_stream(chargebacks: DataFrame, status: DataFrame,
+                             store_path: str, disputes_path: str,
+                             checkpoint: str, available_now: bool = True):
+    """Upsert dispute columns of payments as chargebacks arrive, weeks after
+    the capture.  Chargebacks are stored once per chargeback_id; every
+    payment a batch touches is recomputed from all its stored chargebacks.
+    `status` is the current payments table (one row per payment_id).
+    Chargebacks of unknown payments are stored but produce no row."""
+    spark = chargebacks.sparkSession
+    store = KeyedTable(spark, store_path, ["chargeback_id"],
+                       "chargeback_id bigint, payment_id string, "
+                       "reported_at timestamp, reason_code string, "
+                       "amount decimal(12,2), currency string",
+                       insert_only=True)
+    disputes = KeyedTable(spark, disputes_path, ["payment_id"],
+                          DISPUTE_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.insert_new(batch, batch_id)
+        touched = batch.select("payment_id").distinct()
+
+        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
+            cb = store.read().join(touched, "payment_id", "left_semi")
+            agg = cb.groupBy("payment_id").agg(
+                F.count(F.lit(1)).alias("n_chargebacks"),
+                F.sum("amount").cast("decimal(18,2)").alias("disputed_amount"),
+                F.min("reported_at").alias("first_reported_at"))
+            return status.join(agg, "payment_id").select(
+                "payment_id", "status", "amount", "currency",
+                "n_chargebacks", "disputed_amount", "first_reported_at",
+                (F.col("n_chargebacks") > 0).alias("disputed"))
+
+        disputes.upsert(touched, batch_id, merge)
+
+    return _foreach(chargebacks, write, checkpoint, available_now)
+
+
+def disputes_table(spark: SparkSession, status: DataFrame,
+                   disputes_path: str) -> DataFrame:
+    """The payments table with dispute columns: upserted rows for disputed
+    payments, zero disputes for the rest."""
+    d = KeyedTable(spark, disputes_path, ["payment_id"], DISPUTE_SCHEMA).read()
+    rest = status.join(d.select("payment_id"), "payment_id", "left_anti")
+    return d.unionByName(rest.select(
+        "payment_id", "status", "amount", "currency",
+        F.lit(0).cast("long").alias("n_chargebacks"),
+        F.lit(0).cast("decimal(18,2)").alias("disputed_amount"),
+        F.lit(None).cast("timestamp").alias("first_reported_at"),
+        F.lit(False).alias("disputed")))
+
+
+def republish_stream(events: DataFrame, users: DataFrame, products: DataFrame,
+                     out_path: str, checkpoint: str,
+                     available_now: bool = True):
+    """Enriched events as keyed JSON messages in a topic-shaped folder, once
+    per event_id across restarts and replays."""
+    from brook.plans.topics import enriched_messages
+
+    spark = events.sparkSession
+    out = KeyedTable(spark, out_path, ["event_id"],
+                     "event_id string, key binary, value binary, "
+                     "topic string", insert_only=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out.insert_new(enriched_messages(batch, users, products), batch_id)
+
+    return _foreach(events, write, checkpoint, available_now)

@@ -267,3 +267,48 @@ def test_erasure_log_removes_users_idempotently(spark, scratch, sf001):
     want = gdpr_user_erasure(spark, sf001)
     assert _sorted(got, ["event_id"]) == _sorted(want, ["event_id"])
     assert log.table.read().count() == erased_user_ids(changes).count()
+
+
+def test_chargeback_attach_stream_equals_batch(spark, scratch, data_root,
+                                               sf001):
+    from brook.plans.payments import late_chargeback_attach
+    from brook.sources.tables import CHARGEBACKS_SCHEMA
+
+    src_file = os.path.join(data_root, "sf0.01", "chargebacks.parquet")
+    landing = f"{scratch}/landing"
+    status = PAY.payment_status_table(spark, sf001)
+
+    def run():
+        src = file_stream(spark, landing, CHARGEBACKS_SCHEMA,
+                          files_per_batch=1)
+        run_to_end(jobs.chargeback_attach_stream(
+            src, status, f"{scratch}/store", f"{scratch}/disputes",
+            f"{scratch}/ckpt"))
+
+    _land(src_file, landing, 3, "reported_at", 0, 2)
+    run()
+    _land(src_file, landing, 3, "reported_at", 2, 3)
+    run()
+    got = jobs.disputes_table(spark, status, f"{scratch}/disputes")
+    want = late_chargeback_attach(spark, sf001)
+    assert _sorted(got, want.columns) == _sorted(want, want.columns)
+
+
+def test_republish_stream_once_per_event(spark, scratch, data_root, sf001):
+    from brook.plans.topics import enriched_event_republish
+
+    ev = E.ingest_app_events(spark, sf001)
+    ev.write.parquet(f"{scratch}/events")
+    src = spark.readStream.schema(ev.schema).option(
+        "maxFilesPerTrigger", 2).parquet(f"{scratch}/events")
+    users = read_table(spark, sf001, "app_users")
+    products = read_table(spark, sf001, "products")
+    for _ in range(2):  # the second run replays nothing
+        run_to_end(jobs.republish_stream(src, users, products,
+                                         f"{scratch}/out", f"{scratch}/ckpt"))
+    got = KeyedTable(spark, f"{scratch}/out", ["event_id"],
+                     "event_id string, key binary, value binary, "
+                     "topic string", insert_only=True).read()
+    want = enriched_event_republish(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
