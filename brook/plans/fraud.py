@@ -29,20 +29,26 @@ TRAIN_BEFORE = "2026-03-11 00:00:00"
 ALERT_PERCENTILE = 0.98
 
 
-def capture_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per captured payment with its features and chargeback label."""
-    caps = keep_first(captured(load_valid_updates(spark, data_dir)),
-                      ["payment_id"], [F.col("update_seq").desc()])
+def features_of(captured_updates: DataFrame, fx: DataFrame,
+                pairs: DataFrame, chargebacks: DataFrame | None) -> DataFrame:
+    """Features of captured payments (one row per payment) from valid
+    captured updates, exchange rates, checkout/payment pairs and, when
+    given, chargebacks for the label."""
+    caps = keep_first(captured_updates, ["payment_id"],
+                      [F.col("update_seq").desc()])
     caps = caps.select("payment_id", "event_time", "method", "currency",
                        "amount")
-    eur = to_eur(caps, read_table(spark, data_dir, "fx_rates"), "event_time")
-    delay = checkout_payment_pairs(spark, data_dir).groupBy("payment_id").agg(
+    eur = to_eur(caps, fx, "event_time")
+    delay = pairs.groupBy("payment_id").agg(
         F.min(F.unix_micros("payment_time") - F.unix_micros("checkout_time"))
         .alias("_d"))
-    charged = (read_table(spark, data_dir, "chargebacks").select("payment_id")
-               .distinct().withColumn("label", F.lit(True)))
-    f = eur.join(delay, "payment_id", "left").join(charged, "payment_id",
-                                                   "left")
+    f = eur.join(delay, "payment_id", "left")
+    if chargebacks is not None:
+        charged = (chargebacks.select("payment_id").distinct()
+                   .withColumn("label", F.lit(True)))
+        f = f.join(charged, "payment_id", "left")
+    else:
+        f = f.withColumn("label", F.lit(None).cast("boolean"))
     return f.select(
         "payment_id", "event_time",
         F.coalesce(F.col("method"), F.lit("unknown")).alias("method"),
@@ -57,6 +63,14 @@ def capture_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("label"), F.lit(False)).alias("label"))
 
 
+def capture_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per captured payment with its features and chargeback label."""
+    return features_of(captured(load_valid_updates(spark, data_dir)),
+                       read_table(spark, data_dir, "fx_rates"),
+                       checkout_payment_pairs(spark, data_dir),
+                       read_table(spark, data_dir, "chargebacks"))
+
+
 def _pipeline() -> Pipeline:
     idx = StringIndexer(inputCols=["method", "currency"],
                         outputCols=["method_i", "currency_i"],

@@ -491,3 +491,31 @@ def republish_stream(events: DataFrame, users: DataFrame, products: DataFrame,
         out.insert_new(enriched_messages(batch, users, products), batch_id)
 
     return _foreach(events, write, checkpoint, available_now)
+
+
+SCORES_SCHEMA = "payment_id string, score double, flagged boolean"
+
+
+def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
+                             pairs: DataFrame, model_dir: str,
+                             scores_path: str, checkpoint: str,
+                             available_now: bool = True):
+    """Score each captured payment with the saved model as its capture lands
+    and upsert (payment_id, score, flagged) into the scores table.  `pairs`
+    is the checkout/payment pair table the features look up."""
+    from brook.plans import fraud
+
+    spark = updates.sparkSession
+    model, threshold = fraud.load(spark, model_dir)
+    scores = KeyedTable(spark, scores_path, ["payment_id"], SCORES_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        caps = PAY.captured(PAY.valid_updates(batch))
+        feats = fraud.features_of(caps, fx, pairs, None)
+        s = fraud.score(model, feats).select(
+            "payment_id", "score",
+            (F.col("score") >= F.lit(threshold)).alias("flagged"))
+        scores.upsert(caps.select("payment_id").distinct(), batch_id,
+                      lambda _cur, _b: s)
+
+    return _foreach(updates, write, checkpoint, available_now)

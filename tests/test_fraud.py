@@ -20,3 +20,28 @@ def test_held_out_auc(spark, data_root):
     assert len({s for s, _ in rows}) > 1
     if sum(y for _, y in rows) >= 20:
         assert _auc(rows) >= 0.65
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf001, scratch):
+    from brook.plans.matching import checkout_payment_pairs
+    from brook.sources.files import file_stream
+    from brook.sources.tables import PAYMENT_UPDATES_SCHEMA, read_table
+    from brook.streaming import jobs
+    from brook.streaming.sinks import KeyedTable, run_to_end
+
+    model_dir = f"{scratch}/model"
+    fraud.train(fraud.capture_features(spark, sf001).checkpoint(), model_dir)
+    src = file_stream(spark, os.path.join(sf001, "payment_updates.parquet"),
+                      PAYMENT_UPDATES_SCHEMA)
+    run_to_end(jobs.fraud_scoring_stream_job(
+        src, read_table(spark, sf001, "fx_rates"),
+        checkout_payment_pairs(spark, sf001), model_dir,
+        f"{scratch}/scores", f"{scratch}/ckpt"))
+    got = {r["payment_id"]: (r["score"], r["flagged"]) for r in KeyedTable(
+        spark, f"{scratch}/scores", ["payment_id"], jobs.SCORES_SCHEMA)
+        .read().collect()}
+    want = {r["payment_id"]: (r["score"], r["flagged"]) for r in
+            fraud.score_captures(spark, sf001, model_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (s, f) in want.items():
+        assert abs(got[k][0] - s) < 1e-9 and got[k][1] == f
