@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@F.pandas_udf("string")
-def _nfkc(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: None if x is None else
-                 unicodedata.normalize("NFKC", x))
-
-
 def nfkc(c: Column) -> Column:
-    """Unicode NFKC form.  Spark has no built-in normalizer, so this is an
-    Arrow-batched pandas UDF; pure-ASCII strings, which NFKC leaves
-    unchanged, skip it."""
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), c).otherwise(_nfkc(c))
+    """Unicode NFKC form, computed in the JVM.
+
+    Spark has no built-in normalizer, but Spark 4 ships ICU4J (for
+    collations); its static `Normalizer.compose(text, compat=true)` is NFKC
+    and is called through `reflect`, so no Python worker is involved.
+    Pure-ASCII strings, which NFKC leaves unchanged, skip the call.
+    """
+    icu = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
+                          F.lit("compose"), c, F.lit(True))
+    return (F.when(c.isNull() | c.rlike(r"^[\x00-\x7F]*$"), c)
+            .otherwise(icu))
