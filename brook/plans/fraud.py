@@ -96,16 +96,17 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, model_dir: str) -> tuple[PipelineModel, float]:
     """Fit on captures before TRAIN_BEFORE, save the pipeline and the score
-    at the ALERT_PERCENTILE of training scores as the alert threshold."""
+    at the ALERT_PERCENTILE of training scores as the alert threshold into
+    `model_dir`, which must not exist yet."""
     train_rows = features.where(F.col("event_time")
                                 < F.lit(TRAIN_BEFORE).cast("timestamp"))
     model = _pipeline().fit(train_rows.withColumn(
         "y", F.col("label").cast("double")))
-    model.write().overwrite().save(f"{model_dir}/pipeline")
+    model.write().save(f"{model_dir}/pipeline")
     thr = score(model, train_rows).agg(F.expr(
         f"percentile_disc({ALERT_PERCENTILE}) WITHIN GROUP (ORDER BY score)")
         .alias("t"))
-    thr.write.mode("overwrite").parquet(f"{model_dir}/threshold")
+    thr.write.parquet(f"{model_dir}/threshold")
     return model, thr.first()["t"]
 
 

@@ -4,16 +4,19 @@
 loses nor repeats files.
 
 `KeyedTable` is an upsert table on plain Parquet, which has no MERGE.  Each
-committed micro-batch writes the merged rows of the keys it touched into its
-own folder `batch=<id>` and then a `_committed` marker.  Readers take, per
-key, the row of the highest committed batch (merge on read).  A batch whose
-marker exists is skipped, so a replayed batch changes nothing, and a batch
-that died before its marker is simply rewritten.  `compact` folds the
-deltas into one folder when they pile up.
+micro-batch writes the merged rows of the keys it touched into a fresh
+folder `batch=<id>/attempt=<random>` and then a `_committed` marker in it.
+Readers take, per key, the row of the highest committed batch (merge on
+read), using the first committed attempt of each batch.  A batch with a
+committed attempt is skipped, so a replayed batch changes nothing; an
+attempt that died before its marker is ignored and the batch is written
+again into a new attempt folder.  Nothing is ever overwritten or deleted.
+`compact` folds the deltas into one new batch when they pile up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,34 +58,48 @@ class KeyedTable:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
 
-    def committed(self) -> list[int]:
+    def _new_attempt(self, batch_id: int) -> str:
+        return f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"
+
+    def _fs(self):
         jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
+        return jvm, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def committed_attempts(self) -> dict[int, str]:
+        """Batch id -> folder of its first committed attempt."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return {}
+        out = {}
+        for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_committed")):
-                out.append(int(name[len("batch="):]))
-        return sorted(out)
+            if not (st.isDirectory() and name.startswith("batch=")):
+                continue
+            done = sorted(
+                a.getPath().toString() for a in fs.listStatus(st.getPath())
+                if a.isDirectory() and a.getPath().getName().startswith(
+                    "attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                        a.getPath(), "_committed")))
+            if done:
+                out[int(name[len("batch="):])] = done[0]
+        return out
 
-    def _mark(self, batch_id: int) -> None:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(self._batch_dir(batch_id),
-                                               "_committed")
-        marker.getFileSystem(conf).create(marker, True).close()
+    def committed(self) -> list[int]:
+        return sorted(self.committed_attempts())
+
+    def _mark(self, attempt: str) -> None:
+        jvm, fs = self._fs()
+        marker = jvm.org.apache.hadoop.fs.Path(attempt, "_committed")
+        fs.create(marker, False).close()
 
     def read(self) -> DataFrame:
         """Current table: per key, the row of the latest committed batch."""
-        ids = self.committed()
-        if not ids:
+        attempts = self.committed_attempts()
+        if not attempts:
             return self.spark.createDataFrame([], self.schema)
-        paths = [self._batch_dir(i) for i in ids]
+        paths = [attempts[i] for i in sorted(attempts)]
         fields = self.spark.createDataFrame([], self.schema).schema.fields
         df = self.spark.read.option("basePath", self.path).parquet(*paths)
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in fields],
@@ -101,8 +118,9 @@ class KeyedTable:
         touched = batch.select(*self.keys).distinct()
         current = self.read().join(touched, self.keys, "left_semi")
         merged = merge(current, batch)
-        merged.write.mode("overwrite").parquet(self._batch_dir(batch_id))
-        self._mark(batch_id)
+        attempt = self._new_attempt(batch_id)
+        merged.write.parquet(attempt)
+        self._mark(attempt)
 
     def insert_new(self, batch: DataFrame, batch_id: int,
                    partition_by: Sequence[str] = ()) -> None:
@@ -122,15 +140,17 @@ class KeyedTable:
                     existing = existing.where(F.col(c).isin(vals))
             fresh = fresh.join(existing.select(*self.keys), self.keys,
                                "left_anti")
-        w = fresh.write.mode("overwrite")
+        w = fresh.write
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self._batch_dir(batch_id))
-        self._mark(batch_id)
+        attempt = self._new_attempt(batch_id)
+        w.parquet(attempt)
+        self._mark(attempt)
 
     def compact(self, batch_id: int) -> None:
         """Rewrite the whole current table as one batch folder."""
-        cur = self.read()
-        target = self._batch_dir(batch_id)
-        cur.write.mode("overwrite").parquet(target)
-        self._mark(batch_id)
+        if batch_id in self.committed():
+            return
+        attempt = self._new_attempt(batch_id)
+        self.read().write.parquet(attempt)
+        self._mark(attempt)

@@ -312,3 +312,25 @@ def test_republish_stream_once_per_event(spark, scratch, data_root, sf001):
     want = enriched_event_republish(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_keyed_table_ignores_dead_attempts_and_replays(spark, scratch):
+    schema = "k int, v string"
+    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
+    # An attempt that died before committing: its rows must never show.
+    spark.createDataFrame([(1, "junk")], schema).write.parquet(
+        f"{scratch}/t/batch=000000000000/attempt=dead")
+    assert t.committed() == []
+
+    def take_batch(_current, batch):
+        return batch
+
+    t.upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0,
+             take_batch)
+    t.upsert(spark.createDataFrame([(1, "replayed")], schema), 0, take_batch)
+    t.upsert(spark.createDataFrame([(2, "b2")], schema), 1, take_batch)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
+                                                           (2, "b2")]
+    t.compact(2)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
+                                                           (2, "b2")]
