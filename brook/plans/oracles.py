@@ -943,6 +943,152 @@ SELECT c."partition", c."offset", c."timestamp" AS record_time,
 FROM hk c
 """
 
+# Statements over the shared events table (ts read as UTC) and customer.
+_EV = """
+WITH ev AS (
+    SELECT event_id, CAST(ts AS TIMESTAMPTZ) AS ts, user_id, event_type,
+           value, props
+    FROM events
+)
+"""
+
+FILE_STREAM_SQL = _EV + "SELECT * FROM ev"
+
+FILE_SINK_SQL = "SELECT * FROM events"
+
+UPSERT_SINK_SQL = """
+SELECT DISTINCT ON (user_id) * FROM events
+ORDER BY user_id, ts DESC, event_id DESC
+"""
+
+FILTER_PROJECT_SQL = _EV + """
+SELECT event_id, ts, user_id, value FROM ev
+WHERE event_type = 'purchase' AND value >= 100
+"""
+
+JSON_FIELDS_SQL = _EV + """
+SELECT *, TRY_CAST(props ->> '$.k' AS INTEGER) AS k FROM ev
+"""
+
+ENRICH_SQL = _EV + """
+SELECT e.user_id, e.event_id, e.ts, e.event_type, e.value, e.props,
+       c.c_mktsegment
+FROM ev e LEFT JOIN customer c ON c.c_custkey = e.user_id
+"""
+
+_CLICKS = _EV + """,
+clicks AS (
+    SELECT event_id AS click_id, user_id, ts AS click_ts FROM ev
+    WHERE event_type = 'click'
+),
+buys AS (
+    SELECT event_id AS purchase_id, user_id, ts AS purchase_ts,
+           value AS purchase_value
+    FROM ev WHERE event_type = 'purchase'
+)
+"""
+
+INTERVAL_JOIN_SQL = _CLICKS + """
+SELECT c.click_id, c.user_id, c.click_ts, b.purchase_id, b.purchase_ts,
+       b.purchase_value
+FROM clicks c JOIN buys b
+  ON b.user_id = c.user_id AND b.purchase_ts >= c.click_ts
+ AND b.purchase_ts <= c.click_ts + INTERVAL 1 HOUR
+"""
+
+INTERVAL_LEFT_JOIN_SQL = INTERVAL_JOIN_SQL.replace(
+    "FROM clicks c JOIN buys b", "FROM clicks c LEFT JOIN buys b")
+
+RUNNING_TOTALS_SQL = _EV + """
+SELECT user_id, count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM ev GROUP BY user_id
+"""
+
+TUMBLING_SQL = _EV + """
+SELECT date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, event_type,
+       count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM ev WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+SLIDING_SQL = _EV + """,
+starts AS (
+    SELECT DISTINCT time_bucket(INTERVAL 30 MINUTE, ts) - to_minutes(30 * i)
+                    AS ws
+    FROM ev, range(2) t(i)
+)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, event_type,
+       count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM starts JOIN ev ON ev.ts >= ws AND ev.ts < ws + INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
+SESSIONS_SQL = _EV + """,
+g AS (
+    SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                     OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS st
+    FROM ev WHERE ts IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+),
+n AS (
+    SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts, event_id
+                            ROWS UNBOUNDED PRECEDING) AS sn
+    FROM g
+)
+SELECT min(ts) AS window_start, max(ts) + INTERVAL 30 MINUTE AS window_end,
+       user_id, count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM n GROUP BY user_id, sn
+"""
+
+WINDOW_ROLLUP_SQL = _EV + """
+SELECT date_trunc('day', ts) AS window_start,
+       date_trunc('day', ts) + INTERVAL 1 DAY AS window_end, event_type,
+       count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM ev WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+WINDOW_DISTINCT_SQL = _EV + """
+SELECT date_trunc('day', ts) AS window_start,
+       date_trunc('day', ts) + INTERVAL 1 DAY AS window_end,
+       count(DISTINCT user_id) AS n_distinct
+FROM ev WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+WINDOW_TOP_K_SQL = _EV + """,
+d AS (
+    SELECT date_trunc('day', ts) AS window_start,
+           date_trunc('day', ts) + INTERVAL 1 DAY AS window_end, user_id,
+           CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+    FROM ev WHERE ts IS NOT NULL GROUP BY ALL
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start
+                                 ORDER BY total_value DESC, user_id) AS rank
+    FROM d
+)
+SELECT window_start, window_end, user_id, total_value,
+       CAST(rank AS INTEGER) AS rank
+FROM r WHERE rank <= 3
+"""
+
+KEYED_PROCESS_SQL = _EV + """,
+run AS (
+    SELECT user_id, event_id, ts, value,
+           sum(CAST(round(value * 100) AS BIGINT)) OVER (
+               PARTITION BY user_id ORDER BY ts, event_id
+               ROWS UNBOUNDED PRECEDING) AS total_cents
+    FROM ev WHERE event_type = 'purchase'
+)
+SELECT DISTINCT ON (user_id) * FROM run WHERE total_cents >= 50000
+ORDER BY user_id, ts, event_id
+"""
+
 def oracle_statements() -> dict[str, str]:
     return {
         "ingest_app_events": INGEST_APP_EVENTS_SQL,
@@ -954,6 +1100,22 @@ def oracle_statements() -> dict[str, str]:
         "minute_throughput": MINUTE_THROUGHPUT_SQL,
         "payment_landing_ingest": PAYMENT_LANDING_INGEST_SQL,
         "user_running_totals": USER_RUNNING_TOTALS_SQL,
+        "file_stream": FILE_STREAM_SQL,
+        "file_sink": FILE_SINK_SQL,
+        "upsert_sink": UPSERT_SINK_SQL,
+        "filter_project": FILTER_PROJECT_SQL,
+        "json_fields": JSON_FIELDS_SQL,
+        "enrich": ENRICH_SQL,
+        "interval_join": INTERVAL_JOIN_SQL,
+        "interval_left_join": INTERVAL_LEFT_JOIN_SQL,
+        "running_totals": RUNNING_TOTALS_SQL,
+        "tumbling": TUMBLING_SQL,
+        "sliding": SLIDING_SQL,
+        "sessions": SESSIONS_SQL,
+        "window_rollup": WINDOW_ROLLUP_SQL,
+        "window_distinct": WINDOW_DISTINCT_SQL,
+        "window_top_k": WINDOW_TOP_K_SQL,
+        "keyed_process": KEYED_PROCESS_SQL,
         "payload_field_profile": PAYLOAD_FIELD_PROFILE_SQL,
         "topic_decode": TOPIC_DECODE_SQL,
         "payment_status_table": PAYMENT_STATUS_TABLE_SQL,

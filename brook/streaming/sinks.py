@@ -154,3 +154,25 @@ class KeyedTable:
         attempt = self._new_attempt(batch_id)
         self.read().write.parquet(attempt)
         self._mark(attempt)
+
+
+def upsert_sink(df: DataFrame, path: str, checkpoint: str,
+                keys: Sequence[str], order_by: Sequence[str], schema: str,
+                available_now: bool = True):
+    """Keep the newest row per key (largest `order_by`) in a `KeyedTable`;
+    replaying a batch changes nothing."""
+    table = KeyedTable(df.sparkSession, path, keys, schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def merge(current: DataFrame, b: DataFrame) -> DataFrame:
+            both = current.unionByName(b.select(*current.columns))
+            return keep_first(both, list(keys),
+                              [F.col(c).desc() for c in order_by])
+
+        table.upsert(batch, batch_id, merge)
+
+    w = df.writeStream.foreachBatch(write).option("checkpointLocation",
+                                                  checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()

@@ -10,12 +10,36 @@ import pytest
 
 from brook.plans import (anomalies, events, matching, metrics, oracles,
                          payments, quality, sessions, users)
+from brook.plans import shared_events as SE
 
 _MODULES = [events, payments, users, sessions, matching, metrics, quality,
             anomalies]
 
 
+# Generic stream operators applied to the shared events table.
+_SHARED = {
+    "file_stream": SE.replay_events,
+    "file_sink": SE.sink_with_restart,
+    "upsert_sink": SE.newest_event_per_user,
+    "filter_project": SE.big_purchases,
+    "json_fields": SE.props_fields,
+    "enrich": SE.with_segment,
+    "interval_join": SE.click_then_purchase,
+    "interval_left_join": SE.clicks_with_purchase,
+    "running_totals": SE.user_totals,
+    "tumbling": SE.hourly_by_type,
+    "sliding": SE.sliding_hour_by_type,
+    "sessions": SE.user_gap_sessions,
+    "window_rollup": SE.daily_from_hourly,
+    "window_distinct": SE.daily_distinct_users,
+    "window_top_k": SE.daily_top_spenders,
+    "keyed_process": SE.first_purchase_over_500,
+}
+
+
 def _plan(name):
+    if name in _SHARED:
+        return _SHARED[name]
     for m in _MODULES:
         fn = getattr(m, name, None)
         if callable(fn):
@@ -65,7 +89,7 @@ def _same(a, b):
 def _duck(data_dir):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES + ["events"]:
+    for t in TABLES + ["events", "customer"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM "
                 f"read_parquet('{data_dir}/{t}.parquet')")
     return con
