@@ -145,12 +145,13 @@ def window_top_k(closed: DataFrame, order_by: Sequence[Column], k: int,
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], time: str,
-                delay: str) -> DataFrame:
-    """Each key once.  Streams keep the keys for `delay` past their first
-    row (bounded state); batches keep the earliest row by `time`."""
+                delay: str | None = None) -> DataFrame:
+    """Each key once.  Streams keep the keys for the watermark delay past
+    their first row (bounded state); give `delay` unless `allow_lateness`
+    already set the watermark.  Batches keep the earliest row by `time`."""
     if df.isStreaming:
-        return (df.withWatermark(time, delay)
-                .dropDuplicatesWithinWatermark(list(keys)))
+        src = df.withWatermark(time, delay) if delay else df
+        return src.dropDuplicatesWithinWatermark(list(keys))
     from brook.operators.ranking import keep_first
     return keep_first(df, list(keys), [time, *keys])
 

@@ -334,3 +334,42 @@ def test_keyed_table_ignores_dead_attempts_and_replays(spark, scratch):
     t.compact(2)
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
                                                            (2, "b2")]
+
+
+def test_late_and_repeated_events_in_append_mode(spark, scratch):
+    import datetime as dt
+
+    from brook.streaming import operators as O
+    from brook.streaming.sinks import file_sink
+
+    # Made-up sequence, one file per micro-batch: on time, a redelivery, an
+    # event on a window boundary, one out of order within the delay, a row
+    # closing the first windows, a spacer, and one too late.
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    batches = [[(1, 5, 1), (2, 50, 2)], [(2, 50, 2), (3, 60, 4), (4, 45, 8)],
+               [(5, 150, 16)], [(6, 155, 32)], [(7, 20, 64)]]
+    schema = "event_id bigint, ts timestamp, value double"
+    for i, rows in enumerate(batches):
+        out = f"{scratch}/landing/b{i}"
+        spark.createDataFrame(
+            [(e, base + dt.timedelta(minutes=m), float(v)) for e, m, v in rows],
+            schema).coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            os.utime(os.path.join(out, f), (1_700_000_000 + i,) * 2)
+
+    def run(name, dedup):
+        src = spark.readStream.schema(schema).option(
+            "maxFilesPerTrigger", 1).parquet(f"{scratch}/landing/*")
+        src = O.allow_lateness(src, "ts", "10 minutes")
+        if dedup:
+            src = O.deduplicate(src, ["event_id"], "ts")
+        agg = O.tumbling(src, "ts", "1 hour", [],
+                         {"n": F.count(F.lit(1)), "v": F.sum("value")})
+        q = file_sink(agg, f"{scratch}/{name}", f"{scratch}/{name}_ckpt")
+        run_to_end(q)
+        return {r["window_start"].astimezone(dt.timezone.utc).hour:
+                (r["n"], r["v"])
+                for r in spark.read.parquet(f"{scratch}/{name}").collect()}
+
+    assert run("plain", False) == {0: (4, 13.0), 1: (1, 4.0)}
+    assert run("dedup", True) == {0: (3, 11.0), 1: (1, 4.0)}
