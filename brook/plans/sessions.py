@@ -59,9 +59,55 @@ def labeled_events(spark: SparkSession, data_dir: str,
     return materialize(label_sessions(ev))
 
 
+def session_table(events: DataFrame, device: str = "anon_id",
+                  gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each device, without labeling single events.
+
+    Spark's `session_window` merges events per (device, day), so the
+    event-level sort is spread over days even for a very active device.
+    Sessions that run over midnight are then stitched on the far smaller
+    per-day session table: a day's first session continues the previous
+    one when it starts before that session's end (last event + gap).
+    """
+    # Spark merges session windows that touch, so an event exactly one gap
+    # after the last would join the session; a gap one microsecond shorter
+    # makes "less than the gap" exact, and the microsecond is added back to
+    # the end.
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    one_us = F.expr("INTERVAL 1 MICROSECOND")
+    ev = events.where(F.col(device).isNotNull()).withColumn(
+        "_day", time_bucket("event_time", DAY_SECONDS))
+    t = F.col("event_type")
+    part = ev.groupBy(device, "_day", F.session_window("event_time", gap)
+                      .alias("_s")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(t == "product_view", F.lit(1)))
+        .alias("n_product_views"),
+        F.max("user_id").alias("user_id"),
+        F.max(t == "checkout_started").alias("has_checkout"))
+    part = part.select(device, "_day", F.col("_s.start").alias("_start"),
+                       (F.col("_s.end") + one_us).alias("_end"), "n_events",
+                       "n_product_views", "user_id", "has_checkout")
+    part = materialize(part)
+    prev = previous_in_order(part, [device], ["_start"], F.col("_day"),
+                             ["_end"])
+    continues = F.col("_prev").isNotNull() & (
+        F.col("_start") < F.col("_prev._end"))
+    marked = prev.withColumn("_first", F.when(~continues, F.col("_start")))
+    stitched = last_marker(marked, [device], ["_start"], F.col("_day"),
+                           "_first", "session_start")
+    g = stitched.groupBy(device, "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("n_events").cast("long").alias("n_events"),
+        F.sum("n_product_views").cast("long").alias("n_product_views"),
+        F.max("user_id").alias("user_id"),
+        F.max("has_checkout").alias("has_checkout"))
+    return g
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each device: start, end (+30 min), size, user, checkout."""
-    return sessions_of(labeled_events(spark, data_dir))
+    return session_table(load_valid_events(spark, data_dir))
 
 
 def session_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:

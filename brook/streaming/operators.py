@@ -104,7 +104,9 @@ def sliding(df: DataFrame, time: str, size: str, slide: str,
 def sessions(df: DataFrame, time: str, gap: str, keys: Sequence[str],
              aggs: Aggs, delay: str | None = None) -> DataFrame:
     """A key's rows until a quiet `gap`; a session ends at its last row plus
-    the gap.  Rows without a time belong to no session."""
+    the gap.  Rows without a time belong to no session.  As in Spark's
+    `session_window`, a row exactly `gap` after the last one still joins the
+    session."""
     src = allow_lateness(df, time, delay) if delay else df
     g = src.groupBy(F.session_window(time, gap).alias("window"), *keys)
     return _flatten(_agg(g, aggs))

@@ -154,3 +154,30 @@ def test_nearest_rank_matches_sorting(spark):
             k = -(-int(p * 100) * len(xs) // 100)
             assert got[g][name] == xs[k - 1], (g, name)
     assert "d" not in got
+
+
+def test_session_table_stitches_across_midnight(spark):
+    from brook.plans.sessions import session_table
+
+    rnd = random.Random(6)
+    rows = []
+    # Device "a" stays active across three midnights (gaps under 30 min);
+    # "b" has random gaps, some exactly 30 minutes.
+    m = 60 * 23
+    for i in range(400):
+        rows.append((f"a{i}", "a", _t(m), "login", None))
+        m += rnd.choice([1, 10, 29])
+    m = 60 * 22
+    for i in range(300):
+        rows.append((f"b{i}", "b", _t(m), "product_view", 3))
+        m += rnd.choice([0, 5, 30, 31, 90, 29])
+    df = spark.createDataFrame(
+        rows, "event_id string, anon_id string, event_time timestamp, "
+              "event_type string, user_id bigint")
+    got = sorted((r["anon_id"], r["session_start"].astimezone(UTC),
+                  r["n_events"]) for r in session_table(df).collect())
+    want = sorted((r["anon_id"], r["session_start"].astimezone(UTC),
+                   r["n_events"])
+                  for r in sessions_of(label_sessions(df)).collect())
+    assert got == want
+    assert [g for g in got if g[0] == "a"][0][2] == 400
