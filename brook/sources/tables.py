@@ -78,6 +78,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filter pushdown still reach the Parquet scan; the
     declared schema only fixes names and types.
     """
+    # Every job reports UTC hours and dates, which Spark derives from the
+    # session time zone.
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
