@@ -195,3 +195,30 @@ def threshold_crossing(amount_col: str, order_cols: Sequence[str],
             yield pd.concat(out)
 
     return fn
+
+
+def interval_join_stream(left: DataFrame, right: DataFrame,
+                         keys: Sequence[str], left_time: str,
+                         right_time: str, within: str, delay: str,
+                         how: str = "inner") -> DataFrame:
+    """Stream-stream interval join: rows with equal `keys` where the right
+    row is 0 to `within` after the left one, both ends included.  Watermarks
+    of `delay` on both sides bound the join state.  With how="leftOuter" a
+    left row without a match is emitted, with nulls, once the watermark has
+    passed its time plus `within` (so the end of a bounded input needs a
+    later row to flush the last ones).  Right columns other than `keys` must
+    not clash with left columns."""
+    lw = left.withWatermark(left_time, delay)
+    rw = right.withWatermark(right_time, delay)
+    renamed = rw
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = [F.col(k) == F.col(f"_r_{k}") for k in keys]
+    cond += [F.col(right_time) >= F.col(left_time),
+             F.col(right_time) <= F.col(left_time) + F.expr(
+                 f"INTERVAL {within}")]
+    cond_all = cond[0]
+    for c in cond[1:]:
+        cond_all = cond_all & c
+    j = lw.join(renamed, cond_all, how)
+    return j.drop(*[f"_r_{k}" for k in keys])

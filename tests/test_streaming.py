@@ -373,3 +373,44 @@ def test_late_and_repeated_events_in_append_mode(spark, scratch):
 
     assert run("plain", False) == {0: (4, 13.0), 1: (1, 4.0)}
     assert run("dedup", True) == {0: (3, 11.0), 1: (1, 4.0)}
+
+
+def test_interval_left_join_stream_equals_batch(spark, scratch, sf001):
+    import datetime as dt
+
+    from brook.plans import shared_events as SE
+    from brook.streaming import operators as O
+    from brook.streaming.sinks import file_sink
+
+    clicks, buys = SE._clicks_and_purchases(spark, sf001)
+    # One made-up flush row per side, far after the data, so the watermark
+    # passes every real click and its unmatched rows are emitted.
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    clicks = clicks.unionByName(spark.createDataFrame(
+        [(-1, -1, far)], clicks.schema))
+    buys = buys.unionByName(spark.createDataFrame(
+        [(-2, -2, far, 0.0)], buys.schema))
+    for name, df, t in (("clicks", clicks, "click_ts"),
+                        ("buys", buys, "purchase_ts")):
+        day = F.dayofmonth(t) + F.when(F.year(t) > 2024, F.lit(100))\
+            .otherwise(F.lit(0))
+        for i, (lo, hi) in enumerate([(0, 11), (11, 21), (21, 32),
+                                      (100, 200)]):
+            out = f"{scratch}/{name}/slice{i}"
+            df.where((day >= lo) & (day < hi)).coalesce(1).write.parquet(out)
+            for f in os.listdir(out):
+                os.utime(os.path.join(out, f), (1_700_000_000 + i,) * 2)
+    c_s = spark.readStream.schema(clicks.schema).option(
+        "maxFilesPerTrigger", 1).parquet(f"{scratch}/clicks/*")
+    b_s = spark.readStream.schema(buys.schema).option(
+        "maxFilesPerTrigger", 1).parquet(f"{scratch}/buys/*")
+    j = O.interval_join_stream(c_s, b_s, ["user_id"], "click_ts",
+                               "purchase_ts", "1 hour", "1 day",
+                               how="leftOuter")
+    run_to_end(file_sink(j, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = spark.read.parquet(f"{scratch}/out").where(F.col("click_id") >= 0)
+    want = SE.clicks_with_purchase(spark, sf001)
+    cols = ["click_id", "purchase_id"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+    assert got.where(F.col("purchase_id").isNull()).count() == want.where(
+        F.col("purchase_id").isNull()).count()
