@@ -48,6 +48,11 @@ ACTIVITY_SCHEMA = (
     "last_event_time timestamp")
 
 
+# Upsert tables fold their deltas into one batch this often, so a read never
+# scans more than this many delta folders.
+COMPACT_EVERY = 100
+
+
 def _foreach(df: DataFrame, fn, checkpoint: str, available_now: bool = True):
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation",
                                                checkpoint)
@@ -118,7 +123,8 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
     spark = updates.sparkSession
     stored = KeyedTable(spark, updates_path, ["payment_id", "update_seq"],
                         PAYMENT_UPDATES_SCHEMA, insert_only=True)
-    status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA)
+    status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA,
+                        compact_every=COMPACT_EVERY)
     rejects = KeyedTable(spark, rejects_path,
                          ["payment_id", "update_seq", "source_file"],
                          PAYMENT_UPDATES_SCHEMA + ", reason string",
@@ -179,7 +185,8 @@ def hourly_metrics_stream(events: DataFrame, event_table: KeyedTable,
     """Hourly event metrics, recomputed for each touched hour and type."""
     spark = events.sparkSession
     target = KeyedTable(spark, metrics_path, ["window_start", "event_type"],
-                        HOURLY_SCHEMA)
+                        HOURLY_SCHEMA,
+                        compact_every=COMPACT_EVERY)
     return recompute_touched_stream(
         events, event_table, target,
         {"window_start": F.date_trunc("hour", "event_time"),
@@ -193,7 +200,8 @@ def user_daily_activity_stream(events: DataFrame, event_table: KeyedTable,
     """Per-user, per-day activity upserted in place as events arrive."""
     spark = events.sparkSession
     target = KeyedTable(spark, activity_path, ["user_id", "day"],
-                        ACTIVITY_SCHEMA)
+                        ACTIVITY_SCHEMA,
+                        compact_every=COMPACT_EVERY)
     return recompute_touched_stream(
         events.where(F.col("user_id").isNotNull()), event_table, target,
         {"user_id": F.col("user_id"), "day": F.to_date("event_time")},
@@ -275,7 +283,8 @@ def user_running_totals_stream(events: DataFrame, event_table: KeyedTable,
     user a batch touches and recomputed from that user's stored events, so
     late events are counted."""
     spark = events.sparkSession
-    target = KeyedTable(spark, totals_path, ["user_id"], RUNNING_SCHEMA)
+    target = KeyedTable(spark, totals_path, ["user_id"], RUNNING_SCHEMA,
+                        compact_every=COMPACT_EVERY)
     return recompute_touched_stream(
         events.where(F.col("user_id").isNotNull()), event_table, target,
         {"user_id": F.col("user_id")}, M.running_totals, checkpoint,
@@ -315,7 +324,8 @@ def user_profile_merge_stream(changes: DataFrame, snapshot: DataFrame,
                      "display_name string, country string, segment string, "
                      "marketing_opt_in boolean", insert_only=True)
     users = KeyedTable(spark, users_path, ["user_id"],
-                       USERS_SCHEMA + ", deleted boolean")
+                       USERS_SCHEMA + ", deleted boolean",
+                        compact_every=COMPACT_EVERY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.insert_new(batch, batch_id)
@@ -346,7 +356,8 @@ def current_users(spark: SparkSession, snapshot: DataFrame,
     """The users table: merged rows of changed users, snapshot rows of the
     others, without deleted users."""
     merged = KeyedTable(spark, users_path, ["user_id"],
-                        USERS_SCHEMA + ", deleted boolean").read()
+                        USERS_SCHEMA + ", deleted boolean",
+                        compact_every=COMPACT_EVERY).read()
     untouched = snapshot.join(merged.select("user_id"), "user_id",
                               "left_anti").select(
         "user_id", "email", "display_name", "country", "segment",
@@ -373,7 +384,8 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
                        "payment_id string, user_id bigint, "
                        "event_time timestamp, amount decimal(12,2), "
                        "currency string, update_seq int", insert_only=True)
-    alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA)
+    alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA,
+                        compact_every=COMPACT_EVERY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         caps = (PAY.valid_updates(batch)
@@ -439,7 +451,8 @@ def chargeback_attach_stream(chargebacks: DataFrame, status: DataFrame,
                        "amount decimal(12,2), currency string",
                        insert_only=True)
     disputes = KeyedTable(spark, disputes_path, ["payment_id"],
-                          DISPUTE_SCHEMA)
+                          DISPUTE_SCHEMA,
+                        compact_every=COMPACT_EVERY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.insert_new(batch, batch_id)
@@ -465,7 +478,8 @@ def disputes_table(spark: SparkSession, status: DataFrame,
                    disputes_path: str) -> DataFrame:
     """The payments table with dispute columns: upserted rows for disputed
     payments, zero disputes for the rest."""
-    d = KeyedTable(spark, disputes_path, ["payment_id"], DISPUTE_SCHEMA).read()
+    d = KeyedTable(spark, disputes_path, ["payment_id"], DISPUTE_SCHEMA,
+                        compact_every=COMPACT_EVERY).read()
     rest = status.join(d.select("payment_id"), "payment_id", "left_anti")
     return d.unionByName(rest.select(
         "payment_id", "status", "amount", "currency",
@@ -507,7 +521,8 @@ def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
 
     spark = updates.sparkSession
     model, threshold = fraud.load(spark, model_dir)
-    scores = KeyedTable(spark, scores_path, ["payment_id"], SCORES_SCHEMA)
+    scores = KeyedTable(spark, scores_path, ["payment_id"], SCORES_SCHEMA,
+                        compact_every=COMPACT_EVERY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         caps = PAY.captured(PAY.valid_updates(batch))

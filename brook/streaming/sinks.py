@@ -11,7 +11,8 @@ read), using the first committed attempt of each batch.  A batch with a
 committed attempt is skipped, so a replayed batch changes nothing; an
 attempt that died before its marker is ignored and the batch is written
 again into a new attempt folder.  Nothing is ever overwritten or deleted.
-`compact` folds the deltas into one new batch when they pile up.
+Every `compact_every` batches an upsert stores the whole table instead of a
+delta and marks it as a compaction; reads start from the latest one.
 """
 
 from __future__ import annotations
@@ -48,12 +49,16 @@ class KeyedTable:
     """An idempotent upsert table keyed by `keys` (see module docstring)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: str, insert_only: bool = False):
+                 schema: str, insert_only: bool = False,
+                 compact_every: int | None = None):
         """`insert_only` marks a table written only by `insert_new`, whose
-        keys are unique across batches, so reads skip the latest-row pass."""
+        keys are unique across batches, so reads skip the latest-row pass.
+        `compact_every` folds the table into one batch after that many
+        upserts, so reads never scan more than that many deltas."""
         self.spark, self.path, self.keys, self.schema = (
             spark, path.rstrip("/"), list(keys), schema)
         self.insert_only = insert_only
+        self.compact_every = compact_every
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -89,14 +94,33 @@ class KeyedTable:
     def committed(self) -> list[int]:
         return sorted(self.committed_attempts())
 
-    def _mark(self, attempt: str) -> None:
+    def _mark(self, attempt: str, compaction: bool = False) -> None:
         jvm, fs = self._fs()
+        if compaction:
+            fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_compaction"),
+                      False).close()
         marker = jvm.org.apache.hadoop.fs.Path(attempt, "_committed")
         fs.create(marker, False).close()
 
+    def _live_attempts(self) -> dict[int, str]:
+        """Committed attempts from the latest compaction on: a compaction
+        holds the whole table as of its batch, so older deltas are not
+        needed to read it."""
+        attempts = self.committed_attempts()
+        jvm, fs = self._fs()
+        start = None
+        for b in sorted(attempts, reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempts[b],
+                                                       "_compaction")):
+                start = b
+                break
+        if start is None:
+            return attempts
+        return {b: a for b, a in attempts.items() if b >= start}
+
     def read(self) -> DataFrame:
         """Current table: per key, the row of the latest committed batch."""
-        attempts = self.committed_attempts()
+        attempts = self._live_attempts()
         if not attempts:
             return self.spark.createDataFrame([], self.schema)
         paths = [attempts[i] for i in sorted(attempts)]
@@ -118,9 +142,15 @@ class KeyedTable:
         touched = batch.select(*self.keys).distinct()
         current = self.read().join(touched, self.keys, "left_semi")
         merged = merge(current, batch)
+        full = bool(self.compact_every
+                    and len(self._live_attempts()) >= self.compact_every)
+        if full:
+            # Due for compaction: this batch stores the whole table.
+            rest = self.read().join(touched, self.keys, "left_anti")
+            merged = rest.unionByName(merged.select(*rest.columns))
         attempt = self._new_attempt(batch_id)
         merged.write.parquet(attempt)
-        self._mark(attempt)
+        self._mark(attempt, compaction=full)
 
     def insert_new(self, batch: DataFrame, batch_id: int,
                    partition_by: Sequence[str] = ()) -> None:
@@ -148,12 +178,13 @@ class KeyedTable:
         self._mark(attempt)
 
     def compact(self, batch_id: int) -> None:
-        """Rewrite the whole current table as one batch folder."""
+        """Write the whole current table as batch `batch_id` (an id no
+        stream uses); later reads start from it."""
         if batch_id in self.committed():
             return
         attempt = self._new_attempt(batch_id)
         self.read().write.parquet(attempt)
-        self._mark(attempt)
+        self._mark(attempt, compaction=True)
 
 
 def upsert_sink(df: DataFrame, path: str, checkpoint: str,

@@ -414,3 +414,21 @@ def test_interval_left_join_stream_equals_batch(spark, scratch, sf001):
     assert _sorted(got, cols) == _sorted(want, cols)
     assert got.where(F.col("purchase_id").isNull()).count() == want.where(
         F.col("purchase_id").isNull()).count()
+
+
+def test_keyed_table_auto_compaction_bounds_reads(spark, scratch):
+    schema = "k int, v int"
+    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema, compact_every=3)
+
+    def newest(current, batch):
+        both = current.unionByName(batch)
+        return both.groupBy("k").agg(F.max("v").alias("v"))
+
+    want = {}
+    for b in range(10):
+        rows = [(b % 4, b), (10 + b, b)]
+        for k, v in rows:
+            want[k] = max(v, want.get(k, v))
+        t.upsert(spark.createDataFrame(rows, schema), b, newest)
+        assert len(t._live_attempts()) <= 3
+    assert dict(tuple(r) for r in t.read().collect()) == want
