@@ -150,12 +150,18 @@ def deduplicate(df: DataFrame, keys: Sequence[str], time: str,
                 delay: str | None = None) -> DataFrame:
     """Each key once.  Streams keep the keys for the watermark delay past
     their first row (bounded state); give `delay` unless `allow_lateness`
-    already set the watermark.  Batches keep the earliest row by `time`."""
+    already set the watermark.  Batches keep the earliest row by `time`
+    (rows without a time last)."""
     if df.isStreaming:
         src = df.withWatermark(time, delay) if delay else df
         return src.dropDuplicatesWithinWatermark(list(keys))
     from brook.operators.ranking import keep_first
-    return keep_first(df, list(keys), [time, *keys])
+    # A row without a time is never the earliest; remaining ties go to the
+    # smallest other columns, so the choice is deterministic.
+    rest = [c for c in df.columns if c not in keys and c != time]
+    return keep_first(df, list(keys), [F.col(time).asc_nulls_last(),
+                                       *[F.col(c).asc_nulls_last()
+                                         for c in rest]])
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str],
