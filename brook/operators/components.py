@@ -8,9 +8,11 @@ round with `checkpoint()` into the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brook.session import checkpoint_root
+
 # Safety stop: a graph needing more rounds than this is reported as an error
 # instead of returning labels that have not converged.
 MAX_ROUNDS = 10_000
@@ -46,3 +48,45 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     right_lab = (e.join(left_lab, left).groupBy(right)
                  .agg(F.min("label").alias("label")))
     return left_lab, right_lab
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node of its
+    component: columns `node` and `component`.
+
+    Alternates two steps until the edges stay the same: every node hands its
+    larger neighbours, then its smaller ones, to the smallest node it knows.
+    The number of rounds grows with the logarithm of the graph's size, also
+    for long chains.  Rows with a null end or with equal ends are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
+             .where("a <> b").distinct().checkpoint())
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        links = _to_smallest(both, F.col("b") > F.col("a"))
+        down = links.select(F.greatest("a", "b").alias("a"),
+                            F.least("a", "b").alias("b"))
+        lowest = down.groupBy("a").agg(F.min("b").alias("low"))
+        links = (down.join(lowest, "a").where("b <> low")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(lowest.select("a", F.col("low").alias("b")))
+                 .distinct().checkpoint())
+        now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast(
+            "decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())
+
+
+def _to_smallest(both: DataFrame, wanted: Column) -> DataFrame:
+    """Join the wanted neighbours of each node to the smallest of the node and
+    its neighbours."""
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
+        "a", F.least("a", "low").alias("low"))
+    return (both.where(wanted).join(lowest, "a")
+            .select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .distinct().checkpoint())
