@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brook.llm.bpe_encode import encode
 from brook.llm.mixing import repeated
 from brook.llm.near_duplicates import one_of_each
-from brook.llm.quality import accepted
+from brook.llm.document_quality import accepted
 from brook.llm.rows import tokenizer_file
 from brook.session import work_dir
 
