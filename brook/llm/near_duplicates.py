@@ -7,9 +7,8 @@ as often as their weighted Jaccard similarity says.  Documents that agree in a
 whole band of samples are candidates; their texts are then compared exactly.
 
 Equal texts are folded into one before anything else.  Within a bucket of
-candidates every text is compared with one leader, not with every other text;
-texts not yet joined to each other meet again in further rounds with other
-leaders, until a round joins nothing more.
+candidates every text is compared with one of them, not with every other text;
+what that leaves apart meets again class by class.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.llm.rows import slices, texts
@@ -33,6 +32,9 @@ SIMILARITY = 0.8
 #: probability of 1 - (1 - 0.8 ** 4) ** 16 = 0.9998.
 BANDS = 16
 BAND_SAMPLES = 4
+#: Classes of a bucket that each one of it is compared with in a round.
+NEIGHBOURS = 10
+ORDERS = 2
 
 #: Document counts are kept for hashed runs, so their table has a fixed size.
 COUNT_BITS = 16
@@ -43,17 +45,18 @@ POOL_BITS = 16
 
 
 def run_weights(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """The weight of each hashed run: 2 for rare ones, falling to 1 for those
-    in every document.  The narrow range keeps copies alike that make up much
+    """The weight of each hashed run, as a logarithm to the base of the weight
+    levels: that of 2 for rare ones, falling to that of 1 for those in every
+    document.  The narrow range keeps copies alike that make up much
     of a corpus, whose own runs are frequent because of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, rows = np.zeros(1 << COUNT_BITS, np.int64), 0
         for batch in slices(batches, 0):
             rows += batch.num_rows
-            for value in texts(batch, 0):
-                hashed = np.unique(shingles(value, WORDS)) >> np.uint64(64 - COUNT_BITS)
-                counts += np.bincount(hashed.astype(np.int64), minlength=counts.size)
+            held = [np.unique(shingles(value, WORDS)) for value in texts(batch, 0)]
+            hashed = np.concatenate(held) >> np.uint64(64 - COUNT_BITS)
+            counts += np.bincount(hashed.view(np.int64), minlength=counts.size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(used, -1)), pa.array(np.append(counts[used], rows))],
@@ -66,16 +69,17 @@ def run_weights(documents: DataFrame, text: str = "text") -> np.ndarray:
     counts[list(found)] = list(found.values())
     # Runs that share a hashed place add up; what is usual there says nothing.
     own = np.maximum(counts - 1.25 * np.median(counts), 0)
-    return 1 + np.log((total + 1) / (np.minimum(own, total) + 1)) / np.log(total + 2)
+    rare = np.log((total + 1) / (np.minimum(own, total) + 1)) / np.log(total + 2)
+    return np.log(1 + rare) / np.log(WEIGHT_BASE)
 
 
 def weighted_runs(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of a text in order of their number, and the level of
     each one's weight."""
     runs, counts = np.unique(shingles(text, WORDS), return_counts=True)
-    weight = counts * weights[(runs >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    return runs, np.minimum(np.rint(np.log(weight) / np.log(WEIGHT_BASE)),
-                            LEVELS - 1).astype(np.int64)
+    level = weights[(runs >> np.uint64(64 - COUNT_BITS)).view(np.int64)]
+    level += np.log(counts) / np.log(WEIGHT_BASE)
+    return runs, np.minimum(np.rint(level), LEVELS - 1).astype(np.int64)
 
 
 @functools.lru_cache
@@ -101,11 +105,16 @@ def bands(runs: np.ndarray, levels: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     rank, quantum, factors = _draws()
     picked = np.empty(factors.size, np.uint64)
-    shift, offset = np.uint64(64 - POOL_BITS), levels << POOL_BITS
-    for i, factor in enumerate(factors):
-        place = (runs * factor >> shift).astype(np.int64) + offset
-        best = rank[place].argmin()
-        picked[i] = runs[best] + np.uint64(int(quantum[place[best]]) & 0xFFFFFFFF)
+    offset = (levels << POOL_BITS).view(np.uint64)
+    together = max(1, 50_000 // runs.size)  # samples whose numbers fit the cache
+    for i in range(0, factors.size, together):
+        place = runs * factors[i:i + together, None]
+        place >>= np.uint64(64 - POOL_BITS)
+        place += offset
+        place = place.view(np.int64)
+        best = rank.take(place).argmin(1)
+        chosen = quantum[place[np.arange(len(best)), best]].astype(np.int64)
+        picked[i:i + together] = runs[best] + chosen.view(np.uint64)
     out = np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_SAMPLES):
         out = mixed(out * STEP + picked[i::BAND_SAMPLES])
@@ -127,29 +136,35 @@ def join_buckets(members: DataFrame,
     """Classes of documents that buckets bring together: `node`, `component`.
 
     `members` has `bucket` and `doc`; `alike` keeps those of the pairs (`a`,
-    `b`) that belong together.  A round takes one document of each class in
-    every bucket and compares it with that of the bucket's first class, so it
-    makes at most one pair for each row of `members`.  Rounds go on while they
-    join classes.
+    `b`) that belong together.  First every document is compared with its
+    bucket's smallest.  That folds a large group into few classes.  Then one
+    document for each class in a bucket meets those of ten other classes, which
+    are all in most buckets.  Buckets with more classes do this `ORDERS` times,
+    each time with other neighbours.  A pair that belongs together shares
+    several buckets as a rule; it can only be missed if all of them are wide.
     """
-    links, labelled, turn = None, members.withColumn("label", F.col("doc")), 0
-    while True:
-        # One document speaks for its class in a bucket, another one each turn.
-        speakers = materialize(labelled.groupBy("bucket", "label").agg(
-            F.min_by("doc", F.xxhash64("doc", "bucket", F.lit(turn))).alias("doc")))
-        first = materialize(speakers.groupBy("bucket").agg(
-            F.min(F.struct("label", "doc")).alias("first"), F.count("*").alias("n"))
-            .where("n > 1").select("bucket", F.col("first.doc").alias("b")))
-        pairs = (speakers.select("bucket", F.col("doc").alias("a")).join(first, "bucket")
-                 .where("a <> b").select("a", "b").distinct())
-        new = materialize(alike(pairs))
-        if links is not None and new.isEmpty():
-            return classes
-        links = new if links is None else links.union(new)
-        classes = materialize(connected_components(links, "a", "b"))
-        labelled = (members.join(classes, members["doc"] == classes["node"], "left")
-                    .select("bucket", "doc", F.coalesce("component", "doc").alias("label")))
-        turn += 1
+    first = materialize(members.groupBy("bucket").agg(F.min("doc").alias("b")))
+    pairs = members.select("bucket", F.col("doc").alias("a")).join(first, "bucket")
+    links = materialize(alike(pairs.where("a <> b").select("a", "b").distinct()))
+    classes = materialize(connected_components(links, "a", "b"))
+    labelled = members.join(classes, members["doc"] == classes["node"], "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("label"))
+    speakers = labelled.groupBy("bucket", "label").agg(
+        F.min_by("doc", F.xxhash64("doc", "bucket")).alias("a"))
+    near = []
+    for turn in range(ORDERS):
+        order = F.row_number().over(Window.partitionBy("bucket").orderBy(
+            F.xxhash64("a", F.lit(turn)), "a"))
+        placed = materialize(speakers.select("bucket", "a", order.alias("place")))
+        later = placed.where("place > 1").select("bucket", F.col("a").alias("b"), F.explode(
+            F.sequence(F.greatest(F.lit(1), F.col("place") - NEIGHBOURS), F.col("place") - 1))
+            .alias("place"))
+        near.append(placed.join(later, ["bucket", "place"]).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        wide = placed.where(F.col("place") == NEIGHBOURS + 2).select("bucket")
+        speakers = placed.join(wide, "bucket", "left_semi")
+    more = materialize(alike(functools.reduce(DataFrame.union, near).distinct()))
+    return connected_components(links.union(more), "a", "b")
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id",
