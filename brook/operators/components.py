@@ -88,5 +88,4 @@ def _to_smallest(both: DataFrame, wanted: Column) -> DataFrame:
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
         "a", F.least("a", "low").alias("low"))
     return (both.where(wanted).join(lowest, "a")
-            .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .distinct().checkpoint())
+            .select(F.col("b").alias("a"), F.col("low").alias("b")).checkpoint())
