@@ -33,10 +33,12 @@ def cheapest_flow(sizes: Sequence[int], room: Sequence[int]) -> np.ndarray:
     cost = 1.0 - np.eye(left.size, free.size)
     while left.any():
         at_old, at_new = np.where(left > 0, 0.0, np.inf), np.full(free.size, np.inf)
-        back = np.full(left.size, -1)
+        back, came = np.full(left.size, -1), np.full(free.size, -1)
         while True:
             ways = at_old[:, None] + cost
-            came, at_new = ways.argmin(0), ways.min(0)
+            nearer = ways.min(0) < at_new
+            came[nearer] = ways.argmin(0)[nearer]
+            at_new = np.minimum(at_new, ways.min(0))
             returns = np.where(flow > 0, at_new - cost, np.inf)
             better = returns.min(1) < at_old
             if not better.any():
