@@ -150,7 +150,7 @@ def with_next(documents: DataFrame, run, schema: str, key: str = "doc_id",
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One key for each range.
-    starts = np.sort([row[0] for row in documents.select(key).where(
+    starts = np.sort([row[1] for row in documents.select(key).where(
         F.col(key).isNotNull()).repartitionByRange(parts, key).groupBy(
         F.spark_partition_id()).agg(F.min(key)).collect()])
     count = max(1, len(starts))

@@ -1,8 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from brook.llm.fingerprints import alike_classes, fingerprint, likeness, signatures
+from brook.llm.fingerprints import (alike_classes, fingerprint, likeness, signatures,
+                                    with_next)
 from brook.llm.near_duplicates import near_duplicate_classes, one_of_each
 from brook.llm.words import shingles
 
@@ -70,3 +73,19 @@ def test_fingerprint_classes(spark):
     sets = [signatures(t or "") for t in texts]
     want = components(sets, texts, likeness)
     assert {r[0]: r[1] for r in alike_classes(fingerprint(rows)).collect()} == want
+
+
+def test_every_document_meets_the_next(spark):
+    rows = [(i * 7 % 1000, f"t{i * 7 % 1000}") for i in range(1000)] + [(5000, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def run(triples):
+        found = [(key, text, following) for key, text, following in triples]
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip("abc", row)) for row in found],
+            pa.schema([("a", pa.int64()), ("b", pa.string()), ("c", pa.string())]))
+
+    got = with_next(documents, run, "a long, b string, c string")
+    assert max(got.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 500
+    want = [(i, f"t{i}", f"t{i + 1}" if i < 999 else "") for i in range(1000)] + [(5000, "", "t0")]
+    assert sorted(map(tuple, got.collect())) == want
