@@ -89,9 +89,23 @@ def kind_matches(kind: Column, expected: str) -> Column:
     raise ValueError(expected)
 
 
-def is_json_object(value_text: Column, payload: Column) -> Column:
-    """True when the text parsed and is one JSON object (not array/scalar)."""
-    return payload.isNotNull() & value_text.rlike(r"^\s*\{")
+def enclosed(value_text: Column) -> Column:
+    """The text parsed as the first element of an array that a null ends.
+
+    The parser stops after the first value and accepts whatever follows it.
+    Within the array, anything after the text's own value is a syntax error or
+    shifts the null, so `only_object` can tell.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value_text, F.lit(",null]")))
+
+
+def only_object(parsed: Column) -> Column:
+    """The one JSON object of an `enclosed` text; null for any other text."""
+    def kind(i: int) -> Column:
+        return json_kind(parsed, f"$[{i}]")
+    one = (kind(0).startswith("OBJECT") & (kind(1) == "VOID")
+           & kind(2).isNull())
+    return F.when(one, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def strip_spaces(c: Column) -> Column:
@@ -138,9 +152,11 @@ def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     `app_version`, `ua`, `_ts_text`.  Fields of the wrong JSON type are null.
     """
     text = F.col(value_col).cast("string")
-    df = pinned(records, {PAYLOAD: F.try_parse_json(text)})
+    df = pinned(records, {"_enclosed": enclosed(text)})
+    df = pinned(df, {PAYLOAD: only_object(F.col("_enclosed"))}).drop(
+        "_enclosed")
     p = F.col(PAYLOAD)
-    df = df.withColumn("_is_object", is_json_object(text, p))
+    df = df.withColumn("_is_object", p.isNotNull())
     obj = F.col("_is_object")
     df = pinned(df, {
         "_raw": F.when(obj, F.try_variant_get(p, "$", _VARIANTS)),
@@ -191,6 +207,8 @@ def invalid_reason(record_time: str = "timestamp",
     bad_type = None
     for f, kind in FIELD_KINDS.items():
         cond = _present(f) & ~kind_matches(F.col(_kind_col(f)), kind)
+        if kind in ("integer", "number"):  # too large for its column
+            cond = cond | (_present(f) & F.col(f).isNull())
         bad_type = cond if bad_type is None else (bad_type | cond)
     et = F.col("event_time")
     bad_time = (et.isNull()

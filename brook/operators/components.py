@@ -1,9 +1,8 @@
-"""Connected components of a bipartite graph by min-label propagation.
+"""Connected components in a number of rounds that grows with the logarithm
+of the graph's size.
 
-Each round is two joins and two aggregations, fully distributed; labels only
-ever decrease, and the loop ends when a round changes no label.  The round
-count grows with the graph diameter, not its size.  Lineage is cut every
-round with `checkpoint()` into the session's checkpoint folder.
+Each round is a few joins and aggregations, fully distributed.  Lineage is cut
+with `checkpoint()` into the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 
 from brook.session import checkpoint_root
 
-# Safety stop: a graph needing more rounds than this is reported as an error
-# instead of returning labels that have not converged.
-MAX_ROUNDS = 10_000
-
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
                          label_of_right: str) -> tuple[DataFrame, DataFrame]:
@@ -26,28 +21,21 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     value of the right node, such as its id).  Returns (left labels, right
     labels) as DataFrames of (node, label).
     """
-    e = edges.select(left, right, label_of_right).distinct().checkpoint()
-    left_lab = (e.groupBy(left).agg(F.min(label_of_right).alias("label"))
-                .checkpoint())
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("connected components did not converge")
-        right_lab = (e.join(left_lab, left)
-                     .groupBy(right).agg(F.min("label").alias("label")))
-        new_left = (e.join(right_lab, right)
-                    .groupBy(left).agg(F.min("label").alias("label"))
-                    .checkpoint())
-        changed = (new_left.join(left_lab.withColumnRenamed("label", "old"),
-                                 left)
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        left_lab = new_left
-        if changed == 0:
-            break
-    right_lab = (e.join(left_lab, left).groupBy(right)
-                 .agg(F.min("label").alias("label")))
-    return left_lab, right_lab
+    checkpoint_root(edges.sparkSession)
+    # The two kinds of nodes may have equal values; a prefix tells them apart.
+    e = edges.select(
+        left, right, label_of_right,
+        F.concat(F.lit("l"), F.col(left).cast("string")).alias("_a"),
+        F.concat(F.lit("r"), F.col(right).cast("string")).alias("_b")
+    ).distinct().checkpoint()
+    found = connected_components(e, "_a", "_b")
+    named = e.join(found, e["_a"] == found["node"]).select(
+        left, right, label_of_right, "component").checkpoint()
+    labels = named.groupBy("component").agg(
+        F.min(label_of_right).alias("label"))
+    labeled = named.select(left, right, "component").join(labels, "component")
+    return (labeled.select(left, "label").distinct(),
+            labeled.select(right, "label").distinct())
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -230,3 +230,24 @@ def user_daily_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user, per-day activity (the final state of the upserted table)."""
     ev = load_valid_events(spark, data_dir).where(F.col("user_id").isNotNull())
     return daily_activity(ev)
+
+
+def cohorts(ev: DataFrame) -> DataFrame:
+    """Users by their first active day, and the share of them that is active
+    on each later day."""
+    active = ev.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.to_date("event_time").alias("day")).distinct()
+    first = active.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    counts = active.join(first, "user_id").groupBy(
+        "cohort_day", F.date_diff("day", "cohort_day").alias("day_number")
+    ).agg(F.count(F.lit(1)).alias("n_active"))
+    size = first.groupBy("cohort_day").agg(
+        F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(size, "cohort_day").select(
+        "cohort_day", "day_number", "cohort_size", "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-day retention of the users that became active on each day."""
+    return cohorts(load_valid_events(spark, data_dir))

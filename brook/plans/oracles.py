@@ -1089,8 +1089,42 @@ SELECT DISTINCT ON (user_id) * FROM run WHERE total_cents >= 50000
 ORDER BY user_id, ts, event_id
 """
 
+RETENTION_COHORTS_SQL = VALID_EVENTS_CTE + """
+, active AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day
+             FROM valid_events WHERE user_id IS NOT NULL),
+first AS (SELECT user_id, min(day) AS cohort_day FROM active GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_number, cohort_size,
+       count(*) AS n_active, count(*) / cohort_size AS retention
+FROM active JOIN first USING (user_id) JOIN sizes USING (cohort_day)
+GROUP BY 1, 2, 3
+"""
+
+PAYMENT_QUARANTINE_SQL = """
+WITH landed AS (
+  SELECT *, lower(trim(status)) AS s,
+         row_number() OVER (PARTITION BY payment_id, update_seq
+                            ORDER BY received_at, source_file) AS copy
+  FROM payment_updates),
+judged AS (
+  SELECT *, CASE
+    WHEN s NOT IN ('created', 'authorized', 'captured', 'failed', 'refunded')
+      THEN 'bad_status'
+    WHEN update_seq < 1 THEN 'bad_update_seq'
+    WHEN event_time IS NULL THEN 'missing_event_time'
+    WHEN amount IS NULL AND s <> 'failed' THEN 'missing_amount' END AS reason
+  FROM landed WHERE copy = 1)
+SELECT payment_id, update_seq, status, user_id, checkout_event_id, amount,
+       currency, method, failure_reason, event_time, received_at, source_file,
+       reason
+FROM judged WHERE reason IS NOT NULL
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     return {
+        "retention_cohorts": RETENTION_COHORTS_SQL,
+        "payment_quarantine": PAYMENT_QUARANTINE_SQL,
         "ingest_app_events": INGEST_APP_EVENTS_SQL,
         "quarantine_app_records": QUARANTINE_APP_RECORDS_SQL,
         "daily_active_users": DAILY_ACTIVE_USERS_SQL,

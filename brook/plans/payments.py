@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.payload import strip_spaces
 from brook.operators.asof import asof_join
+from brook.operators.ranking import keep_first
 from brook.sources.tables import read_table
 
 PAYMENT_STATUSES = ["created", "authorized", "captured", "failed", "refunded"]
@@ -55,8 +56,8 @@ def valid_updates(updates: DataFrame) -> DataFrame:
     """Valid updates, one per (payment_id, update_seq).  Repeats of a key are
     copies of one update; the earliest landed copy is kept."""
     ok = checked_updates(updates).where(F.col("reason").isNull())
-    return ok.dropDuplicates(["payment_id", "update_seq"]).select(
-        *PAYMENT_COLUMNS)
+    return keep_first(ok, ["payment_id", "update_seq"],
+                      ["received_at", "source_file"]).select(*PAYMENT_COLUMNS)
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
@@ -64,6 +65,17 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return checked_updates(updates).where(F.col("reason").isNotNull())
 
 
+def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected payment update as it landed, with the first reason.  Of
+    a re-delivered row the earliest copy is kept."""
+    landed = read_table(spark, data_dir, "payment_updates")
+    kept = F.struct(*[F.col(c).alias(c) for c in PAYMENT_COLUMNS])
+    rejected = rejected_updates(landed.withColumn("_landed", kept))
+    first = keep_first(rejected, ["payment_id", "update_seq"],
+                       ["received_at", "source_file"])
+    return first.select("_landed.*", "reason")
+
+
 def load_valid_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_updates(read_table(spark, data_dir, "payment_updates"))
 

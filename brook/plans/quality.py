@@ -147,10 +147,11 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and top-level payload field: presence, nulls, documented."""
     recs = _records(spark, data_dir).dropDuplicates(["partition", "offset"])
     text = F.col("value").cast("string")
-    d = P.pinned(recs, {"_p": F.try_parse_json(text)})
+    d = P.pinned(recs, {"_enclosed": P.enclosed(text)})
+    d = P.pinned(d, {"_p": P.only_object(F.col("_enclosed"))})
     # Per message only which fields it has and whether each is JSON null;
     # written once, as it feeds both the per-day and the per-field counts.
-    objs = materialize(d.where(P.is_json_object(text, F.col("_p"))).select(
+    objs = materialize(d.where("_p is not null").select(
         F.to_date("timestamp").alias("day"),
         F.transform_values(
             F.variant_get("_p", "$", "map<string,variant>"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.plans.events import load_valid_events
-from brook.plans.payments import captured, load_valid_updates
+from brook.plans.payments import captures_in_eur
 
 N_SEGMENTS = 5
 SEED = 7
@@ -20,8 +20,8 @@ FEATURES = ["n_events", "n_product_views", "n_searches", "n_cart_adds",
 
 
 def user_features(events: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per known user: activity counts over the period and captured spend
-    (in the payment's own currency units, log-scaled later)."""
+    """Per known user: activity counts over the period and captured spend in
+    EUR (log-scaled later).  `updates` are captures with `amount_eur`."""
     t = F.col("event_type")
 
     def n(kind: str):
@@ -35,10 +35,10 @@ def user_features(events: DataFrame, updates: DataFrame) -> DataFrame:
         n("app_error").alias("n_errors"),
         F.count_distinct("session_id").alias("n_sessions"),
         F.count_distinct(F.to_date("event_time")).alias("n_active_days"))
-    pay = (captured(updates).where(F.col("user_id").isNotNull())
+    pay = (updates.where(F.col("user_id").isNotNull())
            .groupBy("user_id").agg(
                F.count_distinct("payment_id").alias("n_captures"),
-               F.sum("amount").cast("double").alias("captured_amount")))
+               F.sum("amount_eur").alias("captured_amount")))
     return act.join(pay, "user_id", "left").fillna(
         0, ["n_captures", "captured_amount"])
 
@@ -60,5 +60,5 @@ def cluster_users(features: DataFrame, k: int = N_SEGMENTS,
 def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's behaviour segment (0..k-1) with its features."""
     feats = user_features(load_valid_events(spark, data_dir),
-                          load_valid_updates(spark, data_dir)).checkpoint()
+                          captures_in_eur(spark, data_dir)).checkpoint()
     return cluster_users(feats)

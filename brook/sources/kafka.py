@@ -19,7 +19,8 @@ def topic_source_options(servers: str, topics: str,
         "kafka.bootstrap.servers": servers,
         "subscribe": topics,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        # Offsets that expired before they were read stop the query.
+        "failOnDataLoss": "true",
         "includeHeaders": "true",
     }
     if max_offsets_per_trigger:
@@ -38,8 +39,10 @@ def kafka_source(spark: SparkSession, servers: str, topics: str,
 
 def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str):
     """Start writing `df` (columns key, value, optional headers) to `topic`."""
-    return (df.select("key", "value").writeStream.format("kafka")
+    columns = ["key", "value"] + ["headers"] * ("headers" in df.columns)
+    return (df.select(*columns).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
+            .option("includeHeaders", "true")
             .option("checkpointLocation", checkpoint)
             .start())

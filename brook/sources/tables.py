@@ -88,25 +88,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread_if_few(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-repartition a batch input by `keys` when it has fewer splits than
-    the session's default parallelism (a few large row groups would otherwise
-    leave cores idle during the expensive per-row decoding).  Inputs that are
-    already well split, as any large table is, are returned unchanged."""
-    if df.isStreaming:
-        return df
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect)
-        return df
-    if splits >= n:
-        return df
-    return df.repartition(n, *keys)
-
-
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app_records topic table, spread over the cores if under-split.
-    Copies of one record (same partition and offset) stay together."""
-    return spread_if_few(read_table(spark, data_dir, "app_records"),
-                         ["partition", "offset"])
+    """The app_records topic table."""
+    return read_table(spark, data_dir, "app_records")

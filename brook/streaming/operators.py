@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from brook.functions.payload import enclosed, only_object
 from brook.operators.ranking import top_k
 
 Aggs = dict[str, Column]
@@ -38,8 +40,12 @@ def json_fields(df: DataFrame, column: str, schema: str) -> DataFrame:
     """Lift the fields of the JSON text in `column` into columns (missing
     fields are null); the other columns are kept."""
     parsed = F.from_json(F.col(column), schema)
-    names = [f.split()[0] for f in schema.split(",")]
-    return df.select("*", *[parsed[n].alias(n) for n in names])
+    return df.select("*", *[parsed[n].alias(n) for n in _names(schema)])
+
+
+def _names(schema: str) -> list[str]:
+    """Field names of a schema given as text, types of any form."""
+    return StructType.fromDDL(schema).fieldNames()
 
 
 def quarantine(df: DataFrame, column: str, schema: str,
@@ -48,7 +54,7 @@ def quarantine(df: DataFrame, column: str, schema: str,
     `column` bytes are one JSON object holding every `required` field;
     rejects keep their bytes and get `reason` bad_json or missing_field."""
     text = F.col(column).cast("string")
-    obj = F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
+    obj = only_object(enclosed(text)).isNotNull()
     parsed = F.from_json(text, schema)
     missing = None
     for r in required:
@@ -57,9 +63,8 @@ def quarantine(df: DataFrame, column: str, schema: str,
     reason = (F.when(~F.coalesce(obj, F.lit(False)), F.lit("bad_json"))
               .when(missing, F.lit("missing_field")))
     checked = df.withColumn("reason", reason)
-    names = [f.split()[0] for f in schema.split(",")]
     valid = (checked.where(F.col("reason").isNull())
-             .select("*", *[parsed[n].alias(n) for n in names])
+             .select("*", *[parsed[n].alias(n) for n in _names(schema)])
              .drop("reason"))
     return valid, checked.where(F.col("reason").isNotNull())
 
@@ -84,12 +89,14 @@ def allow_lateness(df: DataFrame, time: str, delay: str) -> DataFrame:
 
 
 def tumbling(df: DataFrame, time: str, size: str, keys: Sequence[str],
-             aggs: Aggs, delay: str | None = None) -> DataFrame:
+             aggs: Aggs, delay: str | None = None,
+             flat: bool = True) -> DataFrame:
     """Epoch-aligned [start, end) windows; empty windows emit nothing and
-    rows without a time fall in no window."""
+    rows without a time fall in no window.  With flat=False the result keeps
+    the `window` struct, which `window_rollup` takes."""
     src = allow_lateness(df, time, delay) if delay else df
     g = src.groupBy(F.window(time, size).alias("window"), *keys)
-    return _flatten(_agg(g, aggs))
+    return _flatten(_agg(g, aggs)) if flat else _agg(g, aggs)
 
 
 def sliding(df: DataFrame, time: str, size: str, slide: str,

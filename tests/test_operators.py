@@ -5,8 +5,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from brook.streaming import operators as O
 from brook.operators.asof import asof_join
-from brook.operators.components import bipartite_components
+from brook.operators.components import (bipartite_components,
+                                         connected_components)
 from brook.operators.interval_join import interval_join
 from brook.operators.ranking import top_k
 from brook.plans.sessions import label_sessions, sessions_of
@@ -181,3 +183,21 @@ def test_session_table_stitches_across_midnight(spark):
                   for r in sessions_of(label_sessions(df)).collect())
     assert got == want
     assert [g for g in got if g[0] == "a"][0][2] == 400
+
+
+def test_windows_roll_up_and_any_field_type_is_lifted(spark):
+    rows = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 1, h), '{"p": 1.25, "d": {"a": 1, "b": "x"}}')
+         for h in range(24)], "ts timestamp, props string")
+    lifted = O.json_fields(rows, "props", "p decimal(12,2), d struct<a:int,b:string>")
+    assert lifted.columns == ["ts", "props", "p", "d"]
+    hours = O.tumbling(lifted, "ts", "1 hour", [], {"total": F.sum("p")},
+                       flat=False)
+    days = O.window_rollup(hours, "1 day", [], {"total": F.sum("total")})
+    assert sum(r["total"] for r in days.collect()) == 30
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    got = connected_components(chain, "a", "b").collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(301)]

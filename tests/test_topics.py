@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from brook.plans import metrics, payments, segments, topics
 from brook.plans.events import load_valid_events
-from brook.plans.payments import load_valid_updates
+from brook.plans.payments import captures_in_eur
 from brook.sources.tables import read_table
 
 STATUS_JSON = (
@@ -49,7 +49,7 @@ def test_events_as_topic_records_round_trip(spark, sf001):
 
 def test_segments_cover_active_users(spark, sf001):
     ev = load_valid_events(spark, sf001)
-    feats = segments.user_features(ev, load_valid_updates(spark, sf001))
+    feats = segments.user_features(ev, captures_in_eur(spark, sf001))
     out = segments.cluster_users(feats)
     totals = metrics.running_totals(ev.where(F.col("user_id").isNotNull()))
     j = out.join(totals.select("user_id", F.col("n_events").alias("t")),
