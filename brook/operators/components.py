@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         links = _to_smallest(both, F.col("b") > F.col("a"))
         down = links.select(F.greatest("a", "b").alias("a"),
                             F.least("a", "b").alias("b"))
-        lowest = down.groupBy("a").agg(F.min("b").alias("low"))
+        # Written first, so that the join can split a node with many links.
+        lowest = down.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         links = (down.join(lowest, "a").where("b <> low")
                  .select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest.select("a", F.col("low").alias("b")))
@@ -74,6 +75,6 @@ def _to_smallest(both: DataFrame, wanted: Column) -> DataFrame:
     """Join the wanted neighbours of each node to the smallest of the node and
     its neighbours."""
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select(
-        "a", F.least("a", "low").alias("low"))
+        "a", F.least("a", "low").alias("low")).checkpoint()
     return (both.where(wanted).join(lowest, "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")).checkpoint())
