@@ -1,100 +1,46 @@
 """As-of join: attach to each row the version of a slowly changing value in
 force at the row's time.
 
-Spark has no native as-of join.  A window ordered by time and partitioned by
-the key alone would put a hot key (one currency holding a third of all
-payments) into one task, so the work is split by (key, time bucket):
-
-1. Each version gets its validity end, the next version's start.  The next
-   start is looked up inside the same bucket; for the last version of a bucket
-   it comes from a per-(key, bucket) table of first starts, which is only as
-   large as the number of non-empty buckets.
-2. Versions are exploded over the buckets they cover and equi-joined with the
-   rows on (key, bucket), then filtered to start <= t < end.  A row matches at
-   most one version, so nothing multiplies.  Adaptive execution splits a hot
-   (key, bucket) partition of the left side.
-3. The open-ended last version of each key is attached to rows after it with
-   a join on the key alone.  That table has one row per key.
+Spark has no native as-of join.  Rows and versions are put in one order of
+time, and the last version is carried forward to the rows after it.  The pass
+is split by (key, time bucket), so that a hot key (one currency holding a
+third of all payments) does not land in one task; each version is one row,
+however long it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOUR_SECONDS = 3600
-
-
-def _bucket(ts: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+from brook.operators.sequence import last_marker, time_bucket
 
-
-def validity_intervals(versions: DataFrame, keys: Sequence[str], start: str,
-                       end: str = "_valid_to",
-                       bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """Add `end`: the start of the next version of the same keys (null for
-    the last).  `versions` must hold one row per (keys, start)."""
-    b = "_asof_bucket"
-    v = versions.withColumn(b, _bucket(F.col(start), bucket_seconds))
-    in_bucket = Window.partitionBy(*keys, b).orderBy(start)
-    v = v.withColumn("_next_in_bucket", F.lead(start).over(in_bucket))
-    firsts = v.groupBy(*keys, b).agg(F.min(start).alias("_first"))
-    by_bucket = Window.partitionBy(*keys).orderBy(b)
-    nxt = (firsts.withColumn("_next_first", F.lead("_first").over(by_bucket))
-           .drop("_first"))
-    return (v.join(nxt, [*keys, b], "left")
-            .withColumn(end, F.coalesce("_next_in_bucket", "_next_first"))
-            .drop("_next_in_bucket", "_next_first", b))
+HOUR_SECONDS = 3600
 
 
 def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str],
               time: str, start: str, value_cols: Sequence[str],
-              bucket_seconds: int = HOUR_SECONDS,
-              broadcast_last: bool = False) -> DataFrame:
+              bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Left-join each row of `rows` to the version of `versions` (one row per
     (keys, start)) whose start is the latest not after `rows[time]`.
 
-    Adds `value_cols` and `start`; they are null when no version precedes the
-    row.  `broadcast_last` broadcasts the one-row-per-key table of final
-    versions; set it only when the key domain is bounded (such as currency
-    codes).
+    Adds `start` and `value_cols`; they are null when no version precedes the
+    row, or when a key or the time is null.  `rows` is read twice: write it
+    first where it is expensive to compute.
     """
-    end = "_valid_to"
-    iv = validity_intervals(versions.select(*keys, start, *value_cols), keys,
-                            start, end, bucket_seconds)
-    b = "_asof_bucket"
-    first_b = _bucket(F.col(start), bucket_seconds)
-    last_b = _bucket(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"),
-                     bucket_seconds)
-    closed = (iv.where(F.col(end).isNotNull())
-              .withColumn(b, F.explode(F.sequence(first_b, last_b))))
-    open_tail = iv.where(F.col(end).isNull()).drop(end)
-
-    r = rows.withColumn(b, _bucket(F.col(time), bucket_seconds))
-    alias_v = {c: f"_v_{c}" for c in [start, *value_cols]}
-    c2 = closed.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                       F.col(b).alias("_kb"), F.col(end).alias("_kend"),
-                       *[F.col(c).alias(a) for c, a in alias_v.items()])
-    cond = [r[k] == c2[f"_k_{k}"] for k in keys]
-    cond += [r[b] == c2["_kb"], c2[alias_v[start]] <= r[time],
-             r[time] < c2["_kend"]]
-    joined = r.join(c2, cond, "left")
-
-    alias_t = {c: f"_t_{c}" for c in [start, *value_cols]}
-    t2 = open_tail.select(*[F.col(k).alias(f"_tk_{k}") for k in keys],
-                          *[F.col(c).alias(a) for c, a in alias_t.items()])
-    if broadcast_last:
-        t2 = F.broadcast(t2)
-    cond2 = [joined[k] == t2[f"_tk_{k}"] for k in keys]
-    cond2 += [t2[alias_t[start]] <= joined[time]]
-    out = joined.join(t2, cond2, "left")
-    matched = F.col(alias_v[start]).isNotNull()
-    for c in [start, *value_cols]:
-        out = out.withColumn(c, F.when(matched, F.col(alias_v[c]))
-                             .otherwise(F.col(alias_t[c])))
-    drop = ([b, "_kb", "_kend"] + [f"_k_{k}" for k in keys]
-            + [f"_tk_{k}" for k in keys] + list(alias_v.values())
-            + list(alias_t.values()))
-    return out.drop(*drop)
+    asked = rows.select(*keys, F.col(time).alias("_at"),
+                        F.lit(1).alias("_kind"),
+                        F.struct(*rows.columns).alias("_row"))
+    # At equal times the version comes first, so it holds for the row.
+    known = versions.dropna(subset=[*keys, start]).select(
+        *keys, F.col(start).alias("_at"), F.lit(0).alias("_kind"),
+        F.struct(start, *value_cols).alias("_version"))
+    found = last_marker(asked.unionByName(known, allowMissingColumns=True),
+                        keys, ["_at", "_kind"],
+                        time_bucket("_at", bucket_seconds), "_version",
+                        "_found")
+    return found.where(F.col("_row").isNotNull()).select(
+        "_row.*", *[F.col(f"_found.{c}").alias(c)
+                    for c in (start, *value_cols)])

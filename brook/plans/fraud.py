@@ -9,7 +9,9 @@ fitted pipeline and its alert threshold are saved for the scoring job.
 
 from __future__ import annotations
 
+import hashlib
 import math
+import time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,10 +21,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.operators.quantiles import nearest_rank
 from brook.operators.ranking import keep_first
 from brook.plans.matching import checkout_payment_pairs
 from brook.plans.payments import captured, load_valid_updates, to_eur
-from brook.session import work_dir
+from brook.session import checkpoint_root, materialize
 from brook.sources.tables import read_table
 
 TRAIN_BEFORE = "2026-03-11 00:00:00"
@@ -98,16 +101,48 @@ def train(features: DataFrame, model_dir: str) -> tuple[PipelineModel, float]:
     """Fit on captures before TRAIN_BEFORE, save the pipeline and the score
     at the ALERT_PERCENTILE of training scores as the alert threshold into
     `model_dir`, which must not exist yet."""
+    spark = features.sparkSession
     train_rows = features.where(F.col("event_time")
                                 < F.lit(TRAIN_BEFORE).cast("timestamp"))
     model = _pipeline().fit(train_rows.withColumn(
         "y", F.col("label").cast("double")))
     model.write().save(f"{model_dir}/pipeline")
-    thr = score(model, train_rows).agg(F.expr(
-        f"percentile_disc({ALERT_PERCENTILE}) WITHIN GROUP (ORDER BY score)")
-        .alias("t"))
+    scored = materialize(score(model, train_rows).select(
+        "score", F.lit(True).alias("all")))
+    thr = nearest_rank(scored, ["all"], "score",
+                       {"t": ALERT_PERCENTILE}).select("t")
     thr.write.parquet(f"{model_dir}/threshold")
-    return model, thr.first()["t"]
+    return load(spark, model_dir)
+
+
+def models_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the models trained on the tables of `data_dir` are saved, each in
+    a folder named for its time."""
+    tables = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/fraud_models/{tables}"
+
+
+def latest_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the last model saved for the tables of `data_dir`; one is
+    trained if there is none yet."""
+    saved = spark._jvm.org.apache.hadoop.fs.Path(
+        f"{models_folder(spark, data_dir)}/*/threshold/_SUCCESS")
+    found = saved.getFileSystem(
+        spark._jsc.hadoopConfiguration()).globStatus(saved)
+    if found:
+        return max(f.getPath().getParent().getParent().toString()
+                   for f in found)
+    return train_and_save(spark, data_dir)[1]
+
+
+def train_and_save(spark: SparkSession, data_dir: str
+                   ) -> tuple[DataFrame, str]:
+    """Train on the tables; returns the features and the model's folder."""
+    # Written once: the optimizer makes many passes over them.
+    feats = materialize(capture_features(spark, data_dir))
+    model_dir = f"{models_folder(spark, data_dir)}/{time.time_ns()}"
+    train(feats, model_dir)
+    return feats, model_dir
 
 
 def load(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, float]:
@@ -117,14 +152,12 @@ def load(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, float]:
 
 
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the chargeback model and score the held-out captures."""
-    # Written once to the checkpoint folder: the optimizer makes many passes
-    # and must not re-run the feature joins on each.
-    feats = capture_features(spark, data_dir).checkpoint()
-    model, _ = train(feats, work_dir(spark, "fraud_model"))
+    """Train and save the chargeback model, and score the held-out captures."""
+    feats, model_dir = train_and_save(spark, data_dir)
     held = feats.where(F.col("event_time")
                        >= F.lit(TRAIN_BEFORE).cast("timestamp"))
-    return score(model, held).select("payment_id", "score", "label")
+    return score(load(spark, model_dir)[0], held).select(
+        "payment_id", "score", "label")
 
 
 def score_captures(spark: SparkSession, data_dir: str,
@@ -133,11 +166,3 @@ def score_captures(spark: SparkSession, data_dir: str,
     s = score(model, capture_features(spark, data_dir))
     return s.select("payment_id", "score",
                     (F.col("score") >= F.lit(thr)).alias("flagged"))
-
-
-def fraud_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every captured payment with the saved model and flag those at
-    or above the training threshold."""
-    model_dir = work_dir(spark, "fraud_model")
-    train(capture_features(spark, data_dir).checkpoint(), model_dir)
-    return score_captures(spark, data_dir, model_dir)

@@ -129,11 +129,8 @@ def to_eur(rows: DataFrame, fx: DataFrame, time: str, amount: str = "amount",
     before the time, leaves the three columns null.
     """
     rates = latest_rates(fx)
-    # Currency codes are three letters, so the per-currency table of final
-    # ticks is bounded and safe to broadcast.
     j = asof_join(rows, rates.withColumnRenamed("currency", currency),
-                  [currency], time, "valid_from", ["rate_to_eur"],
-                  broadcast_last=True)
+                  [currency], time, "valid_from", ["rate_to_eur"])
     is_eur = F.col(currency) == "EUR"
     usable = F.col(amount).isNotNull() & F.col(currency).isNotNull()
     rate = F.when(usable, F.when(is_eur, F.lit(1.0))

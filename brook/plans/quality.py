@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions import payload as P
+from brook.operators.ranges import RANGE, in_ranges
 from brook.operators.ranking import top_k
-from brook.operators.sequence import previous_in_order, time_bucket
+from brook.operators.sequence import previous_in_order
 from brook.plans.events import checked_records, load_valid_events
-from brook.session import materialize
+from brook.session import materialize, work_dir
 from brook.sources.tables import read_records
 
 OFFSET_BUCKET = 1 << 16
@@ -107,37 +108,65 @@ def event_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(lag).alias("max_lag_seconds"))
 
 
-def late_events(events: DataFrame,
-                delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                bucket_seconds: int = 3600) -> DataFrame:
-    """Events a watermark of `delay_seconds` would drop when the topic is read
-    in (record_time, partition, offset) order.
-
-    The running maximum of event_time is global, so it is computed per
-    record-time hour and combined with the maximum of all earlier hours from
-    a table with one row per hour; no step orders all events in one task.
+def with_watermark(events: DataFrame,
+                   delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Events with the `watermark` each meets when the topic is read in
+    (record_time, partition, offset) order: the largest event time before it
+    less the delay, null for the first.
+
+    The running maximum is global, so it is computed within ranges of the order
+    that hold about equally many rows, and combined with the maximum of all
+    earlier ranges from a table with one row per range.
     """
-    b = time_bucket("record_time", bucket_seconds)
-    e = materialize(events.select("event_id", "event_time", "record_time",
-                                  "partition", "offset")).withColumn("_b", b)
     order = ["record_time", "partition", "offset"]
-    w = (Window.partitionBy("_b").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    e = e.withColumn("_in_max", F.max("event_time").over(w))
-    per_b = e.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_b = per_b.withColumn("_before", F.max("_bmax").over(wb)).drop("_bmax")
-    j = e.join(per_b, "_b")
-    mx = F.greatest("_in_max", "_before")
-    wm = mx - F.make_dt_interval(secs=F.lit(delay_seconds))
-    j = j.withColumn("watermark", wm)
-    late = j.where(F.col("event_time") < F.col("watermark"))
+    e = in_ranges(materialize(events.select(
+        "event_id", "event_type", "event_time", *order)), order)
+    within = (Window.partitionBy(RANGE).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = e.groupBy(RANGE).agg(F.max("event_time").alias("_max")).select(
+        RANGE, F.max("_max").over(before).alias("_before"))
+    largest = F.greatest("_within", "_before")
+    return (e.withColumn("_within", F.max("event_time").over(within))
+            .join(ranges, RANGE)
+            .withColumn("watermark", largest - F.make_dt_interval(
+                secs=F.lit(delay_seconds)))
+            .drop("_within", "_before", RANGE))
+
+
+def late_events(events: DataFrame,
+                delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Events older than the watermark they meet."""
+    late = with_watermark(events, delay_seconds).where(
+        F.col("event_time") < F.col("watermark"))
     return late.select(
         "event_id", "event_time", "record_time", "watermark",
         ((F.unix_micros("watermark") - F.unix_micros("event_time")) / 1e6)
         .alias("lateness_seconds"))
 
 
+def hourly_with_lateness(events: DataFrame, late_path: str) -> DataFrame:
+    """Events per hour and type, without those that come after their hour has
+    closed: when the watermark they meet is at or past its end.  These are
+    counted apart and written to `late_path`, with their window."""
+    hour = F.window("event_time", "1 hour")
+    e = materialize(with_watermark(events).withColumn("_w", hour).select(
+        "*", F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end")).drop("_w").withColumn(
+        "too_late", F.coalesce(F.col("watermark") >= F.col("window_end"),
+                               F.lit(False))))
+    e.where("too_late").drop("too_late").write.parquet(late_path)
+    return e.groupBy("window_start", "window_end", "event_type").agg(
+        F.count_if(~F.col("too_late")).alias("n_events"),
+        F.count_if("too_late").alias("n_too_late"))
+
+
+def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and type when late ones are waited for ten minutes."""
+    return hourly_with_lateness(load_valid_events(spark, data_dir),
+                                f"{work_dir(spark, 'too_late')}/events")
+
+
 def late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events that a 10-minute watermark would drop as late."""
     return late_events(load_valid_events(spark, data_dir))

@@ -39,13 +39,11 @@ def _counts():
             "total_value": _money().cast("double")}
 
 
-def replay_events(spark: SparkSession, data_dir: str,
-                  files_per_batch: int = 1) -> DataFrame:
+def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table replayed as a file stream and read back from its
     sink, with `ts` as a UTC timestamp."""
     run = work_dir(spark, "events_replay")
-    src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA,
-                       files_per_batch=files_per_batch)
+    src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA)
     src = src.withColumn("ts", F.col("ts").cast("timestamp"))
     run_to_end(file_sink(src, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.schema(EVENTS_UTC_SCHEMA).parquet(f"{run}/out")
@@ -71,8 +69,7 @@ def sink_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert sink keeping each user's newest event by (ts, event_id)."""
     run = work_dir(spark, "events_upsert")
-    src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA,
-                       files_per_batch=1)
+    src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA)
     run_to_end(upsert_table(src, f"{run}/table", f"{run}/checkpoint",
                             ["user_id"], ["ts", "event_id"], EVENTS_SCHEMA))
     return KeyedTable(spark, f"{run}/table", ["user_id"], EVENTS_SCHEMA).read()
@@ -174,22 +171,28 @@ def daily_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.col("user_id")], 3)
 
 
-def first_purchase_over_500(spark: SparkSession, data_dir: str) -> DataFrame:
+FIRST_OVER_SCHEMA = ("user_id bigint, event_id bigint, ts timestamp, "
+                     "value double, total_cents bigint")
+
+
+def first_purchase_over_500(spark: SparkSession, data_dir: str,
+                            **source: int) -> DataFrame:
     """Per user, the purchase that first takes the user's purchase total to
-    500 or more, found by a stateful stream over the events in time order."""
+    500 or more, found by a stateful stream whatever order the files come in.
+    `source` takes the batch bounds of a file stream."""
     run = work_dir(spark, "keyed_process")
     src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA,
-                       files_per_batch=1)
+                       **source)
     buys = (src.where(F.col("event_type") == "purchase")
             .withColumn("ts", F.col("ts").cast("timestamp")))
     fn = O.threshold_crossing("value", ["ts", "event_id"], 50_000,
                               ["user_id", "event_id", "ts", "value"])
-    out = O.keyed_process(
-        buys, ["user_id"], fn,
-        "user_id bigint, event_id bigint, ts timestamp, value double, "
-        "total_cents bigint", "total_cents bigint, done boolean")
-    run_to_end(file_sink(out, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    out = O.keyed_process(buys, ["user_id"], fn, FIRST_OVER_SCHEMA,
+                          "rows binary")
+    run_to_end(upsert_table(out, f"{run}/out", f"{run}/checkpoint",
+                            ["user_id"], [], FIRST_OVER_SCHEMA))
+    return KeyedTable(spark, f"{run}/out", ["user_id"],
+                      FIRST_OVER_SCHEMA).read()
 
 
 def deduplicated_events(events: DataFrame) -> DataFrame:

@@ -5,21 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brook.session import work_dir
+from brook.plans import fraud
+from brook.plans.matching import checkout_payment_pairs
+from brook.session import materialize, work_dir
 from brook.sources.files import file_stream
 from brook.sources.tables import (APP_RECORDS_SCHEMA, PAYMENT_UPDATES_SCHEMA,
-                                  table_path)
+                                  read_table, table_path)
 from brook.streaming import jobs
 from brook.streaming.sinks import KeyedTable, file_sink, run_to_end
 
 
-def payment_file_stream(spark: SparkSession, data_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+def payment_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment landing files read as a stream with a declared schema and
     delivered unchanged to a Parquet sink, read back as a table."""
     run = work_dir(spark, "payment_file_stream")
     src = file_stream(spark, table_path(data_dir, "payment_updates"),
-                      PAYMENT_UPDATES_SCHEMA, files_per_batch=files_per_batch)
+                      PAYMENT_UPDATES_SCHEMA)
     run_to_end(file_sink(src, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.schema(PAYMENT_UPDATES_SCHEMA).parquet(f"{run}/out")
 
@@ -29,9 +30,38 @@ def raw_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     date-partitioned folders by a checkpointed stream."""
     run = work_dir(spark, "raw_record_archive")
     src = file_stream(spark, table_path(data_dir, "app_records"),
-                      APP_RECORDS_SCHEMA, files_per_batch=1)
+                      APP_RECORDS_SCHEMA)
     run_to_end(jobs.archive_records_stream(src, f"{run}/archive",
                                            f"{run}/checkpoint"))
     return KeyedTable(spark, f"{run}/archive",
                       ["topic", "partition", "offset"],
                       jobs.ARCHIVE_SCHEMA).read()
+
+
+def _score_captures(spark: SparkSession, data_dir: str) -> str:
+    """Run the scoring stream over the landed payment updates with the last
+    saved model; returns the folder of its tables."""
+    run = work_dir(spark, "fraud_scoring")
+    updates = file_stream(spark, table_path(data_dir, "payment_updates"),
+                          PAYMENT_UPDATES_SCHEMA)
+    run_to_end(jobs.fraud_scoring_stream_job(
+        updates, read_table(spark, data_dir, "fx_rates"),
+        materialize(checkout_payment_pairs(spark, data_dir)),
+        fraud.latest_model(spark, data_dir), f"{run}/scores", f"{run}/alerts",
+        f"{run}/checkpoint"))
+    return run
+
+
+def fraud_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured payment scored by a stream with the saved model, and
+    flagged at or above the threshold fixed in training."""
+    run = _score_captures(spark, data_dir)
+    return KeyedTable(spark, f"{run}/scores", ["payment_id"],
+                      jobs.SCORES_SCHEMA).read()
+
+
+def fraud_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each captured payment that the scoring stream flags."""
+    run = _score_captures(spark, data_dir)
+    return KeyedTable(spark, f"{run}/alerts", ["payment_id"],
+                      jobs.FRAUD_ALERTS_SCHEMA).read()

@@ -10,6 +10,7 @@ from brook.functions.payload import strip_spaces
 from brook.operators.asof import asof_join
 from brook.operators.sequence import next_in_order
 from brook.plans.events import EVENT_COLUMNS, load_valid_events
+from brook.session import materialize
 from brook.sources.tables import read_table
 
 PROFILE_FIELDS = ["email", "display_name", "country", "segment",
@@ -22,6 +23,10 @@ SNAPSHOT_TIME = "2026-03-01 00:00:00"
 # ordered pass over one user's changes runs in parallel across ranges.
 LSN_BUCKET = 1 << 16
 
+# A new user's events are dealt into this many shares, so that one task does
+# not take all events of a busy user.
+USER_SHARES = 32
+
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """The change log with each lsn once (repeated deliveries are copies)."""
@@ -112,9 +117,9 @@ def versions_as_of(events: DataFrame, versions: DataFrame) -> DataFrame:
 
 def users_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of a known user with the profile version then in force."""
-    ev = load_valid_events(spark, data_dir).where(
+    ev = materialize(load_valid_events(spark, data_dir).where(
         F.col("user_id").isNotNull()).select("event_id", "user_id",
-                                             "event_time")
+                                             "event_time"))
     return versions_as_of(ev, scd2_user_history(spark, data_dir))
 
 
@@ -148,15 +153,22 @@ def new_user_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = load_valid_events(spark, data_dir).where(
         F.col("user_id").isNotNull()).select("user_id", "event_time",
                                              "event_type")
-    j = new.join(ev, "user_id", "left")
+    new = materialize(new)
+    share = F.pmod(F.xxhash64("event_time"), F.lit(USER_SHARES)).cast("int")
+    shares = new.withColumn("share", F.explode(F.sequence(
+        F.lit(0), F.lit(USER_SHARES - 1))))
+    j = ev.withColumn("share", share).join(shares, ["user_id", "share"])
     after = F.col("event_time") >= F.col("created_at")
-    g = j.groupBy("user_id", "created_at").agg(
+    g = j.groupBy("user_id", "share").agg(
         F.min(F.when(after, F.col("event_time"))).alias("first_event_time"),
         F.min(F.when(after & (F.col("event_type") == "checkout_started"),
                      F.col("event_time"))).alias("first_checkout_time"),
         F.count(F.when(F.col("event_time") < F.col("created_at"), F.lit(1)))
-        .alias("n_events_before"))
-    return g
+        .alias("n_events_before")).groupBy("user_id").agg(
+        F.min("first_event_time").alias("first_event_time"),
+        F.min("first_checkout_time").alias("first_checkout_time"),
+        F.sum("n_events_before").alias("n_events_before"))
+    return new.join(g, "user_id", "left").fillna(0, ["n_events_before"])
 
 
 def user_attributes(users: DataFrame) -> DataFrame:

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BYTES_PER_BATCH = 64 << 30
+
 
 def file_stream(spark: SparkSession, path: str, schema: str,
-                fmt: str = "parquet", files_per_batch: int = 100,
+                fmt: str = "parquet", files_per_batch: int | None = None,
+                bytes_per_batch: int = BYTES_PER_BATCH,
                 **options: str) -> DataFrame:
     """A folder of files read as a stream with a declared schema.
 
-    `files_per_batch` bounds each micro-batch, so a backlog is worked off in
-    steps of predictable size instead of one huge first batch.  Files are
-    taken in modification-time order.
+    Each micro-batch takes new files of up to `bytes_per_batch`, one file at
+    the least, so a backlog is worked off in steps of predictable size whatever
+    the size of its files.  `files_per_batch` bounds their number instead.
+    Files are taken in modification-time order.
     """
-    reader = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch))
+    bound = (("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None
+             else ("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.format(fmt).schema(schema).option(*bound)
     if _is_file(spark, path):
         # A single landed file: stream its folder, restricted to that name.
         path, name = path.rstrip("/").rsplit("/", 1)

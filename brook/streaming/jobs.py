@@ -8,12 +8,18 @@ explicit output and checkpoint paths.  All reuse the batch transformations of
 
 from __future__ import annotations
 
+import collections
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from brook.plans import events as E
 from brook.plans import metrics as M
 from brook.plans import payments as PAY
+from brook.operators.ranking import keep_first
+from brook.session import materialize
 from brook.sources.tables import PAYMENT_UPDATES_SCHEMA
 from brook.streaming.sinks import KeyedTable, file_sink
 
@@ -48,11 +54,6 @@ ACTIVITY_SCHEMA = (
     "last_event_time timestamp")
 
 
-# Upsert tables fold their deltas into one batch this often, so a read never
-# scans more than this many delta folders.
-COMPACT_EVERY = 100
-
-
 def _foreach(df: DataFrame, fn, checkpoint: str, available_now: bool = True):
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation",
                                                checkpoint)
@@ -67,15 +68,14 @@ def ingest_app_events_stream(records: DataFrame, table_path: str,
     """Decode, validate and deduplicate a topic stream into the event table
     (partitioned by event date) and the quarantine table.
 
-    Each micro-batch is checked once; valid events are inserted only if
-    their event_id is not in the table yet, and rejects only if their
-    (partition, offset) is new, so replayed batches and redeliveries at any
-    delay leave one row per event.  Within a batch the earliest delivery by
-    (timestamp, partition, offset) wins.
+    Each micro-batch is checked once; a valid event is inserted if its event_id
+    is not in the table yet, or takes the place of a later delivery by
+    (timestamp, partition, offset), and rejects are inserted if their
+    (partition, offset) is new.  So replayed batches and redeliveries at any
+    delay and in any order leave one row per event, from its earliest delivery.
     """
     spark = records.sparkSession
-    table = KeyedTable(spark, table_path, ["event_id"], EVENT_TABLE_SCHEMA,
-                       insert_only=True)
+    table = KeyedTable(spark, table_path, ["event_id"], EVENT_TABLE_SCHEMA)
     quarantine = KeyedTable(spark, quarantine_path, ["partition", "offset"],
                             QUARANTINE_SCHEMA, insert_only=True)
 
@@ -84,7 +84,8 @@ def ingest_app_events_stream(records: DataFrame, table_path: str,
         try:
             first = E.valid_events(batch).withColumn(
                 "event_date", F.to_date("event_time"))
-            table.insert_new(first, batch_id, ["event_date"])
+            table.insert_new(first, batch_id, ["event_date"],
+                             order=["record_time", "partition", "offset"])
             bad = (checked.where(F.col("reason").isNotNull())
                    .select("partition", "offset", "timestamp", "key", "value",
                            "reason"))
@@ -123,8 +124,7 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
     spark = updates.sparkSession
     stored = KeyedTable(spark, updates_path, ["payment_id", "update_seq"],
                         PAYMENT_UPDATES_SCHEMA, insert_only=True)
-    status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+    status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA)
     rejects = KeyedTable(spark, rejects_path,
                          ["payment_id", "update_seq", "source_file"],
                          PAYMENT_UPDATES_SCHEMA + ", reason string",
@@ -185,8 +185,7 @@ def hourly_metrics_stream(events: DataFrame, event_table: KeyedTable,
     """Hourly event metrics, recomputed for each touched hour and type."""
     spark = events.sparkSession
     target = KeyedTable(spark, metrics_path, ["window_start", "event_type"],
-                        HOURLY_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+                        HOURLY_SCHEMA)
     return recompute_touched_stream(
         events, event_table, target,
         {"window_start": F.date_trunc("hour", "event_time"),
@@ -200,8 +199,7 @@ def user_daily_activity_stream(events: DataFrame, event_table: KeyedTable,
     """Per-user, per-day activity upserted in place as events arrive."""
     spark = events.sparkSession
     target = KeyedTable(spark, activity_path, ["user_id", "day"],
-                        ACTIVITY_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+                        ACTIVITY_SCHEMA)
     return recompute_touched_stream(
         events.where(F.col("user_id").isNotNull()), event_table, target,
         {"user_id": F.col("user_id"), "day": F.to_date("event_time")},
@@ -266,14 +264,34 @@ def checkout_payment_match_stream(checkouts: DataFrame, created: DataFrame,
     return file_sink(out, path, checkpoint, trigger_once=available_now)
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as too late, summed over
-    its recorded progress."""
-    total = 0
-    for prog in query.recentProgress:
-        for op in prog.stateOperators:
-            total += op.numRowsDroppedByWatermark
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as too late, over a query's
+    whole run (its `recentProgress` keeps only the last reports).  Register it
+    with `spark.streams.addListener` before the query starts."""
+
+    def __init__(self) -> None:
+        self._dropped = collections.Counter()
+        self._ended = collections.defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._dropped[str(event.progress.runId)] += sum(
+            op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def dropped(self, query, wait_seconds: float = 60) -> int:
+        """Rows dropped so far; all of them once the query has ended."""
+        run = str(query.runId)
+        if not query.isActive and not self._ended[run].wait(wait_seconds):
+            raise TimeoutError("no notice of the query's end")
+        return self._dropped[run]
 
 
 def user_running_totals_stream(events: DataFrame, event_table: KeyedTable,
@@ -283,8 +301,7 @@ def user_running_totals_stream(events: DataFrame, event_table: KeyedTable,
     user a batch touches and recomputed from that user's stored events, so
     late events are counted."""
     spark = events.sparkSession
-    target = KeyedTable(spark, totals_path, ["user_id"], RUNNING_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+    target = KeyedTable(spark, totals_path, ["user_id"], RUNNING_SCHEMA)
     return recompute_touched_stream(
         events.where(F.col("user_id").isNotNull()), event_table, target,
         {"user_id": F.col("user_id")}, M.running_totals, checkpoint,
@@ -324,8 +341,7 @@ def user_profile_merge_stream(changes: DataFrame, snapshot: DataFrame,
                      "display_name string, country string, segment string, "
                      "marketing_opt_in boolean", insert_only=True)
     users = KeyedTable(spark, users_path, ["user_id"],
-                       USERS_SCHEMA + ", deleted boolean",
-                        compact_every=COMPACT_EVERY)
+                       USERS_SCHEMA + ", deleted boolean")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.insert_new(batch, batch_id)
@@ -356,8 +372,7 @@ def current_users(spark: SparkSession, snapshot: DataFrame,
     """The users table: merged rows of changed users, snapshot rows of the
     others, without deleted users."""
     merged = KeyedTable(spark, users_path, ["user_id"],
-                        USERS_SCHEMA + ", deleted boolean",
-                        compact_every=COMPACT_EVERY).read()
+                        USERS_SCHEMA + ", deleted boolean").read()
     untouched = snapshot.join(merged.select("user_id"), "user_id",
                               "left_anti").select(
         "user_id", "email", "display_name", "country", "segment",
@@ -384,8 +399,7 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
                        "payment_id string, user_id bigint, "
                        "event_time timestamp, amount decimal(12,2), "
                        "currency string, update_seq int", insert_only=True)
-    alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+    alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         caps = (PAY.valid_updates(batch)
@@ -451,8 +465,7 @@ def chargeback_attach_stream(chargebacks: DataFrame, status: DataFrame,
                        "amount decimal(12,2), currency string",
                        insert_only=True)
     disputes = KeyedTable(spark, disputes_path, ["payment_id"],
-                          DISPUTE_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+                          DISPUTE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.insert_new(batch, batch_id)
@@ -478,8 +491,7 @@ def disputes_table(spark: SparkSession, status: DataFrame,
                    disputes_path: str) -> DataFrame:
     """The payments table with dispute columns: upserted rows for disputed
     payments, zero disputes for the rest."""
-    d = KeyedTable(spark, disputes_path, ["payment_id"], DISPUTE_SCHEMA,
-                        compact_every=COMPACT_EVERY).read()
+    d = KeyedTable(spark, disputes_path, ["payment_id"], DISPUTE_SCHEMA).read()
     rest = status.join(d.select("payment_id"), "payment_id", "left_anti")
     return d.unionByName(rest.select(
         "payment_id", "status", "amount", "currency",
@@ -509,28 +521,39 @@ def republish_stream(events: DataFrame, users: DataFrame, products: DataFrame,
 
 SCORES_SCHEMA = "payment_id string, score double, flagged boolean"
 
+FRAUD_ALERTS_SCHEMA = (
+    "payment_id string, user_id bigint, captured_at timestamp, method string, "
+    "amount decimal(12,2), currency string, score double, threshold double")
+
 
 def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
                              pairs: DataFrame, model_dir: str,
-                             scores_path: str, checkpoint: str,
-                             available_now: bool = True):
-    """Score each captured payment with the saved model as its capture lands
-    and upsert (payment_id, score, flagged) into the scores table.  `pairs`
-    is the checkout/payment pair table the features look up."""
+                             scores_path: str, alerts_path: str,
+                             checkpoint: str, available_now: bool = True):
+    """Score each captured payment with the saved model as its capture lands,
+    upsert (payment_id, score, flagged) into the scores table, and the flagged
+    captures into the alerts table.  `pairs` is the checkout/payment pair table
+    the features look up."""
     from brook.plans import fraud
 
     spark = updates.sparkSession
     model, threshold = fraud.load(spark, model_dir)
-    scores = KeyedTable(spark, scores_path, ["payment_id"], SCORES_SCHEMA,
-                        compact_every=COMPACT_EVERY)
+    scores = KeyedTable(spark, scores_path, ["payment_id"], SCORES_SCHEMA)
+    alerts = KeyedTable(spark, alerts_path, ["payment_id"],
+                        FRAUD_ALERTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         caps = PAY.captured(PAY.valid_updates(batch))
         feats = fraud.features_of(caps, fx, pairs, None)
-        s = fraud.score(model, feats).select(
+        scored = materialize(fraud.score(model, feats).select(
             "payment_id", "score",
-            (F.col("score") >= F.lit(threshold)).alias("flagged"))
-        scores.upsert(caps.select("payment_id").distinct(), batch_id,
-                      lambda _cur, _b: s)
+            (F.col("score") >= F.lit(threshold)).alias("flagged")))
+        scores.upsert(scored, batch_id, lambda _current, new: new)
+        first = keep_first(caps, ["payment_id"], ["update_seq"])
+        flagged = scored.where("flagged").join(first, "payment_id").select(
+            "payment_id", "user_id", F.col("event_time").alias("captured_at"),
+            "method", "amount", "currency", "score",
+            F.lit(threshold).alias("threshold"))
+        alerts.upsert(flagged, batch_id, lambda _current, new: new)
 
     return _foreach(updates, write, checkpoint, available_now)

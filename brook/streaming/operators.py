@@ -6,6 +6,7 @@ Aggregations are given as a dict of output name -> Column expression.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -84,7 +85,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], aggs: Aggs
 
 def allow_lateness(df: DataFrame, time: str, delay: str) -> DataFrame:
     """How long later stateful steps wait for out-of-order rows; rows older
-    than the watermark are dropped by them (see `dropped_by_watermark`)."""
+    than the watermark are dropped by them (`jobs.LateRows` counts them)."""
     return df.withWatermark(time, delay) if df.isStreaming else df
 
 
@@ -183,29 +184,42 @@ def keyed_process(df: DataFrame, keys: Sequence[str],
 
 def threshold_crossing(amount_col: str, order_cols: Sequence[str],
                        threshold_cents: int, out_cols: Sequence[str]):
-    """A `keyed_process` function: emit, once per key, the row whose running
-    total of `amount_col` (summed in integer cents) first reaches
-    `threshold_cents`.  State: (total_cents, done)."""
+    """A `keyed_process` function: emit, per key, the row whose running total
+    of `amount_col` (summed in integer cents, never negative) first reaches
+    `threshold_cents` in the order of `order_cols`, with `total_cents`.
+
+    A row that arrives later but comes earlier in that order can move the
+    crossing; the new one is then emitted too and replaces the former, so write
+    the output with `upsert_sink`.  The state (`rows binary`) holds a key's
+    rows up to its crossing, as later ones cannot change it.
+    """
+    columns = list(dict.fromkeys([*order_cols, *out_cols, amount_col]))
+
+    def up_to_crossing(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(list(order_cols), ignore_index=True)
+        cents = (rows[amount_col].fillna(0) * 100).round().astype("int64")
+        rows["total_cents"] = cents.cumsum()
+        before = rows["total_cents"] - cents
+        return rows[before < threshold_cents].reset_index(drop=True)
+
+    def crossing(rows: pd.DataFrame) -> pd.DataFrame:
+        last = rows.tail(1).reset_index(drop=True)
+        return last[last["total_cents"] >= threshold_cents][
+            [*out_cols, "total_cents"]]
 
     def fn(key, pdfs, state):
-        total, done = state.get if state.exists else (0, False)
-        out = []
-        # A key's rows of one micro-batch, in order; across micro-batches
-        # the input is expected to arrive in that order too.
-        pdf = pd.concat(list(pdfs)).sort_values(list(order_cols))
-        if not done:
-            cents = (pdf[amount_col].fillna(0) * 100).round().astype("int64")
-            for i, c in enumerate(cents):
-                total += int(c)
-                if total >= threshold_cents:
-                    row = pdf.iloc[[i]][list(out_cols)].copy()
-                    row["total_cents"] = total
-                    out.append(row)
-                    done = True
-                    break
-        state.update((total, done))
-        if out:
-            yield pd.concat(out)
+        rows = (pd.read_feather(io.BytesIO(state.get[0])) if state.exists
+                else None)
+        known = None if rows is None else crossing(rows)
+        for pdf in pdfs:
+            rows = up_to_crossing(pd.concat(
+                [part[columns] for part in (rows, pdf) if part is not None]))
+        packed = io.BytesIO()
+        rows.to_feather(packed)
+        state.update((packed.getvalue(),))
+        found = crossing(rows)
+        if len(found) and (known is None or not found.equals(known)):
+            yield found
 
     return fn
 

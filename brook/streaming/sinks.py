@@ -11,8 +11,7 @@ read), using the first committed attempt of each batch.  A batch with a
 committed attempt is skipped, so a replayed batch changes nothing; an
 attempt that died before its marker is ignored and the batch is written
 again into a new attempt folder.  Nothing is ever overwritten or deleted.
-Every `compact_every` batches an upsert stores the whole table instead of a
-delta and marks it as a compaction; reads start from the latest one.
+`compact` writes the whole table in one piece; reads start from the latest one.
 """
 
 from __future__ import annotations
@@ -49,16 +48,12 @@ class KeyedTable:
     """An idempotent upsert table keyed by `keys` (see module docstring)."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: str, insert_only: bool = False,
-                 compact_every: int | None = None):
+                 schema: str, insert_only: bool = False):
         """`insert_only` marks a table written only by `insert_new`, whose
-        keys are unique across batches, so reads skip the latest-row pass.
-        `compact_every` folds the table into one batch after that many
-        upserts, so reads never scan more than that many deltas."""
+        keys are unique across batches, so reads skip the latest-row pass."""
         self.spark, self.path, self.keys, self.schema = (
             spark, path.rstrip("/"), list(keys), schema)
         self.insert_only = insert_only
-        self.compact_every = compact_every
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id:012d}"
@@ -71,28 +66,28 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def committed_attempts(self) -> dict[int, str]:
-        """Batch id -> folder of its first committed attempt."""
+    def _batches(self) -> list[int]:
+        """Ids of all batches with a folder, newest first."""
         jvm, fs = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
-            return {}
-        out = {}
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("batch=")):
-                continue
-            done = sorted(
-                a.getPath().toString() for a in fs.listStatus(st.getPath())
-                if a.isDirectory() and a.getPath().getName().startswith(
-                    "attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                        a.getPath(), "_committed")))
-            if done:
-                out[int(name[len("batch="):])] = done[0]
-        return out
-
-    def committed(self) -> list[int]:
-        return sorted(self.committed_attempts())
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+        return sorted((int(n[len("batch="):]) for n in names
+                       if n.startswith("batch=")), reverse=True)
+
+    def _committed_attempt(self, batch_id: int) -> tuple[str, bool] | None:
+        """The folder that holds a batch, and whether it is a compaction (which
+        goes before the batch's own rows); None if nothing was committed."""
+        jvm, fs = self._fs()
+        Path = jvm.org.apache.hadoop.fs.Path
+        folder = Path(self._batch_dir(batch_id))
+        if not fs.exists(folder):
+            return None
+        done = sorted(a.getPath().toString() for a in fs.listStatus(folder)
+                      if fs.exists(Path(a.getPath(), "_committed")))
+        whole = [a for a in done if fs.exists(Path(a, "_compaction"))]
+        return ((whole or done)[0], bool(whole)) if done else None
 
     def _mark(self, attempt: str, compaction: bool = False) -> None:
         jvm, fs = self._fs()
@@ -103,31 +98,33 @@ class KeyedTable:
         fs.create(marker, False).close()
 
     def _live_attempts(self) -> dict[int, str]:
-        """Committed attempts from the latest compaction on: a compaction
-        holds the whole table as of its batch, so older deltas are not
-        needed to read it."""
-        attempts = self.committed_attempts()
-        jvm, fs = self._fs()
-        start = None
-        for b in sorted(attempts, reverse=True):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempts[b],
-                                                       "_compaction")):
-                start = b
-                break
-        if start is None:
-            return attempts
-        return {b: a for b, a in attempts.items() if b >= start}
-
-    def read(self) -> DataFrame:
-        """Current table: per key, the row of the latest committed batch."""
+        """Batch id -> its folder, from the latest compaction on: a compaction
+        holds the whole table as of its batch, so older folders are neither
+        read nor listed."""
+        live = {}
+        for batch_id in self._batches():
+            found = self._committed_attempt(batch_id)
+            if found:
+                live[batch_id] = found[0]
+                if found[1]:
+                    break
+        return live
+
+    def _rows(self) -> DataFrame:
+        """All live rows with the `_batch` that wrote them."""
         attempts = self._live_attempts()
+        empty = self.spark.createDataFrame([], self.schema)
         if not attempts:
-            return self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("_batch", F.lit(0).cast("long"))
         paths = [attempts[i] for i in sorted(attempts)]
-        fields = self.spark.createDataFrame([], self.schema).schema.fields
         df = self.spark.read.option("basePath", self.path).parquet(*paths)
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in fields],
-                       F.col("batch").cast("long").alias("_batch"))
+        return df.select(*[F.col(f.name).cast(f.dataType)
+                           for f in empty.schema.fields],
+                         F.col("batch").cast("long").alias("_batch"))
+
+    def read(self) -> DataFrame:
+        """Current table: per key, the row of the latest committed batch."""
+        df = self._rows()
         if self.insert_only:
             return df.drop("_batch")
         return keep_first(df, self.keys, [F.col("_batch").desc()]).drop(
@@ -137,65 +134,75 @@ class KeyedTable:
                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Merge one micro-batch: `merge(current_rows_of_touched_keys, batch)`
         returns the new rows of the touched keys."""
-        if batch_id in self.committed():
+        if self._committed_attempt(batch_id):
             return
         touched = batch.select(*self.keys).distinct()
         current = self.read().join(touched, self.keys, "left_semi")
-        merged = merge(current, batch)
-        full = bool(self.compact_every
-                    and len(self._live_attempts()) >= self.compact_every)
-        if full:
-            # Due for compaction: this batch stores the whole table.
-            rest = self.read().join(touched, self.keys, "left_anti")
-            merged = rest.unionByName(merged.select(*rest.columns))
-        attempt = self._new_attempt(batch_id)
-        merged.write.parquet(attempt)
-        self._mark(attempt, compaction=full)
+        self._write(merge(current, batch), batch_id, ())
 
     def insert_new(self, batch: DataFrame, batch_id: int,
-                   partition_by: Sequence[str] = ()) -> None:
+                   partition_by: Sequence[str] = (),
+                   order: Sequence[str] = ()) -> None:
         """Append the rows of one micro-batch whose keys are not in the table
-        yet (one row per key).  For append-only tables such as an archive."""
-        if batch_id in self.committed():
+        yet (one row per key).  With `order`, a row that comes before the
+        stored one of its key in that order takes its place, so the table does
+        not depend on which arrived first; it must not be `insert_only`."""
+        if self._committed_attempt(batch_id):
             return
-        fresh = batch.dropDuplicates(self.keys)
-        if self.committed():
-            existing = self.read()
-            if partition_by:
-                # A key always falls in the same partition (a record's date),
-                # so only the partitions this batch touches are read; their
-                # values are few per micro-batch.
-                for c in partition_by:
-                    vals = [r[0] for r in fresh.select(c).distinct().collect()]
-                    existing = existing.where(F.col(c).isin(vals))
+        fresh = (keep_first(batch, self.keys, list(order)) if order
+                 else batch.dropDuplicates(self.keys))
+        existing = self._rows()
+        for c in partition_by:
+            # A key always falls in the same partition (a record's date), so
+            # only the partitions this batch touches are read; their values are
+            # few per micro-batch.
+            vals = [r[0] for r in fresh.select(c).distinct().collect()]
+            existing = existing.where(F.col(c).isin(vals))
+        if order:
+            place = F.struct(*order)
+            stored = existing.groupBy(*self.keys).agg(
+                F.min(place).alias("_stored"))
+            fresh = fresh.join(stored, self.keys, "left").where(
+                F.col("_stored").isNull() | (place < F.col("_stored"))).drop(
+                "_stored")
+        else:
             fresh = fresh.join(existing.select(*self.keys), self.keys,
                                "left_anti")
-        w = fresh.write
+        self._write(fresh, batch_id, partition_by)
+
+    def _write(self, rows: DataFrame, batch_id: int,
+               partition_by: Sequence[str], compaction: bool = False) -> None:
+        w = rows.write
         if partition_by:
             w = w.partitionBy(*partition_by)
         attempt = self._new_attempt(batch_id)
         w.parquet(attempt)
-        self._mark(attempt)
+        self._mark(attempt, compaction)
 
-    def compact(self, batch_id: int) -> None:
-        """Write the whole current table as batch `batch_id` (an id no
-        stream uses); later reads start from it."""
-        if batch_id in self.committed():
-            return
-        attempt = self._new_attempt(batch_id)
-        self.read().write.parquet(attempt)
-        self._mark(attempt, compaction=True)
+    def compact(self, partition_by: Sequence[str] = (),
+                keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+                ) -> None:
+        """Write the current table, or what `keep` leaves of it, in one piece
+        beside its newest batch; later reads start from it.  A job of its own,
+        run as often as reads should be short: a stream may go on writing
+        later batches meanwhile.  `partition_by` is that of the inserts."""
+        live = self._live_attempts()
+        if live:
+            self._write(keep(self.read()), max(live), partition_by, True)
 
 
 def upsert_sink(df: DataFrame, path: str, checkpoint: str,
                 keys: Sequence[str], order_by: Sequence[str], schema: str,
                 available_now: bool = True):
     """Keep the newest row per key (largest `order_by`) in a `KeyedTable`;
-    replaying a batch changes nothing."""
+    replaying a batch changes nothing.  Without `order_by` the row of the
+    latest micro-batch is kept, which may hold a key once."""
     table = KeyedTable(df.sparkSession, path, keys, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         def merge(current: DataFrame, b: DataFrame) -> DataFrame:
+            if not order_by:
+                return b
             both = current.unionByName(b.select(*current.columns))
             return keep_first(both, list(keys),
                               [F.col(c).desc() for c in order_by])

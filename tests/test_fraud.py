@@ -36,7 +36,7 @@ def test_streamed_scores_equal_batch_scores(spark, sf001, scratch):
     run_to_end(jobs.fraud_scoring_stream_job(
         src, read_table(spark, sf001, "fx_rates"),
         checkout_payment_pairs(spark, sf001), model_dir,
-        f"{scratch}/scores", f"{scratch}/ckpt"))
+        f"{scratch}/scores", f"{scratch}/alerts", f"{scratch}/ckpt"))
     got = {r["payment_id"]: (r["score"], r["flagged"]) for r in KeyedTable(
         spark, f"{scratch}/scores", ["payment_id"], jobs.SCORES_SCHEMA)
         .read().collect()}
@@ -45,3 +45,8 @@ def test_streamed_scores_equal_batch_scores(spark, sf001, scratch):
     assert got.keys() == want.keys()
     for k, (s, f) in want.items():
         assert abs(got[k][0] - s) < 1e-9 and got[k][1] == f
+    alerts = KeyedTable(spark, f"{scratch}/alerts", ["payment_id"],
+                        jobs.FRAUD_ALERTS_SCHEMA).read().collect()
+    assert sorted(a["payment_id"] for a in alerts) == sorted(
+        k for k, (_, flagged) in want.items() if flagged)
+    assert all(a["score"] >= a["threshold"] for a in alerts)

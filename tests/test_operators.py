@@ -147,8 +147,7 @@ def test_nearest_rank_matches_sorting(spark):
     rows += [("c", None), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     ps = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps,
-                                           buckets=16).collect()}
+    got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps).collect()}
     for g in "abce":
         xs = sorted(v for k, v in rows if k == g and v is not None)
         assert got[g]["n"] == len(xs)
@@ -201,3 +200,27 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(300).selectExpr("id as a", "id + 1 as b")
     got = connected_components(chain, "a", "b").collect()
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(301)]
+
+
+def test_allowed_lateness_matches_a_replay(spark, sf001, scratch):
+    import collections
+    import datetime as dt
+
+    from brook.plans.events import load_valid_events
+    from brook.plans.quality import hourly_with_lateness
+
+    events = load_valid_events(spark, sf001).checkpoint()
+    want, late, largest = collections.Counter(), collections.Counter(), None
+    for e in sorted(events.collect(), key=lambda e: (
+            e["record_time"], e["partition"], e["offset"])):
+        start = e["event_time"].replace(minute=0, second=0, microsecond=0)
+        closed = largest is not None and (
+            largest - dt.timedelta(minutes=10) >= start + dt.timedelta(hours=1))
+        (late if closed else want)[start, e["event_type"]] += 1
+        largest = max(largest or e["event_time"], e["event_time"])
+    got = hourly_with_lateness(events, f"{scratch}/late").collect()
+    assert len(got) == len(want.keys() | late.keys())
+    for r in got:
+        place = r["window_start"], r["event_type"]
+        assert (r["n_events"], r["n_too_late"]) == (want[place], late[place])
+    assert spark.read.parquet(f"{scratch}/late").count() == late.total() > 0

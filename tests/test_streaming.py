@@ -195,10 +195,13 @@ def test_watermark_drops_late_rows(spark, scratch):
     schema = "event_id string, event_type string, event_time timestamp"
     src = spark.readStream.schema(schema).option(
         "maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    late = jobs.LateRows()
+    spark.streams.addListener(late)
     q = jobs.windowed_counts_stream(src, f"{scratch}/out", f"{scratch}/ckpt",
                                     delay="10 minutes")
     run_to_end(q)
-    assert jobs.dropped_by_watermark(q) >= 1
+    assert late.dropped(q) == 1
+    spark.streams.removeListener(late)
     got = {r["window_start"].astimezone(dt.timezone.utc).hour: r["n_events"]
            for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {0: 3, 1: 1}
@@ -320,7 +323,7 @@ def test_keyed_table_ignores_dead_attempts_and_replays(spark, scratch):
     # An attempt that died before committing: its rows must never show.
     spark.createDataFrame([(1, "junk")], schema).write.parquet(
         f"{scratch}/t/batch=000000000000/attempt=dead")
-    assert t.committed() == []
+    assert t.read().count() == 0
 
     def take_batch(_current, batch):
         return batch
@@ -331,7 +334,7 @@ def test_keyed_table_ignores_dead_attempts_and_replays(spark, scratch):
     t.upsert(spark.createDataFrame([(2, "b2")], schema), 1, take_batch)
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
                                                            (2, "b2")]
-    t.compact(2)
+    t.compact()
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
                                                            (2, "b2")]
 
@@ -416,9 +419,9 @@ def test_interval_left_join_stream_equals_batch(spark, scratch, sf001):
         F.col("purchase_id").isNull()).count()
 
 
-def test_keyed_table_auto_compaction_bounds_reads(spark, scratch):
+def test_keyed_table_compaction_bounds_reads(spark, scratch):
     schema = "k int, v int"
-    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema, compact_every=3)
+    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
 
     def newest(current, batch):
         both = current.unionByName(batch)
@@ -430,5 +433,33 @@ def test_keyed_table_auto_compaction_bounds_reads(spark, scratch):
         for k, v in rows:
             want[k] = max(v, want.get(k, v))
         t.upsert(spark.createDataFrame(rows, schema), b, newest)
+        if b % 3 == 2:
+            t.compact()
         assert len(t._live_attempts()) <= 3
     assert dict(tuple(r) for r in t.read().collect()) == want
+
+
+def test_earlier_delivery_in_a_later_batch_takes_the_place(spark, scratch):
+    schema = "k int, at int, v string, day int"
+    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
+    for b, rows in enumerate([[(1, 20, "later", 1), (2, 5, "only", 2)],
+                              [(1, 3, "first", 1), (1, 4, "second", 1)],
+                              [(1, 9, "third", 1)]]):
+        t.insert_new(spark.createDataFrame(rows, schema), b, ["day"],
+                     order=["at"])
+    assert sorted(tuple(r) for r in t.read().collect()) == [
+        (1, 3, "first", 1), (2, 5, "only", 2)]
+    t.compact(["day"], keep=lambda rows: rows.where("k <> 2"))
+    assert [tuple(r) for r in t.read().collect()] == [(1, 3, "first", 1)]
+
+
+def test_threshold_crossing_does_not_depend_on_file_order(spark, scratch,
+                                                          sf001):
+    from brook.plans import shared_events as SE
+
+    events = read_table(spark, sf001, "events")
+    events.repartition(4, "event_id").write.parquet(f"{scratch}/events.parquet")
+    got = SE.first_purchase_over_500(spark, scratch, files_per_batch=1)
+    want = SE.first_purchase_over_500(spark, sf001)
+    assert want.count() > 100
+    assert _sorted(got, ["user_id"]) == _sorted(want, ["user_id"])
