@@ -428,9 +428,9 @@ class ErasureLog:
 
     Erasure is logical and in place for readers: the ids are appended to a
     small log (idempotently, once per user) and `apply` drops their rows from
-    any read of the table, including rows that arrive after the erasure.  No
-    data file is rewritten or removed here; physical removal belongs to a
-    separate compaction of the table.
+    any read of the table, including rows that arrive after the erasure.
+    `KeyedTable.compact(keep=log.apply)` then writes the table without them;
+    the old files are left for the operator to delete.
     """
 
     def __init__(self, spark: SparkSession, path: str):
