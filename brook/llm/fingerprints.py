@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.near_duplicates import join_buckets
+from brook.llm.near_duplicates import WeightedSet, join_buckets
 from brook.llm.rows import slices, texts
 from brook.llm.words import STEP, mixed, word_ids
 from brook.session import materialize
@@ -123,16 +124,13 @@ def alike_classes(fingerprints: DataFrame, key: str = "doc_id",
         sets.where(length > 0).select("doc", F.explode(first).alias("sign"), band.alias("band"))
         .select("doc", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"), "sign")
         .select("doc", F.xxhash64("band", "sign").alias("bucket")))
-    left = sets.select(F.col("doc").alias("a"), F.col("signatures").alias("set_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("signatures").alias("set_b"))
+    contents = sets.select("doc", F.to_json("signatures").alias("content"))
 
-    @F.pandas_udf("boolean")
-    def matches(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y, threshold) >= threshold for x, y in zip(a, b)],
-                         dtype=bool)
+    def sets_of(column: pa.Array) -> list[WeightedSet]:
+        found = [np.array(json.loads(value), np.int64) for value in column.to_pylist()]
+        return [(signs, np.zeros(signs.size, np.int64)) for signs in found]
 
-    classes = join_buckets(members, lambda pairs: pairs.join(left, "a").join(right, "b")
-                           .where(matches("set_a", "set_b")).select("a", "b"))
+    classes = join_buckets(members, contents, sets_of, threshold)
     named = sets.join(classes, sets["doc"] == classes["node"], "left").select(
         "signatures", F.coalesce("component", "doc").alias("class_id"))
     return fingerprints.where(F.col(key).isNotNull()).join(

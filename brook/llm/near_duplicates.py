@@ -7,18 +7,20 @@ as often as their weighted Jaccard similarity says.  Documents that agree in a
 whole band of samples are candidates; their texts are then compared exactly.
 
 Equal texts are folded into one before anything else.  Within a bucket of
-candidates every text is compared with one of them, not with every other text;
-what that leaves apart meets again class by class.
+candidates every text is first compared with one of them, which folds a large
+group of copies into a class.  Texts of a bucket that are then still in different
+classes are all compared, many at a time.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brook.llm.rows import slices, texts
@@ -32,9 +34,15 @@ SIMILARITY = 0.8
 #: probability of 1 - (1 - 0.8 ** 4) ** 16 = 0.9998.
 BANDS = 16
 BAND_SAMPLES = 4
-#: Classes of a bucket that each one of it is compared with in a round.
-NEIGHBOURS = 10
-ORDERS = 2
+#: A bucket with more than this is dealt into blocks that meet two at a time.
+#: The size of a text is its length, and as much again as `TEXT_SIZE`.
+BLOCK_SIZE = 4_000_000
+TEXT_SIZE = 2_000
+#: Runs that are looked up at a time when blocks meet.
+COLUMNS = 4096
+
+#: The elements of a set in order, and the level of each one's weight.
+WeightedSet = tuple[np.ndarray, np.ndarray]
 
 #: Document counts are kept for hashed runs, so their table has a fixed size.
 COUNT_BITS = 16
@@ -121,9 +129,8 @@ def bands(runs: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray],
-               b: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
-    """Jaccard similarity of two sets of runs: weighted, and plain."""
+def similarity(a: WeightedSet, b: WeightedSet) -> tuple[float, float]:
+    """Jaccard similarity of two sets: weighted, and plain."""
     _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     weight_a, weight_b = WEIGHT_BASE ** a[1], WEIGHT_BASE ** b[1]
     shared = np.minimum(weight_a[in_a], weight_b[in_b]).sum()
@@ -131,39 +138,163 @@ def similarity(a: tuple[np.ndarray, np.ndarray],
             in_a.size / max(a[0].size + b[0].size - in_a.size, 1))
 
 
-def join_buckets(members: DataFrame,
-                 alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def possible(asking: list[WeightedSet], others: list[WeightedSet],
+             threshold: float) -> np.ndarray:
+    """Whether each set of `asking` may have a similarity of the threshold to
+    each of `others`.  The plain one is exact.  The weighted one is too high
+    where a shared element weighs more in the set that asks."""
+    sides = []
+    for sets in (asking, others):
+        weights = WEIGHT_BASE ** np.concatenate([levels for _, levels in sets])
+        row = np.repeat(np.arange(len(sets)), [elements.size for elements, _ in sets])
+        sides.append((np.concatenate([elements for elements, _ in sets]), row, weights))
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    both = np.zeros((2, len(asking), len(others)), np.float32)
+    for i in range(0, shared.size, COLUMNS):
+        columns, tables = shared[i:i + COLUMNS], []
+        for (elements, row, weights), sets in zip(sides, (asking, others)):
+            place = np.minimum(np.searchsorted(columns, elements), columns.size - 1)
+            here = columns[place] == elements
+            table = np.zeros((len(sets), columns.size), np.float32)
+            table[row[here], place[here]] = weights[here]
+            tables.append(table)
+        held = (tables[1] > 0).astype(np.float32).T
+        both[0] += tables[0] @ held
+        both[1] += (tables[0] > 0).astype(np.float32) @ held
+    out = np.zeros(both.shape[1:], bool)
+    for common, of in zip(both, (lambda row, weights, n: np.bincount(row, weights, n),
+                                 lambda row, weights, n: np.bincount(row, minlength=n))):
+        a, b = (of(row, weights, len(sets)).astype(np.float32)
+                for (_, row, weights), sets in zip(sides, (asking, others)))
+        # J >= t is the same as common * (1 + t) >= t * (a + b).
+        out |= common * (1.0001 * (1 + threshold)) >= threshold * (a[:, None] + b)
+    return out
+
+
+def links_between(asking: list[WeightedSet], others: list[WeightedSet],
+                  labels: list[int], other_labels: list[int],
+                  threshold: float) -> list[tuple[int, int]]:
+    """Pairs of alike sets, by their places, that connect all labels which
+    alike sets connect.  Pairs that would connect nothing new are left out."""
+    parent: dict[int, int] = {}
+
+    def root(label: int) -> int:
+        while (above := parent.get(label, label)) != label:
+            parent[label] = parent.get(above, above)
+            label = above
+        return label
+
+    found = []
+    apart = np.array(labels)[:, None] != np.array(other_labels)
+    for i, j in np.argwhere(possible(asking, others, threshold) & apart).tolist():
+        a, b = root(labels[i]), root(other_labels[j])
+        if a != b and max(similarity(asking[i], others[j])) >= threshold:
+            parent[a] = b
+            found.append((i, j))
+    return found
+
+
+def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each `box` as one batch, from rows that are sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        box = batch["box"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(box)) + 1).tolist(), box.size]
+        for start, end in itertools.pairwise(edges):
+            if held and held[0]["box"][0].as_py() != box[start]:
+                yield pa.concat_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def links_within_buckets(members: DataFrame, classes: DataFrame, contents: DataFrame,
+                         sets_of: Callable[[pa.Array], list[WeightedSet]],
+                         threshold: float) -> DataFrame:
+    """Pairs (`a`, `b`) of alike documents that connect different classes of a
+    bucket.
+
+    The documents outside a bucket's largest class ask, and all of the bucket
+    answer.  Both are dealt into blocks of a bounded size.  Each two blocks
+    that meet are a box of their own, so no task holds a large bucket."""
+    kind = members.schema["doc"].dataType.simpleString()
+    known = contents.select("doc", (F.length("content") + TEXT_SIZE).alias("size")).join(
+        classes, F.col("doc") == F.col("node"), "left").select(
+        "doc", "size", F.xxhash64(F.coalesce("component", "doc")).alias("label"))
+    labelled = materialize(members.join(known, "doc"))
+    several = materialize(
+        labelled.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
+        .groupBy("bucket").agg(F.sum("size").alias("size"),
+                               F.max(F.struct("size", "label")).alias("main"))
+        .where("size > main.size")
+        .select("bucket", F.col("main.label").alias("main"),
+                F.ceil((F.col("size") - F.col("main.size")) / BLOCK_SIZE).alias("asking"),
+                F.ceil(F.col("size") / BLOCK_SIZE).alias("answering")))
+    rows = labelled.join(several, "bucket")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        return rows.select("bucket", "doc", "label", F.lit(asks).alias("asks"),
+                           F.pmod(F.xxhash64("doc"), own).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+                           .alias(other))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for box in boxes(batches):
+            asks = box["asks"].to_numpy(zero_copy_only=False)
+            if asks.all() or not asks.any():
+                continue
+            places = np.flatnonzero(asks), np.flatnonzero(~asks)
+            sides = [box.take(pa.array(place)) for place in places]
+            found = links_between(*(sets_of(side["content"]) for side in sides),
+                                  *(side["label"].to_pylist() for side in sides), threshold)
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [side["doc"].take(pa.array(place)) for side, place in zip(sides, zip(*found))],
+                    ["a", "b"])
+
+    both = dealt(rows.where("label <> main"), True, "asking", "answering").unionByName(
+        dealt(rows, False, "answering", "asking"))
+    return (both.select(F.xxhash64("bucket", "asking", "answering").alias("box"),
+                        "asks", "doc", "label")
+            .join(contents, "doc").repartition("box").sortWithinPartitions("box")
+            .select("box", "asks", "doc", "label", "content")
+            .mapInArrow(meet, f"a {kind}, b {kind}"))
+
+
+def join_buckets(members: DataFrame, contents: DataFrame,
+                 sets_of: Callable[[pa.Array], list[WeightedSet]],
+                 threshold: float = SIMILARITY) -> DataFrame:
     """Classes of documents that buckets bring together: `node`, `component`.
 
-    `members` has `bucket` and `doc`; `alike` keeps those of the pairs (`a`,
-    `b`) that belong together.  First every document is compared with its
-    bucket's smallest.  That folds a large group into few classes.  Then one
-    document for each class in a bucket meets those of ten other classes, which
-    are all in most buckets.  Buckets with more classes do this `ORDERS` times,
-    each time with other neighbours.  A pair that belongs together shares
-    several buckets as a rule; it can only be missed if all of them are wide.
+    `members` has `bucket` and `doc`, `contents` has `doc` and `content` (text
+    or binary), and `sets_of` makes weighted sets of contents.  First every
+    document is compared with its bucket's smallest, which folds a large group
+    into few classes.  Then all documents of a bucket meet that are in
+    different classes.
     """
+    kind = members.schema["doc"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 2):
+            # Pairs lie together by `b`; its set is made once.
+            known = batch["content_b"].dictionary_encode()
+            second = sets_of(known.dictionary)
+            keep = [max(similarity(a, second[b])) >= threshold for a, b in
+                    zip(sets_of(batch["content_a"]), known.indices.to_pylist())]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
     first = materialize(members.groupBy("bucket").agg(F.min("doc").alias("b")))
-    pairs = members.select("bucket", F.col("doc").alias("a")).join(first, "bucket")
-    links = materialize(alike(pairs.where("a <> b").select("a", "b").distinct()))
+    pairs = (members.select("bucket", F.col("doc").alias("a")).join(first, "bucket")
+             .where("a <> b").select("a", "b").distinct())
+    links = materialize(
+        pairs.join(contents.select(F.col("doc").alias("a"), F.col("content").alias("content_a")), "a")
+        .join(contents.select(F.col("doc").alias("b"), F.col("content").alias("content_b")), "b")
+        .select("a", "b", "content_a", "content_b")
+        .mapInArrow(compare, f"a {kind}, b {kind}"))
     classes = materialize(connected_components(links, "a", "b"))
-    labelled = members.join(classes, members["doc"] == classes["node"], "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("label"))
-    speakers = labelled.groupBy("bucket", "label").agg(
-        F.min_by("doc", F.xxhash64("doc", "bucket")).alias("a"))
-    near = []
-    for turn in range(ORDERS):
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy(
-            F.xxhash64("a", F.lit(turn)), "a"))
-        placed = materialize(speakers.select("bucket", "a", order.alias("place")))
-        later = placed.where("place > 1").select("bucket", F.col("a").alias("b"), F.explode(
-            F.sequence(F.greatest(F.lit(1), F.col("place") - NEIGHBOURS), F.col("place") - 1))
-            .alias("place"))
-        near.append(placed.join(later, ["bucket", "place"]).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        wide = placed.where(F.col("place") == NEIGHBOURS + 2).select("bucket")
-        speakers = placed.join(wide, "bucket", "left_semi")
-    more = materialize(alike(functools.reduce(DataFrame.union, near).distinct()))
+    more = links_within_buckets(members, classes, contents, sets_of, threshold)
     return connected_components(links.union(more), "a", "b")
 
 
@@ -202,23 +333,13 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id",
     members = materialize(members.join(materialize(shared.select("bucket")), "bucket"))
     # Only the texts of candidates are needed from here on.
     wanted = materialize(members.select("doc").distinct())
-    candidates = materialize(source.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs_of = functools.lru_cache(64)(lambda value: weighted_runs(value, weights))
-        for batch in slices(batches, 3):
-            keep = [max(similarity(runs_of(a), runs_of(b))) >= threshold
-                    for a, b in zip(texts(batch, 2), texts(batch, 3))]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    candidates = materialize(source.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
+                             .withColumnRenamed("text", "content"))
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        first = candidates.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-        second = candidates.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
-        return (pairs.join(first, "a").join(second, "b")
-                .select("a", "b", "text_a", "text_b")
-                .mapInArrow(compare, f"a {kind}, b {kind}"))
+    def sets_of(column: pa.Array) -> list[WeightedSet]:
+        return [weighted_runs(value, weights) for value in column.to_pylist()]
 
-    classes = join_buckets(members, alike)
+    classes = join_buckets(members, candidates, sets_of, threshold)
     named = distinct.join(classes, distinct["first"] == classes["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("class_id"))
     return signed.join(materialize(named), "digest").select(

@@ -2,11 +2,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from brook.llm import near_duplicates
 from brook.llm.fingerprints import (alike_classes, fingerprint, likeness, signatures,
                                     with_next)
-from brook.llm.near_duplicates import near_duplicate_classes, one_of_each
+from brook.llm.near_duplicates import (links_between, near_duplicate_classes, one_of_each,
+                                       possible, similarity)
 from brook.llm.words import shingles
 
 # Words and texts here are made up for the test.
@@ -62,6 +65,54 @@ def test_one_large_group(spark):
     assert near_duplicate_classes(rows).select("class_id").distinct().count() == 1
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SIZE, 100_000])
+def test_a_crowd_about_as_alike_as_it_takes(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIZE", block)
+    rnd = random.Random(3)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(300):
+        # Each text has some of 40 changes, which are the same in every text.
+        changed = set(rnd.sample(range(40), rnd.randrange(9, 13)))
+        texts.append(" ".join(f"new{j // 10}" if j % 10 == 5 and j // 10 in changed else word
+                              for j, word in enumerate(base)))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [np.unique(shingles(t, 5)) for t in texts]
+    plain = lambda a, b: (n := np.intersect1d(a, b).size) / max(1, a.size + b.size - n)
+    want = components(sets, texts, plain)
+    assert 20 < len(set(want.values())) < 290
+    got = {r[0]: r[1] for r in near_duplicate_classes(rows).collect()}
+    # A weighted similarity can join more, so classes may only be larger.
+    assert all(got[i] == got[of] for i, of in want.items())
+    assert len(set(got.values())) > 1
+
+
+def test_links_connect_what_all_pairs_connect():
+    rnd = np.random.default_rng(1)
+    sets = []
+    for _ in range(80):
+        elements = np.unique(rnd.integers(0, 60, rnd.integers(0, 60)).astype(np.uint64))
+        sets.append((elements, rnd.integers(0, 12, elements.size)))
+    sets += sets[:5]
+    asking, others = sets[:30], sets[30:]
+    alike = {(i, j) for i, a in enumerate(asking) for j, b in enumerate(others)
+             if max(similarity(a, b)) >= 0.5}
+    bound = possible(asking, others, 0.5)
+    assert alike and all(bound[i, j] for i, j in alike)
+    found = links_between(asking, others, list(range(30)), list(range(30, 85)), 0.5)
+    assert set(found) <= alike
+    groups = lambda links: nodes(links, 30, 85)
+    assert groups(found) == groups(alike)
+
+
+def nodes(links, start, count):
+    label = list(range(count))
+    for i, j in sorted(links):
+        a, b = sorted((label[i], label[start + j]))
+        label = [a if x == b else x for x in label]
+    return label
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_classes(empty).count() == 0
