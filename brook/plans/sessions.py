@@ -51,12 +51,11 @@ def sessions_of(labeled: DataFrame, device: str = "anon_id",
                     "n_events", "n_product_views", "user_id", "has_checkout")
 
 
-def labeled_events(spark: SparkSession, data_dir: str,
-                   events: DataFrame | None = None) -> DataFrame:
-    """Valid events with their session start, written once because the
-    session reports read them along several branches."""
-    ev = events if events is not None else load_valid_events(spark, data_dir)
-    return materialize(label_sessions(ev))
+def labeled_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Events with their session start and the named columns, written because
+    the session reports read them along several branches."""
+    return materialize(label_sessions(events.select(
+        "event_id", "anon_id", "event_time", "event_type", *columns)))
 
 
 def session_table(events: DataFrame, device: str = "anon_id",
@@ -134,7 +133,7 @@ def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from brook.plans.payments import load_valid_updates
 
     ev = materialize(load_valid_events(spark, data_dir))
-    labeled = labeled_events(spark, data_dir, ev)
+    labeled = labeled_events(ev)
     pairs = pair_checkouts(checkouts(ev),
                            created_payments(load_valid_updates(spark, data_dir)))
     paid_ids = (pairs.select("event_id").distinct()
@@ -160,7 +159,8 @@ def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with cart adds but no checkout, with the cart value left per
     currency (null currency reported as 'unknown')."""
-    labeled = labeled_events(spark, data_dir)
+    labeled = labeled_events(load_valid_events(spark, data_dir),
+                             "price", "qty", "currency")
     t = F.col("event_type")
     s = labeled.groupBy("anon_id", "session_start").agg(
         F.max(t == "add_to_cart").alias("_carted"),
@@ -189,7 +189,7 @@ def product_coview_pairs(spark: SparkSession, data_dir: str,
     a reported pair and are removed before pairs are formed; this prunes the
     self-join exactly, without dropping any reported pair.
     """
-    labeled = labeled_events(spark, data_dir)
+    labeled = labeled_events(load_valid_events(spark, data_dir), "product_id")
     views = (labeled.where((F.col("event_type") == "product_view")
                            & F.col("product_id").isNotNull())
              .select(F.concat_ws("|", "anon_id",
