@@ -2,9 +2,11 @@
 
 Common words such as articles stand all over running text but seldom in menus
 and other page furniture.  Each of them, with the two content words after it,
-forms a signature; the set of signatures is a document's fingerprint.  Sets
-are compared by Jaccard similarity, and only where their lengths allow the
-similarity that is asked for.
+forms a signature.  The content words that this leaves over are cut into short
+pieces, which are signatures too, so every part of a text counts, also in
+languages whose common words are not known here.  The set of signatures is a
+document's fingerprint.  Sets are compared by Jaccard similarity, and only where
+their lengths allow the similarity that is asked for.
 """
 
 from __future__ import annotations
@@ -35,16 +37,34 @@ el los las una y del que se por con para su no lo es
 """.split()
 #: Content words in a signature.
 CHAIN = 2
+#: Most content words in a piece; most pieces end earlier.
+PIECE = 8
 
 _BEGINNING = np.uint64(0)
 _COMMON_IDS = np.unique(np.array([_BEGINNING] + [
     xxhash.xxh3_64_intdigest(word.encode()) for word in COMMON], np.uint64))
+_FACTORS = np.cumprod(np.full(PIECE, STEP))
+
+
+def pieces(content: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each piece of the content words at `places`.
+
+    One word in four begins a piece wherever it stands, so an edit changes only
+    the pieces around it.
+    """
+    words, count = content[places], np.arange(places.size)
+    begins = words & np.uint64(3) == 0
+    begins[:1] = True
+    begins[1:] |= np.diff(places) > 1
+    offset = (count - np.maximum.accumulate(np.where(begins, count, 0))) % PIECE
+    return np.add.reduceat(words * _FACTORS[offset], np.flatnonzero(offset == 0))
 
 
 def signatures(text: str) -> np.ndarray:
     """The distinct signatures of a text as sorted 32-bit numbers.
 
-    The beginning of the text counts as a common word.  A text with too few
+    The beginning of the text counts as a common word.  Every content word is
+    in a signature.  A text with too few
     content words has one signature for its whole row of words; one without
     words has one for its characters.  Only an empty text has no signature.
     """
@@ -60,6 +80,11 @@ def signatures(text: str) -> np.ndarray:
     found = anchors
     for i in range(CHAIN):
         found = found * STEP + content[after + i]
+    left = np.ones(content.size, bool)
+    for i in range(CHAIN):
+        left[after + i] = False
+    if found.size and left.any():
+        found = np.append(found, pieces(content, np.flatnonzero(left)))
     if not found.size and text:
         found = np.array([xxhash.xxh3_64_intdigest(
             words.tobytes() or text.encode("utf-8", "replace"))], np.uint64)

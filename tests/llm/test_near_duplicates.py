@@ -118,6 +118,19 @@ def test_no_rows(spark):
     assert near_duplicate_classes(empty).count() == 0
 
 
+def test_every_part_of_a_text_without_common_words_counts():
+    rnd = random.Random(8)
+    words = [f"item{rnd.randrange(10 ** 6)}" for _ in range(150)]
+    own = signatures(" ".join(words))
+    assert likeness(own, signatures(" ".join(words[:33]))) < 0.4
+    for start in range(0, 150, 10):
+        other = [*words[:start], *(f"new{i}" for i in range(10)), *words[start + 10:]]
+        assert 0.6 < likeness(own, signatures(" ".join(other))) < 1
+    # One more word moves all others, but changes only what is around it.
+    assert likeness(own, signatures(" ".join([*words[:40], "more", *words[40:]]))) > 0.85
+    assert likeness(signatures("one two three"), signatures("one two four")) < 0.8
+
+
 def test_fingerprint_classes(spark):
     texts = corpus()
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
