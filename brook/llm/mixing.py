@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brook.llm.rows import ROW, numbered
 from brook.operators.ranges import in_ranges, running_sum
 from brook.session import materialize
 
@@ -89,8 +90,9 @@ def balance(sized: DataFrame, targets: dict[int, float], scale: dict[int, float]
 
 def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
         most: int = MOST_COPIES, key: str = "doc_id", source: str = "source",
-        text: str = "text") -> DataFrame:
-    """`key`, `source`, `size` in words, `source_size`, `target` and `copies`.
+        text: str = "text", also: Sequence[str] = ()) -> DataFrame:
+    """`key`, `source`, `size` in words, `source_size`, `target`, `copies`, and
+    the columns `also`, which put rows of equal size and key in order.
 
     The sources in code point order, null last, have the weights in turn, and
     together take `share` times all words.  A null or empty text has no words
@@ -100,14 +102,15 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     """
     words = F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+"))
     sized = materialize(documents.select(
-        F.col(key), F.col(source), F.coalesce(words, F.lit(0)).cast("long").alias("size")))
+        F.col(key), F.col(source), F.coalesce(words, F.lit(0)).cast("long").alias("size"),
+        *also))
     totals = sorted(sized.groupBy(source).agg(
         F.sum("size").alias("total"), F.max("size").alias("longest"),
         F.sum(F.col("size").cast("double") ** 2).alias("squares")).collect(),
         key=lambda row: (row[source] is None, row[source] or ""))
     if not totals:
-        return sized.select("*", F.lit(0).cast("long").alias("source_size"),
-                            F.lit(0.0).alias("target"), F.lit(0).alias("copies"))
+        return sized.select(key, source, "size", F.lit(0).cast("long").alias("source_size"),
+                            F.lit(0.0).alias("target"), F.lit(0).alias("copies"), *also)
     sizes = [row["total"] for row in totals]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))],
                              share * sum(sizes), most)
@@ -129,7 +132,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
         F.col("coefficient").isNull(), float(most)).otherwise(F.least(
             F.lit(float(most)), F.exp(F.least(F.lit(1.0), F.col("coefficient")
                                               * F.col("size") / F.col("unit")))))
-    order = ["at", "size", key]
+    order = ["at", "size", key, *also]
     ranged = in_ranges(placed.join(F.broadcast(rates), "at").withColumn(
         "rate", F.round(rate * (1 << 30)).cast("long")), order)
     # A document's copies are the whole numbers that its rate adds to the sum
@@ -150,7 +153,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
          for at, *sums in tried], "at int, start long")
     return summed.join(F.broadcast(chosen), "at").select(
         key, source, "size", "source_size", "target",
-        copies(F.col("start")).alias("copies"))
+        copies(F.col("start")).alias("copies"), *also)
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
@@ -162,7 +165,8 @@ def mixed_documents(spark, data_dir: str) -> DataFrame:
 
 
 def repeated(spark, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents, each as often as the mix takes it."""
-    taken = mix(documents).where("copies > 0").select("doc_id", "copies")
-    return documents.join(taken, "doc_id").withColumn(
+    """The documents, each row as often as the mix takes it."""
+    rows = numbered(documents)
+    taken = mix(rows.withColumn("_text", F.xxhash64("text")), also=["_text", ROW])
+    return rows.join(taken.where("copies > 0").select(ROW, "copies"), ROW).withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(documents.columns)

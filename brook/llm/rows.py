@@ -1,4 +1,5 @@
-"""Small helpers shared by the operators that run Python over Arrow batches."""
+"""Small helpers shared by the text operators: numbered rows, and Arrow batches
+for Python."""
 
 from __future__ import annotations
 
@@ -6,12 +7,27 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from brook.session import work_dir
+
+#: A number that no other row has.
+ROW = "_row"
 #: Text bytes taken up at a time, so that a worker's memory does not depend on
 #: how long the texts of one Arrow batch are.
 SLICE_BYTES = 4_000_000
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """`df` with a unique number for each row in column `_row`, written once so
+    that later steps see the same numbers.  Rows can so be told apart that have
+    no key or share one."""
+    path = f"{work_dir(df.sparkSession, 'rows')}/numbered"
+    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose column `text` has about `limit`

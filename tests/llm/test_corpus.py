@@ -2,6 +2,7 @@
 
 import io
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -55,6 +56,19 @@ def test_mix_meets_targets_and_is_stable(spark):
     assert mixing.mix(documents.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_or_with_a_common_one_are_mixed_one_by_one(spark):
+    keys = [None] * 40 + [7] * 40 + list(range(100, 140))
+    rows = [(key, "a", f"t{i} " * (5 + i % 9)) for i, key in enumerate(keys)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = Counter(map(tuple, mixing.repeated(spark, documents, "").collect()))
+    assert set(got) <= set(rows) and max(got.values()) <= 2
+    words = lambda row: len(row[2].split())
+    taken = sum(words(row) * n for row, n in got.items())
+    assert abs(taken - 1.5 * sum(map(words, rows))) <= 13
+    again = mixing.repeated(spark, documents.repartition(3), "").collect()
+    assert Counter(map(tuple, again)) == got
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>é</p>WARC/1.0\r\n\r\n" * 100
     rows = [(1, "http://a.example/x", long), (2, "http://b.example\r\nX: y", long), (3, None, None),
