@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.rows import slices, texts
+from brook.llm.rows import ROW, numbered, slices, texts
 from brook.llm.words import STEP, mixed, shingles
 from brook.operators.components import connected_components
 from brook.session import materialize
@@ -220,7 +220,8 @@ def links_within_buckets(members: DataFrame, classes: DataFrame, contents: DataF
     answer.  Both are dealt into blocks of a bounded size.  Each two blocks
     that meet are a box of their own, so no task holds a large bucket."""
     kind = members.schema["doc"].dataType.simpleString()
-    known = contents.select("doc", (F.length("content") + TEXT_SIZE).alias("size")).join(
+    known = contents.groupBy("doc").agg(
+        F.sum(F.length("content") + TEXT_SIZE).alias("size")).join(
         classes, F.col("doc") == F.col("node"), "left").select(
         "doc", "size", F.xxhash64(F.coalesce("component", "doc")).alias("label"))
     labelled = materialize(members.join(known, "doc"))
@@ -269,7 +270,8 @@ def join_buckets(members: DataFrame, contents: DataFrame,
     """Classes of documents that buckets bring together: `node`, `component`.
 
     `members` has `bucket` and `doc`, `contents` has `doc` and `content` (text
-    or binary), and `sets_of` makes weighted sets of contents.  First every
+    or binary), and `sets_of` makes weighted sets of contents.  A document with
+    several contents is alike to what any of them is alike to.  First every
     document is compared with its bucket's smallest, which folds a large group
     into few classes.  Then all documents of a bucket meet that are in
     different classes.
@@ -309,8 +311,9 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id",
     or a plain Jaccard similarity of the threshold.  A null text is an empty
     one, and empty texts are equal.  Texts of fewer than five words are one
     run; those without a word are only like equal ones.  Rows that repeat a key
-    are one document each with the same class; rows without a key are left out.
-    Other columns are left out too.
+    have the class of their own text each, and classes that would be named after
+    the same key are one; `one_of_each` tells such rows apart.  Rows without a
+    key are left out, and so are other columns.
     """
     kind = documents.schema[key].dataType.simpleString()
     source = documents.where(F.col(key).isNotNull()).select(
@@ -333,7 +336,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id",
     members = materialize(members.join(materialize(shared.select("bucket")), "bucket"))
     # Only the texts of candidates are needed from here on.
     wanted = materialize(members.select("doc").distinct())
-    candidates = materialize(source.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
+    candidates = materialize(source.join(wanted, "doc", "left_semi").distinct()
                              .withColumnRenamed("text", "content"))
 
     def sets_of(column: pa.Array) -> list[WeightedSet]:
@@ -352,7 +355,12 @@ def document_classes(spark, data_dir: str) -> DataFrame:
 
 
 def one_of_each(spark, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without near duplicates of smaller id."""
-    classes = near_duplicate_classes(documents)
-    repeats = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    """One row of each class of near duplicates: the one with the smallest id.
+    Rows that share an id are told apart.  Rows without one are compared too, and
+    kept only where no row of their class has an id."""
+    rows = numbered(documents)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW)
+    kept = (near_duplicate_classes(rows, ROW).join(rows.select(ROW, order.alias("order")), ROW)
+            .groupBy("class_id").agg(F.min("order").alias("order"))
+            .select(F.col(f"order.{ROW}").alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)

@@ -58,6 +58,25 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert {r[0] for r in kept.collect()} == set(want.values())
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c + " more"), (None, c), (None, d),
+            (None, d), (None, None), (4, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in one_of_each(spark, documents, "").collect()]
+    assert len(got) == 5 and {(1, a), (2, b), (None, d), (4, "")} < set(got)
+    assert len(set(got) & {(3, c), (3, c + " more")}) == 1
+
+
+def test_all_texts_of_a_key_are_compared(spark):
+    first, second = ([f"{name}{i}" for i in range(200)] for name in "ab")
+    texts = [(1, first), (1, second), (2, [*first, "more"]), (3, [*second, "more"])]
+    documents = spark.createDataFrame([(key, " ".join(words)) for key, words in texts],
+                                      "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicate_classes(documents).collect()} == {
+        (1, 1), (2, 1), (3, 1)}
+
+
 def test_one_large_group(spark):
     base = [f"w{i}" for i in range(200)]
     rows = spark.createDataFrame([(i, " ".join(base[:i % 200] + [f"new{i}"] + base[i % 200 + 1:]))
