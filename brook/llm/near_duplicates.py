@@ -90,6 +90,17 @@ def weighted_runs(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs, np.minimum(np.rint(level), LEVELS - 1).astype(np.int64)
 
 
+def text_bands(text: str, weights: np.ndarray) -> np.ndarray:
+    """The bands by which a text meets others.
+
+    A text that repeats runs also has those of the set that counts each run
+    once.  By these it meets texts that differ in how often they repeat."""
+    runs, levels = weighted_runs(text, weights)
+    once = np.rint(weights[(runs >> np.uint64(64 - COUNT_BITS)).view(np.int64)]).astype(np.int64)
+    found = bands(runs, levels)
+    return found if np.array_equal(levels, once) else np.union1d(found, bands(runs, once))
+
+
 @functools.lru_cache
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Improved consistent weighted sampling, worked out for every weight level
@@ -322,7 +333,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id",
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            signed = [bands(*weighted_runs(value, weights)) for value in texts(batch)]
+            signed = [text_bands(value, weights) for value in texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(signed, pa.list_(pa.int64()))],
                 ["doc", "digest", "bands"])

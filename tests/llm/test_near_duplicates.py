@@ -77,6 +77,18 @@ def test_all_texts_of_a_key_are_compared(spark):
         (1, 1), (2, 1), (3, 1)}
 
 
+def test_texts_that_differ_in_repeats_alone(spark):
+    rows = []
+    for i in range(20):
+        once = " ".join(f"t{i}w{j}" for j in range(100))
+        line = " ".join(f"t{i}line{j}" for j in range(10))
+        rows += [(3 * i + at, " ".join([once, *[line] * times]))
+                 for at, times in enumerate((2, 20, 60))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicate_classes(documents).collect()} == {
+        (i, i - i % 3) for i in range(60)}
+
+
 def test_one_large_group(spark):
     base = [f"w{i}" for i in range(200)]
     rows = spark.createDataFrame([(i, " ".join(base[:i % 200] + [f"new{i}"] + base[i % 200 + 1:]))
