@@ -67,19 +67,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     Equal distances go to the smaller key.  Vectors that are null, empty or
     zero, or hold a null or a number that is not finite, take no part; only
     vectors of the same length are compared.  A query for which the tables give
-    fewer than `k` looks into all cells.  Repeated rows of a key count once.
-    Other columns are left out.
+    fewer than `k` looks into all cells.  Repeated rows of a key count once, with
+    the smallest of their vectors.  Other columns are left out.
     """
     number = F.col("vector")
     usable = F.forall(number, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     clean = lambda df: df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>")
                                  .alias("vector")).where(
-        F.col("id").isNotNull() & usable & F.exists(number, lambda x: x != 0))
+        F.col("id").isNotNull() & usable & F.exists(number, lambda x: x != 0)).groupBy(
+        "id").agg(F.min("vector").alias("vector"))
     # Of equal vectors, no more than k and the query itself can be in a result.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     points = materialize(clean(vectors).withColumn("place", place)
                          .where(F.col("place") <= k + 1).drop("place"))
-    asked = materialize(clean(queries).dropDuplicates(["id"]))
+    asked = materialize(clean(queries))
 
     def search(asked: DataFrame, probes: int) -> DataFrame:
         spots, looks = _placed(points, 1, tables), _placed(asked, probes, tables)

@@ -119,3 +119,10 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 300
     few = nearest.nearest(vectors.where("vec_id < 5"), vectors.where("vec_id = 0"))
     assert few.count() == 4
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(1, [1.0, 2.0])] * 12 + [(i, [1.0, 2.0]) for i in range(2, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors, vectors.where("vec_id = 5"), k=6).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 6, 7]
