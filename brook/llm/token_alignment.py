@@ -44,7 +44,8 @@ ALIGNED = "ids_a array<int>, ids_b array<int>, stops_a array<int>, stops_b array
 
 
 class ByteTokens:
-    """Ids of a byte-level BPE vocabulary; special tokens count as plain text."""
+    """Ids of a byte-level BPE vocabulary, which keep every text as it is; special
+    tokens count as plain text."""
 
     def __init__(self, spec: str) -> None:
         vocab = vocabulary(spec)
@@ -61,10 +62,10 @@ class ByteTokens:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if LONG_SPACE.search(text):
-            return self.thorough.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.int32)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 class PieceTokens:
@@ -87,30 +88,29 @@ def _tokenizers(spec: str, model: bytes) -> tuple[ByteTokens, PieceTokens]:
     return ByteTokens(spec), PieceTokens(model)
 
 
-def shared_stops(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
-    """For each group, the index after its last token in either list.
+def irregular_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
+    """The groups that are not one token on either side: the indexes of the first
+    and after the last token in both lists.
 
-    The lists hold the byte at which each token ends; both end at the same
-    last byte."""
-    stops_a: list[int] = []
-    stops_b: list[int] = []
+    The lists hold the byte at which each token ends; both end at the same last
+    byte.  All other tokens stand for each other one by one."""
+    found = []
     i = j = 0
-    while i < len(ends_a):
-        width = 1
+    size = len(ends_a)
+    while i < size:
+        # Double the slice while it is alike, then halve it down to the first
+        # difference.  Slices of unequal lengths, at the end of a list, differ.
+        width, step = 1, 2.0
         while width:
-            if ends_a[i:i + width] == ends_b[j:j + width] and i + width <= len(ends_a):
-                stops_a.extend(range(i + 1, i + width + 1))
-                stops_b.extend(range(j + 1, j + width + 1))
-                i, j, width = i + width, j + width, width * 2
+            if ends_a[i:i + width] == ends_b[j:j + width] and i < size:
+                i += width
+                j += width
             else:
-                # The stretch ends within this slice: halve it down to the place.
-                while width := width // 2:
-                    if i + width <= len(ends_a) and ends_a[i:i + width] == ends_b[j:j + width]:
-                        stops_a.extend(range(i + 1, i + width + 1))
-                        stops_b.extend(range(j + 1, j + width + 1))
-                        i, j = i + width, j + width
-        if i == len(ends_a):
+                step = 0.5
+            width = int(width * step)
+        if i >= size:
             break
+        first_i, first_j = i, j
         end_a, end_b = ends_a[i], ends_b[j]
         while end_a != end_b:
             if end_a < end_b:
@@ -119,10 +119,24 @@ def shared_stops(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[
             else:
                 j += 1
                 end_b = ends_b[j]
-        i, j = i + 1, j + 1
-        stops_a.append(i)
-        stops_b.append(j)
-    return stops_a, stops_b
+        i += 1
+        j += 1
+        found.append((first_i, i, first_j, j))
+    return found
+
+
+def shared_stops(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group, the index after its last token in either list."""
+    groups = np.array(irregular_groups(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 4)
+    stops = []
+    for ends, starts, after in ((ends_a, groups[:, 0], groups[:, 1]),
+                                (ends_b, groups[:, 2], groups[:, 3])):
+        # Every token ends a group but those before the last of an irregular one.
+        inside = np.zeros(ends.size + 1, np.int32)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, after - 1, -1)
+        stops.append(np.flatnonzero(np.cumsum(inside[:-1]) == 0).astype(np.int32) + np.int32(1))
+    return stops[0], stops[1]
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], spec: str,
@@ -136,13 +150,11 @@ def _aligned(batches: Iterator[pa.RecordBatch], spec: str,
             found = [np.zeros(0, np.int32)] * 4
             if text:
                 text = " " + text
-                ids_a, ids_b = a.encode(text), b.encode(text[1:])
-                whole = text.encode()
-                if (b"".join(map(a.bytes_of.__getitem__, ids_a)) == whole
-                        == b"".join(map(b.bytes_of.__getitem__, ids_b))):
-                    stops = shared_stops(np.cumsum(sizes_a[ids_a]).tolist(),
-                                         np.cumsum(sizes_b[ids_b]).tolist())
-                    found = [np.array(x, np.int32) for x in (ids_a, ids_b, *stops)]
+                ids_b = b.encode(text[1:])
+                if b"".join(map(b.bytes_of.__getitem__, ids_b)) == text.encode():
+                    ids_a, ids_b = a.encode(text), np.array(ids_b, np.int32)
+                    found = [ids_a, ids_b, *shared_stops(np.cumsum(sizes_a[ids_a]),
+                                                         np.cumsum(sizes_b[ids_b]))]
             for column, values in zip(columns, found):
                 column.append(values)
         yield pa.RecordBatch.from_arrays(
@@ -161,7 +173,7 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_model: str,
     `byte_tokenizer` is the path of a byte-level BPE vocabulary, `piece_model` that
     of a sentence-piece model that starts texts with a space; the other one gets
     the same space.  All four lists are empty for null and empty texts, and where
-    a tokenizer does not keep the text as it is.  Repeated rows stay repeated;
+    the sentence-piece model does not keep the text as it is.  Repeated rows stay repeated;
     other columns are left out, so none can clash."""
     spec, model = read_spec(byte_tokenizer), _read(piece_model)
     kind = documents.schema[key].dataType.simpleString()
