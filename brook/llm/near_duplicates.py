@@ -48,8 +48,9 @@ WeightedSet = tuple[np.ndarray, np.ndarray]
 COUNT_BITS = 16
 #: Weights are rounded to powers of this, so that samples can use a table.
 WEIGHT_BASE = 1.1
-LEVELS = 150
-POOL_BITS = 16
+#: The highest level stands for more repeats than a text can hold.
+LEVELS = 256
+POOL_BITS = 14
 
 
 def run_weights(documents: DataFrame, text: str = "text") -> np.ndarray:
@@ -109,12 +110,13 @@ def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random, pool = np.random.default_rng(7), 1 << POOL_BITS
     r, c = random.gamma(2, 1, pool), random.gamma(2, 1, pool)
     beta = random.uniform(0, 1, pool)
-    level = np.arange(LEVELS)[:, None] * np.log(WEIGHT_BASE)
-    quantum = np.floor(level / r + beta)
-    rank = np.log(c) - r * (quantum - beta) - r
+    rank = np.empty((LEVELS, pool), np.float32)
+    quantum = np.empty((LEVELS, pool), np.int32)
+    for level in range(LEVELS):
+        quantum[level] = np.floor(level * np.log(WEIGHT_BASE) / r + beta)
+        rank[level] = np.log(c) - r * (quantum[level] - beta) - r
     factors = random.integers(0, 1 << 63, BANDS * BAND_SAMPLES, np.uint64) * np.uint64(2)
-    return (rank.astype(np.float32).ravel(), quantum.astype(np.int32).ravel(),
-            factors + np.uint64(1))
+    return rank.ravel(), quantum.ravel(), factors + np.uint64(1)
 
 
 def bands(runs: np.ndarray, levels: np.ndarray) -> np.ndarray:

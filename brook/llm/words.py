@@ -8,8 +8,10 @@ import numpy as np
 import xxhash
 
 WORD = re.compile(r"\w+")
-#: Words whose id a worker remembers; the ids of others are computed anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose id a worker remembers, some 30 megabytes; the ids of others, and of
+#: longer ones, are computed anew.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_LETTERS = 40
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -18,7 +20,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> int:
         value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LETTERS:
             self[word] = value
         return value
 
