@@ -3,7 +3,7 @@
 The shards that exist and the room in the new ones form a flow problem: bytes
 that stay in the shard of the same number cost nothing, others cost one each.
 The cheapest flow says how many bytes go from where to where.  Each transfer
-takes a block of documents that follow each other by key, so a few keys
+takes a block of documents that follow each other in their file, so a few numbers
 describe the whole move, and only shards that lose or gain rows are written.
 """
 
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brook.operators.ranges import in_ranges, running_sum
-from brook.session import work_dir
+from brook.session import materialize, work_dir
 
 SHARDS = 16
+#: Text bytes that one task writes.
+PIECE_BYTES = 128 << 20
 
 
 def cheapest_flow(sizes: Sequence[int], room: Sequence[int]) -> np.ndarray:
@@ -62,28 +64,42 @@ def cheapest_flow(sizes: Sequence[int], room: Sequence[int]) -> np.ndarray:
     return flow
 
 
-def reshard(documents: DataFrame, path: str, shards: int = SHARDS, key: str = "doc_id",
+def flow_between(sizes: Sequence[int], room: Sequence[int]) -> np.ndarray:
+    """As `cheapest_flow`, for any number of old shards.
+
+    Those without a new shard of their number cost the same wherever they go.  They
+    are one shard to the search, and what that one sends is dealt to them in order."""
+    extra = np.array(sizes[len(room):], np.int64)
+    flow = cheapest_flow([*sizes[:len(room)], extra.sum()], room)
+    ends, new_ends = np.cumsum(extra), np.cumsum(flow[-1])
+    shared = (np.minimum(ends[:, None], new_ends)
+              - np.maximum((ends - extra)[:, None], new_ends - flow[-1]))
+    return np.concatenate([flow[:-1], np.maximum(shared, 0)])
+
+
+def reshard(documents: DataFrame, path: str, shards: int = SHARDS,
             text: str = "text") -> DataFrame:
     """The documents with their new `shard`, from 0 on, of about equal bytes.
 
     The files that `documents` is read from are the old shards, in order of
     their names.  Shards that change are written below `path`, which must not
     exist; the others are read where they are.  A document counts the bytes of
-    its text plus one, a null text none.  Rows that repeat a key within a file
-    stay together; rows without a key count as the first of their file.  A
-    column named `shard` is replaced.  The driver holds one figure for each
-    file.
+    its text plus one, a null text none.  Rows are told apart by their place in
+    their file, so that those without an id, or with a common one, are moved like
+    all others.  A column named `shard` is replaced.  The driver holds one figure for
+    each file.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     columns = [c for c in documents.columns if c != "shard"]
-    named = documents.withColumn("_file", F.input_file_name())
+    named = documents.select(*columns, F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.row_index").alias("_at"))
     sizes = dict(sorted(named.groupBy("_file").agg(F.sum(size)).collect()))
     total = sum(sizes.values())
     room = [total * (i + 1) // shards - total * i // shards for i in range(shards)]
-    flow = cheapest_flow(list(sizes.values()), room)
+    flow = flow_between(list(sizes.values()), room)
 
-    # Each old shard is cut, in order of the keys, into what stays and what goes.
+    # Each old shard is cut, in order of its rows, into what stays and what goes.
     files = spark.createDataFrame([(f, i) for i, f in enumerate(sizes)], "_file string, _old int")
     old = named.join(F.broadcast(files), "_file").drop("_file")
     blocks, changed = [], set()
@@ -94,32 +110,24 @@ def reshard(documents: DataFrame, path: str, shards: int = SHARDS, key: str = "d
             start += row[new]
             changed |= {i, new} if new != i else set()
     cuts = spark.createDataFrame(blocks, "_old int, _start long, _end long, shard int")
-    placed = running_sum(in_ranges(old.select("_old", key, size.alias("_size")), ["_old", key]),
-                         ["_old"], [key], F.col("_size"), "_upto")
+    placed = running_sum(in_ranges(old.select("_old", "_at", size.alias("_size")), ["_old", "_at"]),
+                         ["_old"], ["_at"], F.col("_size"), "_upto")
     middle = F.col("_upto") - F.ceil(F.col("_size") / 2)
-    keys = (placed.join(F.broadcast(cuts), "_old")
-            .where((middle >= F.col("_start")) & (middle < F.col("_end")))
-            .groupBy("_old", "shard", "_start").agg(F.min(key).alias("_from")).collect())
-    keys.sort(key=lambda row: (row["_old"], row["_start"]))
-    borders = [(row["_old"], row["shard"], row["_from"] if at and keys[at - 1]["_old"] == row["_old"]
-                else None, keys[at + 1]["_from"] if at + 1 < len(keys)
-                and keys[at + 1]["_old"] == row["_old"] else None)
-               for at, row in enumerate(keys)]
-    kind = documents.schema[key].dataType.simpleString()
-    border = spark.createDataFrame(borders, f"_old int, shard int, _from {kind}, _to {kind}")
-    k = F.col(key)
-    moved = (old.select(*columns, "_old").join(F.broadcast(border), "_old")
-             .where((F.col("_from").isNull() | (k >= F.col("_from")))
-                    & (F.col("_to").isNull() | (k < F.col("_to"))
-                       | k.isNull() & F.col("_from").isNull()))
-             .select(*columns, "shard"))
+    border = materialize(
+        placed.join(F.broadcast(cuts), "_old")
+        .where((middle >= F.col("_start")) & (middle < F.col("_end")))
+        .groupBy("_old", "shard").agg(F.min("_at").alias("_from"), F.max("_at").alias("_to")))
+    moved = (old.join(F.broadcast(border), "_old")
+             .where(F.col("_at").between(F.col("_from"), F.col("_to"))))
     if not changed:
-        return moved
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return moved.select(*columns, "shard")
     # Several tasks write a shard, so that none needs to fit into one.
-    spread = F.pmod(F.xxhash64(key), F.lit(-(-parts // shards)))
-    (moved.where(F.col("shard").isin(sorted(changed))).repartition(parts, "shard", spread)
-     .write.partitionBy("shard").parquet(path))
+    pieces = 1 + total // (shards * PIECE_BYTES)
+    piece = F.pmod(F.xxhash64("_old", "_at"), F.lit(pieces))
+    (moved.where(F.col("shard").isin(sorted(changed)))
+     .repartitionById(shards * pieces, (F.col("shard") * pieces + piece).cast("int"))
+     .select(*columns, "shard").write.partitionBy("shard").parquet(path))
+    moved = moved.select(*columns, "shard")
     written = spark.read.schema(moved.schema).parquet(path)
     stays = set(range(shards)) - changed
     return written.union(moved.where(F.col("shard").isin(sorted(stays)))) if stays else written
