@@ -15,7 +15,7 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.llm.rows import SLICE_BYTES
@@ -24,8 +24,8 @@ from brook.session import materialize, work_dir
 #: Shorter payloads are stored each time.
 LEAST_REVISIT = 1000
 END = "\r\n"
-#: Captures in a file, at most; a file is read by one task.
-FILE_CAPTURES = 20_000
+#: Bytes of the captures in a file, about; a file is read by one task.
+FILE_BYTES = 64 << 20
 
 
 def _record(kind: Column, name: Column, url: Column, block: Column,
@@ -45,41 +45,48 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     Of equal payloads of at least 1000 bytes, the one with the largest key is
     stored.  A null payload is an empty one, a null URL is left out, and line
-    breaks in a URL are dropped.  Keys must be unique and not null.  Other
-    columns are left out.
+    breaks in a URL are dropped.  Every row is a capture of its own, also where rows
+    share a key or have none.  Other columns are left out.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
-    known = pages.select(F.col(key).alias("page"), F.sha1(body.cast("binary")).alias("digest"),
-                         F.octet_length(body).alias("n")).where(F.col("n") >= LEAST_REVISIT)
+    rows = pages.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("page"),
+                        F.col(key).alias("key"), F.sha1(body.cast("binary")).alias("digest"),
+                        F.regexp_replace(F.col(url), r"[\r\n]", "").alias("url"), body.alias("body"))
+    known = rows.select("page", "key", "digest", F.octet_length("body").alias("n"))
+    size = known.agg(F.avg("n")).first()[0] or 0
+    known = known.where(F.col("n") >= LEAST_REVISIT)
     stored = materialize(known.groupBy("digest").agg(
-        F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = materialize(known.join(stored, "digest").where("page <> original")
-                           .select("page", "original"))
-    target = F.regexp_replace(F.col(url), r"[\r\n]", "")
-    rows = pages.select(F.col(key).alias("page"), target.alias("url"), body.alias("body")).join(
-        revisits, "page", "left")
-    name = lambda page, kind: F.concat(F.lit("<urn:page:"), page.cast("string"),
-                                       F.lit(f":{kind}>"))
-    page, again = F.col("page"), F.col("original").isNotNull()
-    answer, address = name(page, "response"), F.col("url")
+        F.max_by("page", "key").alias("original"), F.count("*").alias("n")).where("n > 1"))
+    revisits = materialize(known.join(stored, "digest").select(
+        "page", "digest", F.coalesce("original", F.lit("")).alias("original")).distinct())
+    # Rows that share key and payload are numbered; the first of them is the one
+    # that other records refer to.
+    copy = F.row_number().over(Window.partitionBy("page", "digest").orderBy("url"))
+    rows = rows.join(revisits, ["page", "digest"], "left").withColumn("copy", copy)
+    name = lambda page, copy, kind: F.concat(
+        F.lit("<urn:page:"), page, F.lit(":"), F.col("digest"), F.lit(":"), copy.cast("string"),
+        F.lit(f":{kind}>"))
+    page, copy = F.col("page"), F.col("copy")
+    again = F.col("original").isNotNull() & ((page != F.col("original")) | (copy > 1))
+    answer, address = name(page, copy, "response"), F.col("url")
     digest = F.concat(F.lit("sha1:"), F.sha1(F.col("body").cast("binary")))
     heads = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"
                            "Content-Length: "), F.octet_length("body").cast("string"),
                      F.lit(END + END))
     records = F.array(
-        _record(F.lit("request"), name(page, "request"), address, F.concat(
+        _record(F.lit("request"), name(page, copy, "request"), address, F.concat(
             F.lit("GET "), F.coalesce(address, F.lit("")), F.lit(f" HTTP/1.1{END}{END}")),
             ("WARC-Concurrent-To", answer)),
         _record(F.when(again, "revisit").otherwise("response"), answer, address,
                 F.concat(heads, F.when(again, "").otherwise(F.col("body"))),
-                ("WARC-Refers-To", name(F.col("original"), "response")),
+                ("WARC-Refers-To", F.when(again, name(F.col("original"), F.lit(1), "response"))),
                 ("WARC-Payload-Digest", digest)),
-        _record(F.lit("metadata"), name(page, "metadata"), address,
-                F.concat(F.lit("page: "), page.cast("string"), F.lit(END)),
+        _record(F.lit("metadata"), name(page, copy, "metadata"), address,
+                F.concat(F.lit("page: "), page, F.lit(END)),
                 ("WARC-Concurrent-To", answer)))
     # The blank lines that end a record are the line separator of the text.
     (rows.select(F.explode(records)).write.option("lineSep", END + END)
-     .option("maxRecordsPerFile", 3 * FILE_CAPTURES).text(path, compression="gzip"))
+     .option("maxRecordsPerFile", 3 * (1 + int(FILE_BYTES / (size + 1000)))).text(path, compression="gzip"))
 
 
 def parse(file: io.BufferedIOBase) -> Iterator[dict]:
@@ -157,7 +164,7 @@ def archived_pages(spark, data_dir: str) -> DataFrame:
     """Every page written to archives and found again in them."""
     path = f"{work_dir(spark, 'archives')}/warc"
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).try_cast("long")
     response = F.col("response")
     return captures(read_records(spark, path)).select(
         page("capture").alias("page_id"), response["payload_bytes"].alias("payload_bytes"),

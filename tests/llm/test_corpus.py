@@ -75,17 +75,33 @@ def test_archives_round_trip(spark, scratch):
             (4, "http://a.example/", "short"), (5, "u", "short"), (-6, "u", "\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch}/warc")
-    got = {r["capture"]: r for r in warc.captures(
+    got = {int(r["capture"].split(":")[2]): r for r in warc.captures(
         warc.read_records(spark, f"{scratch}/warc")).collect()}
     assert len(got) == 6
-    first = got["<urn:page:1:response>"]
-    assert first["response"]["record_type"] == "revisit"
-    assert first["response"]["refers_to"] == "<urn:page:2:response>"
-    assert first["response"]["payload_bytes"] == len(long.encode())
+    assert got[1]["response"]["record_type"] == "revisit"
+    assert got[1]["response"]["refers_to"] == got[2]["response"]["record_id"]
+    assert got[1]["response"]["payload_bytes"] == len(long.encode())
     for page, _, html in rows[1:]:
-        capture = got[f"<urn:page:{page}:response>"]
-        assert capture["payload"].decode() == (html or "")
-        assert capture["request"] and capture["metadata"]
+        assert got[page]["payload"].decode() == (html or "")
+        assert got[page]["request"] and got[page]["metadata"]
+
+
+def test_every_row_is_archived(spark, scratch):
+    long, short = "<p>again</p>" * 200, "<p>short</p>"
+    rows = ([(None, "u", long)] * 3 + [(4, "u", long), (4, "u", long), (4, "v", short), (None, None, None),
+            (5, "u", short), (5, "u", short), (3, "u", long), (None, "w", short * 300), (None, "w", short * 300)])
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(
+        f"{scratch}/pages.parquet")
+    got = warc.archived_pages(spark, scratch).collect()
+    n, m = len(long), len(short)
+    kinds = Counter((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got)
+    assert kinds == Counter([(None, n, "revisit", 4)] * 3 + [
+        (4, n, "response", None), (4, n, "revisit", 4), (3, n, "revisit", 4), (4, m, "response", None),
+        (None, 0, "response", None), (5, m, "response", None), (5, m, "response", None),
+        (None, 300 * m, "response", None), (None, 300 * m, "revisit", None)])
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(empty, f"{scratch}/none")
+    assert warc.captures(warc.read_records(spark, f"{scratch}/none")).count() == 0
 
 
 def test_records_with_other_digests():
