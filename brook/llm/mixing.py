@@ -139,7 +139,10 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     # of those before it.  With sizes in order, errors cancel between
     # neighbours of about the same size.  Where the sum starts is free: of a
     # few starts, each source takes the one that comes nearest to its target.
-    summed = materialize(running_sum(ranged, ["at"], order[1:], F.col("rate"), "upto"))
+    # Whole copies before a document do not matter, so their sum need not fit a long.
+    summed = materialize(running_sum(
+        ranged, ["at"], order[1:], F.col("rate").cast("decimal(20,0)"), "upto")
+        .withColumn("upto", (F.col("upto") % (1 << 30)).cast("long")))
 
     def copies(start: Column) -> Column:
         return (F.shiftright(F.col("upto") + start, 30)
