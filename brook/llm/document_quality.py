@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.rows import slices, texts
+from brook.llm.rows import slices, small_batches, texts
 from brook.llm.words import word_ids
 
 WORD_BITS = 14
@@ -188,6 +188,7 @@ def document_quality(spark, data_dir: str) -> DataFrame:
 
 def accepted(spark, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the model does not reject, with all their columns."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
     model = train(documents, labels)
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.llm.rows import ROW, numbered, slices, texts
+from brook.llm.rows import ROW, numbered, slices, small_batches, texts
 from brook.llm.words import STEP, mixed, shingles
 from brook.operators.components import connected_components
 from brook.session import materialize
@@ -371,6 +371,7 @@ def one_of_each(spark, documents: DataFrame, data_dir: str) -> DataFrame:
     """One row of each class of near duplicates: the one with the smallest id.
     Rows that share an id are told apart.  Rows without one are compared too, and
     kept only where no row of their class has an id."""
+    small_batches(spark)
     rows = numbered(documents)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), ROW)
     kept = (near_duplicate_classes(rows, ROW).join(rows.select(ROW, order.alias("order")), ROW)

@@ -7,7 +7,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.session import work_dir
@@ -28,6 +28,13 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python no more text at a time than it takes up in one slice, for the rest
+    of the session.  Without this a batch has ten thousand texts, which lie in memory
+    on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose column `text` has about `limit`
