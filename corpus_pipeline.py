@@ -9,12 +9,13 @@ from brook.llm.bpe_encode import encode
 from brook.llm.mixing import repeated
 from brook.llm.near_duplicates import one_of_each
 from brook.llm.document_quality import accepted
-from brook.llm.rows import tokenizer_file
+from brook.llm.rows import small_batches, tokenizer_file
 from brook.session import work_dir
 
 
 def encoded(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The ids of every document's whole text."""
+    small_batches(spark)
     return encode(documents, tokenizer_file("byte_bpe_50k.json"))
 
 
