@@ -1120,9 +1120,87 @@ SELECT payment_id, update_seq, status, user_id, checkout_event_id, amount,
 FROM judged WHERE reason IS NOT NULL
 """
 
+REVENUE_RESTATEMENT_DAILY_SQL = VALID_UPDATES_CTE + """,
+caps AS (
+    SELECT payment_id, update_seq, CAST(event_time AS DATE) AS day, event_time,
+           received_at < CAST(event_time AS DATE) + INTERVAL 1 DAY AS on_time,
+           amount, currency
+    FROM captures
+),
+known AS (
+    SELECT c.payment_id, c.update_seq,
+           arg_max(f.rate_to_eur, (f.valid_from, f.published_at)) AS rate
+    FROM caps c JOIN fx_rates f
+      ON f.currency = c.currency AND f.valid_from <= c.event_time
+     AND f.published_at < c.day + INTERVAL 1 DAY
+    GROUP BY ALL
+)
+SELECT c.day, count(*) FILTER (WHERE on_time) AS n_on_time,
+       count(*) FILTER (WHERE NOT on_time) AS n_late,
+       coalesce(sum(CAST(c.amount AS DOUBLE) * CASE WHEN c.currency = 'EUR' THEN 1.0
+                    ELSE k.rate END) FILTER (WHERE on_time), 0) AS reported_eur,
+       coalesce(sum(CAST(c.amount AS DOUBLE) * e.rate_to_eur)
+                FILTER (WHERE NOT on_time), 0) AS late_eur,
+       coalesce(sum(CAST(c.amount AS DOUBLE) * e.rate_to_eur), 0) AS final_eur
+FROM caps c LEFT JOIN known k USING (payment_id, update_seq)
+JOIN captures_eur e USING (payment_id, update_seq)
+GROUP BY c.day
+"""
+
+CHECKOUT_RISK_FEATURES_SQL = VALID_EVENTS_CTE + "," + VALID_UPDATES_CTE.replace(
+    "WITH ", "", 1) + """,
+chk AS (
+    SELECT event_id, event_time AS t, anon_id, user_id
+    FROM valid_events WHERE event_type = 'checkout_started'
+)
+SELECT event_id, t AS event_time, anon_id, user_id,
+    CASE WHEN anon_id IS NOT NULL THEN (
+        SELECT count(*) FROM valid_events e WHERE e.anon_id = chk.anon_id
+        AND e.event_time >= t - INTERVAL 1 HOUR AND e.event_time < t) END AS device_events_1h,
+    CASE WHEN anon_id IS NOT NULL THEN (
+        SELECT count(DISTINCT e.user_id) FROM valid_events e WHERE e.anon_id = chk.anon_id
+        AND e.event_time >= t - INTERVAL 7 DAY AND e.event_time < t) END AS device_users_7d,
+    CASE WHEN user_id IS NOT NULL THEN (
+        SELECT count(*) FROM chk c WHERE c.user_id = chk.user_id
+        AND c.t >= chk.t - INTERVAL 24 HOUR AND c.t < chk.t) END AS user_checkouts_24h,
+    CASE WHEN user_id IS NOT NULL THEN (
+        SELECT count(*) FROM valid_updates u WHERE u.user_id = chk.user_id
+        AND u.status = 'failed' AND u.event_time >= t - INTERVAL 24 HOUR
+        AND u.event_time < t) END AS user_failed_24h,
+    CASE WHEN user_id IS NOT NULL THEN (
+        SELECT coalesce(sum(CAST(c.amount AS DOUBLE) * c.rate_to_eur), 0) FROM captures_eur c
+        WHERE c.user_id = chk.user_id AND c.event_time >= t - INTERVAL 7 DAY
+        AND c.event_time < t) END AS user_captured_eur_7d
+FROM chk
+"""
+
+STALLED_PAYMENT_ALERTS_SQL = VALID_UPDATES_CTE + """,
+waits AS (
+    SELECT payment_id, min(received_at) AS waiting_since,
+           min(received_at) + INTERVAL 30 MINUTE AS alert_time
+    FROM valid_updates WHERE status = 'created' GROUP BY payment_id
+),
+outcomes AS (
+    SELECT DISTINCT ON (payment_id) payment_id, status AS outcome,
+           received_at AS resolved_at
+    FROM valid_updates WHERE status IN ('captured', 'failed', 'refunded')
+    ORDER BY payment_id, received_at, update_seq DESC
+)
+SELECT w.payment_id, w.waiting_since, w.alert_time,
+       (SELECT arg_max(u.status, u.update_seq) FROM valid_updates u
+        WHERE u.payment_id = w.payment_id AND u.received_at <= w.alert_time)
+           AS last_status,
+       o.outcome, o.resolved_at
+FROM waits w LEFT JOIN outcomes o USING (payment_id)
+WHERE o.resolved_at IS NULL OR o.resolved_at > w.alert_time
+"""
+
 
 def oracle_statements() -> dict[str, str]:
     return {
+        "stalled_payment_alerts": STALLED_PAYMENT_ALERTS_SQL,
+        "revenue_restatement_daily": REVENUE_RESTATEMENT_DAILY_SQL,
+        "checkout_risk_features": CHECKOUT_RISK_FEATURES_SQL,
         "retention_cohorts": RETENTION_COHORTS_SQL,
         "payment_quarantine": PAYMENT_QUARANTINE_SQL,
         "ingest_app_events": INGEST_APP_EVENTS_SQL,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.payload import strip_spaces
-from brook.operators.asof import asof_join
+from brook.operators.asof import asof_join, highest_since_join
 from brook.operators.ranking import keep_first
 from brook.sources.tables import read_table
 
@@ -247,6 +247,43 @@ def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n_unconverted")
 
 
+def revenue_restatement(valid: DataFrame, fx: DataFrame) -> DataFrame:
+    """Captured revenue per day as the next midnight saw it, and as it is now.
+
+    At midnight only updates received and rates published by then were known.  A
+    rate is known to all captures of the day it was published on, so it counts for
+    captures from the start of that day, or from the time it holds from if that is
+    later; of those, the latest to hold and then the latest published is in force.
+    """
+    day = F.to_date("event_time")
+    caps = captured(valid).select(
+        "event_time", "amount", "currency", day.alias("day"),
+        (F.col("received_at") < F.date_add(day, 1).cast("timestamp")).alias("on_time"))
+    now = to_eur(caps, fx, "event_time").drop("rate_to_eur", "rate_valid_from")
+    rates = fx.select("currency", F.greatest("valid_from", F.date_trunc("day", "published_at"))
+                      .alias("known"), "valid_from", "published_at", "provider",
+                      F.col("rate_to_eur").alias("known_rate"))
+    both = highest_since_join(now, rates, ["currency"], "event_time", "known",
+                              ["valid_from", "published_at", "provider"], ["known_rate"])
+    reported = F.col("amount").cast("double") * F.when(
+        F.col("currency") == "EUR", F.lit(1.0)).otherwise(F.col("known_rate"))
+
+    def total(value: Column, which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, value)), F.lit(0.0))
+
+    on_time, eur = F.col("on_time"), F.col("amount_eur")
+    return both.groupBy("day").agg(
+        F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late"),
+        total(reported, on_time).alias("reported_eur"), total(eur, ~on_time).alias("late_eur"),
+        total(eur, F.lit(True)).alias("final_eur"))
+
+
+def revenue_restatement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late payment updates and corrected rates change in each day's revenue."""
+    return revenue_restatement(load_valid_updates(spark, data_dir),
+                               read_table(spark, data_dir, "fx_rates"))
+
+
 def late_chargeback_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments table with dispute columns from chargebacks."""
     status = payment_status_table(spark, data_dir)

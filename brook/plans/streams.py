@@ -4,6 +4,7 @@ reading its sink back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brook.plans import fraud
 from brook.plans.matching import checkout_payment_pairs
@@ -65,3 +66,32 @@ def fraud_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _score_captures(spark, data_dir)
     return KeyedTable(spark, f"{run}/alerts", ["payment_id"],
                       jobs.FRAUD_ALERTS_SCHEMA).read()
+
+
+def stalled_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without an outcome 30 minutes after they were created, with the
+    outcome that came later.
+
+    The landed updates run through the alerting stream.  A last row far in the
+    future, in a folder of its own, then ends all waits."""
+    run = work_dir(spark, "stalled_payments")
+    updates = read_table(spark, data_dir, "payment_updates")
+    updates.limit(0).write.parquet(f"{run}/end")
+
+    def process() -> None:
+        landed = file_stream(spark, table_path(data_dir, "payment_updates"),
+                             PAYMENT_UPDATES_SCHEMA)
+        end = file_stream(spark, f"{run}/end", PAYMENT_UPDATES_SCHEMA)
+        run_to_end(jobs.stalled_payments_stream(landed.union(end), f"{run}/alerts",
+                                                f"{run}/checkpoint"))
+
+    process()
+    far = F.lit("2200-01-01").cast("timestamp")
+    last = spark.range(1).select(
+        F.lit("").alias("payment_id"), F.lit(1).alias("update_seq"),
+        F.lit("authorized").alias("status"), F.lit(0).cast("decimal(12,2)").alias("amount"),
+        far.alias("event_time"), far.alias("received_at"))
+    updates.limit(0).unionByName(last, allowMissingColumns=True).write.mode(
+        "append").parquet(f"{run}/end")
+    process()
+    return jobs.stalled_payments(spark, f"{run}/alerts")

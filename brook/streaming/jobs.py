@@ -21,6 +21,7 @@ from brook.plans import payments as PAY
 from brook.operators.ranking import keep_first
 from brook.session import materialize
 from brook.sources.tables import PAYMENT_UPDATES_SCHEMA
+from brook.streaming.awaiting import latest_alerts, missing_followups
 from brook.streaming.sinks import KeyedTable, file_sink
 
 EVENT_TABLE_SCHEMA = (
@@ -519,6 +520,26 @@ def republish_stream(events: DataFrame, users: DataFrame, products: DataFrame,
     return _foreach(events, write, checkpoint, available_now)
 
 
+def stalled_payments_stream(updates: DataFrame, alerts_path: str, checkpoint: str,
+                            delay: str = "1 minute", available_now: bool = True):
+    """Write an alert when a created payment has no outcome 30 minutes after it was
+    received, and a further row when the outcome comes later.
+
+    `updates` come in the order in which they were received, but for `delay`.  Read
+    the table with `stalled_payments`."""
+    valid = PAY.checked_updates(updates).where(F.col("reason").isNull())
+    return file_sink(missing_followups(
+        valid, "payment_id", "received_at", "update_seq", "status", ["created"],
+        ["captured", "failed", "refunded"], 30 * 60, delay), alerts_path, checkpoint,
+        trigger_once=available_now)
+
+
+def stalled_payments(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts table: one row per stalled payment, with its later outcome."""
+    return latest_alerts(spark.read.parquet(alerts_path)).withColumnRenamed(
+        "key", "payment_id")
+
+
 SCORES_SCHEMA = "payment_id string, score double, flagged boolean"
 
 FRAUD_ALERTS_SCHEMA = (

@@ -1,6 +1,7 @@
 """Custom operators against brute-force versions on small built inputs."""
 
 import datetime as dt
+import decimal
 import random
 
 from pyspark.sql import functions as F
@@ -224,3 +225,45 @@ def test_allowed_lateness_matches_a_replay(spark, sf001, scratch):
         place = r["window_start"], r["event_type"]
         assert (r["n_events"], r["n_too_late"]) == (want[place], late[place])
     assert spark.read.parquet(f"{scratch}/late").count() == late.total() > 0
+
+
+def test_rate_corrected_after_midnight_changes_only_the_final_sum(spark):
+    from brook.plans.payments import PAYMENT_COLUMNS, revenue_restatement
+    at = lambda text: dt.datetime.fromisoformat(f"2026-03-{text}+00:00")
+    row = lambda i, paid, received, currency: (
+        f"p{i}", 1, "captured", 1, None, decimal.Decimal(10), currency, "card", None, at(paid),
+        at(received), "f")
+    updates = spark.createDataFrame(
+        [row(1, "02 12:00", "02 12:01", "USD"), row(2, "02 13:00", "03 00:00", "USD"),
+         row(3, "02 14:00", "02 23:59:59", "EUR"), row(4, "02 15:00", "02 16:00", "SEK")],
+        "payment_id string, update_seq int, status string, user_id long, checkout_event_id string, "
+        "amount decimal(12,2), currency string, method string, failure_reason string, "
+        "event_time timestamp, received_at timestamp, source_file string").select(*PAYMENT_COLUMNS)
+    rate = lambda held, rate, published: ("USD", at(held), rate, at(published), "x")
+    fx = spark.createDataFrame(
+        # Held since noon, published later that day, and corrected after midnight.
+        [rate("01 00:00", 0.5, "01 00:00"), rate("02 12:00", 0.8, "02 20:00"),
+         rate("02 12:00", 0.9, "03 00:00"), rate("02 12:30", 2.0, "04 00:00")],
+        "currency string, valid_from timestamp, rate_to_eur double, published_at timestamp, provider string")
+    got = revenue_restatement(updates, fx).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 3, 2), 3, 1, 18.0, 20.0, 39.0)]
+
+
+def test_trailing_sums_against_all_pairs(spark):
+    from brook.operators.trailing import counted_for, distinct_for, later, trailing_sums
+    rnd = random.Random(8)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Few distinct times, so that many are equal or exactly a range apart.
+    facts = [(i, rnd.choice(["hot", "hot", "b", None]), start + dt.timedelta(minutes=30 * rnd.randrange(90)),
+              rnd.choice([1, 2, 3, None])) for i in range(400)]
+    rows = spark.createDataFrame(facts, "id long, k string, t timestamp, v long")
+    got = trailing_sums(rows, [
+        counted_for(rows, ["k"], "t", later("t", 7200), "n", F.lit(1).cast("long")),
+        distinct_for(rows, ["k"], "t", "v", "id", 36000, "d")], ["k"], "t").collect()
+    assert len(got) == len(facts)
+    for r in got:
+        past = lambda hours: [f for f in facts if f[1] == r["k"] and dt.timedelta(0)
+                              < r["t"].replace(tzinfo=dt.timezone.utc) - f[2] <= dt.timedelta(hours=hours)]
+        want = (None, None) if r["k"] is None else (
+            len(past(2)), len({f[3] for f in past(10)} - {None}))
+        assert (r["n"], r["d"]) == want

@@ -9,11 +9,12 @@ import duckdb
 import pytest
 
 from brook.plans import (anomalies, events, matching, metrics, oracles,
-                         payments, quality, sessions, users)
+                         payments, quality, risk, sessions, streams,
+                         users)
 from brook.plans import shared_events as SE
 
 _MODULES = [events, payments, users, sessions, matching, metrics, quality,
-            anomalies]
+            anomalies, risk, streams]
 
 
 # Generic stream operators applied to the shared events table.
