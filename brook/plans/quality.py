@@ -11,7 +11,7 @@ from brook.operators.ranges import RANGE, in_ranges
 from brook.operators.ranking import top_k
 from brook.operators.sequence import previous_in_order
 from brook.plans.events import checked_records, load_valid_events
-from brook.session import materialize, work_dir
+from brook.session import materialize
 from brook.sources.tables import read_records
 
 OFFSET_BUCKET = 1 << 16
@@ -145,26 +145,26 @@ def late_events(events: DataFrame,
         .alias("lateness_seconds"))
 
 
-def hourly_with_lateness(events: DataFrame, late_path: str) -> DataFrame:
-    """Events per hour and type, without those that come after their hour has
-    closed: when the watermark they meet is at or past its end.  These are
-    counted apart and written to `late_path`, with their window."""
+def judged_by_hour(events: DataFrame, largest: int | None = None) -> DataFrame:
+    """Events with their hour and whether they come `too_late` for it: when the
+    watermark they meet is at or past its end.  `largest` is the largest event time
+    before the first of them, in microseconds."""
+    delay = F.make_dt_interval(secs=F.lit(WATERMARK_DELAY_SECONDS))
+    before = F.timestamp_micros(F.lit(largest).cast("long")) - delay
     hour = F.window("event_time", "1 hour")
-    e = materialize(with_watermark(events).withColumn("_w", hour).select(
-        "*", F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end")).drop("_w").withColumn(
-        "too_late", F.coalesce(F.col("watermark") >= F.col("window_end"),
-                               F.lit(False))))
-    e.where("too_late").drop("too_late").write.parquet(late_path)
-    return e.groupBy("window_start", "window_end", "event_type").agg(
-        F.count_if(~F.col("too_late")).alias("n_events"),
-        F.count_if("too_late").alias("n_too_late"))
+    return materialize(
+        with_watermark(events).withColumn("watermark", F.greatest("watermark", before))
+        .withColumn("_w", hour).select("*", F.col("_w.start").alias("window_start"),
+                                       F.col("_w.end").alias("window_end")).drop("_w")
+        .withColumn("too_late", F.coalesce(F.col("watermark") >= F.col("window_end"),
+                                           F.lit(False))))
 
 
-def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per hour and type when late ones are waited for ten minutes."""
-    return hourly_with_lateness(load_valid_events(spark, data_dir),
-                                f"{work_dir(spark, 'too_late')}/events")
+def hourly_with_lateness(judged: DataFrame) -> DataFrame:
+    """Events per hour and type, and apart from them those that came too late."""
+    return judged.groupBy("window_start", "window_end", "event_type").agg(
+        F.count_if(~F.col("too_late")).alias("n_events"),
+        F.count_if("too_late").alias("n_too_late"))
 
 
 def late_event_drops(spark: SparkSession, data_dir: str) -> DataFrame:

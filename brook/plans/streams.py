@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from brook.plans import fraud
 from brook.plans.matching import checkout_payment_pairs
+from brook.plans.quality import hourly_with_lateness
 from brook.session import materialize, work_dir
 from brook.sources.files import file_stream
 from brook.sources.tables import (APP_RECORDS_SCHEMA, PAYMENT_UPDATES_SCHEMA,
                                   read_table, table_path)
-from brook.streaming import jobs
+from brook.streaming import jobs, lateness, summaries
 from brook.streaming.sinks import KeyedTable, file_sink, run_to_end
 
 
@@ -95,3 +96,21 @@ def stalled_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "append").parquet(f"{run}/end")
     process()
     return jobs.stalled_payments(spark, f"{run}/alerts")
+
+
+def allow_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and type when late ones are waited for ten minutes, counted
+    by a resumable stream that stores too-late events apart."""
+    run = work_dir(spark, "lateness")
+    records = file_stream(spark, table_path(data_dir, "app_records"), APP_RECORDS_SCHEMA)
+    run_to_end(lateness.lateness_stream(records, f"{run}/table", f"{run}/checkpoint"))
+    return hourly_with_lateness(lateness.stored_events(spark, f"{run}/table"))
+
+
+def rolling_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users and devices per day and over the seven days up to it, within a
+    few percent, from the hourly sketches that a stream keeps."""
+    run = work_dir(spark, "visitor_summaries")
+    records = file_stream(spark, table_path(data_dir, "app_records"), APP_RECORDS_SCHEMA)
+    run_to_end(summaries.summarize_visitors_stream(records, f"{run}/hours", f"{run}/checkpoint"))
+    return summaries.active_over_days(spark.read.parquet(f"{run}/hours"), 7)

@@ -203,12 +203,12 @@ def test_components_of_a_long_chain(spark):
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(301)]
 
 
-def test_allowed_lateness_matches_a_replay(spark, sf001, scratch):
+def test_allowed_lateness_matches_a_replay(spark, sf001):
     import collections
     import datetime as dt
 
     from brook.plans.events import load_valid_events
-    from brook.plans.quality import hourly_with_lateness
+    from brook.plans.quality import hourly_with_lateness, judged_by_hour
 
     events = load_valid_events(spark, sf001).checkpoint()
     want, late, largest = collections.Counter(), collections.Counter(), None
@@ -219,12 +219,13 @@ def test_allowed_lateness_matches_a_replay(spark, sf001, scratch):
             largest - dt.timedelta(minutes=10) >= start + dt.timedelta(hours=1))
         (late if closed else want)[start, e["event_type"]] += 1
         largest = max(largest or e["event_time"], e["event_time"])
-    got = hourly_with_lateness(events, f"{scratch}/late").collect()
+    judged = judged_by_hour(events)
+    got = hourly_with_lateness(judged).collect()
     assert len(got) == len(want.keys() | late.keys())
     for r in got:
         place = r["window_start"], r["event_type"]
         assert (r["n_events"], r["n_too_late"]) == (want[place], late[place])
-    assert spark.read.parquet(f"{scratch}/late").count() == late.total() > 0
+    assert judged.where("too_late").count() == late.total() > 0
 
 
 def test_rate_corrected_after_midnight_changes_only_the_final_sum(spark):
