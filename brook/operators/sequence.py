@@ -78,3 +78,24 @@ def last_marker(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (v.join(lasts, [*keys, B], "left")
             .withColumn(out, F.coalesce("_mark_in", "_mark_b"))
             .drop("_mark_in", "_mark_b", B))
+
+
+def gap_sessions(df: DataFrame, keys: Sequence[str], time: str, gap: Column,
+                 out: str, bucket_seconds: int = 86400) -> DataFrame:
+    """Add `out`, the time at which the row's session starts: a row more than `gap`
+    after the one before it starts a new one.  Null keys are keys like others; rows
+    without a time are left out.
+
+    Only the distinct times of a key are put in order, in slices of
+    `bucket_seconds`, so a key that holds much of the data is spread over tasks."""
+    rows = df.where(F.col(time).isNotNull()).withColumn(
+        "_key", F.struct(*keys) if keys else F.struct(F.lit(0)))
+    times = rows.select("_key", F.col(time).alias("_time")).distinct()
+    bucket = time_bucket("_time", bucket_seconds)
+    before = previous_in_order(times, ["_key"], ["_time"], bucket, ["_time"])
+    starts = F.coalesce(F.col("_time") > F.col("_prev._time") + gap, F.lit(True))
+    marked = before.withColumn("_start", F.when(starts, F.col("_time")))
+    found = last_marker(marked, ["_key"], ["_time"], bucket, "_start", out).select(
+        F.col("_key").alias("_of"), "_time", out)
+    return rows.join(found, (F.col("_key") == F.col("_of")) & (F.col(time) == F.col("_time"))).drop(
+        "_key", "_of", "_time")

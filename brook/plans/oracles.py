@@ -1195,9 +1195,107 @@ FROM waits w LEFT JOIN outcomes o USING (payment_id)
 WHERE o.resolved_at IS NULL OR o.resolved_at > w.alert_time
 """
 
+QUARANTINE_REPAIR_REPLAY_SQL = VALID_EVENTS_CTE + """,
+rejected AS (
+    SELECT *, coalesce(event_time,
+        CASE WHEN regexp_full_match(ts_text, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2}')
+             THEN CAST(try_strptime(ts_text || ' +00', '%d/%m/%Y %H:%M:%S %z') AS TIMESTAMPTZ) END) AS moment
+    FROM checked WHERE reason IN ('bad_type', 'bad_time')
+),
+recovered AS (
+    SELECT DISTINCT ON (j ->> '$.event_id')
+        j ->> '$.event_id' AS event_id, lower(trim(j ->> '$.event_type')) AS event_type,
+        moment AS event_time,
+        CASE WHEN k_user_id IN ('UBIGINT', 'BIGINT')
+             THEN try_cast(j ->> '$.user_id' AS BIGINT) END AS user_id,
+        CASE WHEN k_anon_id = 'VARCHAR' THEN j ->> '$.anon_id' END AS anon_id,
+        CASE WHEN k_session_id = 'VARCHAR' THEN j ->> '$.session_id' END AS session_id,
+        CASE WHEN k_product_id IN ('UBIGINT', 'BIGINT')
+             THEN try_cast(j ->> '$.product_id' AS BIGINT) END AS product_id,
+        CASE WHEN k_qty IN ('UBIGINT', 'BIGINT')
+             THEN try_cast(j ->> '$.qty' AS INTEGER) END AS qty,
+        CASE WHEN k_price IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN try_cast(j ->> '$.price' AS DECIMAL(12, 2)) END AS price,
+        CASE WHEN k_amount IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             THEN try_cast(j ->> '$.amount' AS DECIMAL(12, 2)) END AS amount,
+        CASE WHEN k_currency = 'VARCHAR' THEN j ->> '$.currency' END AS currency,
+        CASE WHEN k_query = 'VARCHAR' THEN j ->> '$.query' END AS query,
+        CASE WHEN k_page = 'VARCHAR' THEN j ->> '$.page' END AS page,
+        CASE WHEN k_error_code = 'VARCHAR' THEN j ->> '$.error_code' END AS error_code,
+        CASE WHEN json_type(j, '$.device.os') = 'VARCHAR' THEN j ->> '$.device.os' END AS os,
+        CASE WHEN json_type(j, '$.device.app_version') = 'VARCHAR'
+             THEN j ->> '$.device.app_version' END AS app_version,
+        "partition", "offset", "timestamp" AS record_time, reason
+    FROM rejected
+    WHERE k_event_id = 'VARCHAR' AND k_event_type = 'VARCHAR' AND k_ts = 'VARCHAR'
+      AND moment >= TIMESTAMPTZ '2020-01-01 00:00:00+00' AND moment <= "timestamp" + INTERVAL 1 DAY
+      AND lower(trim(j ->> '$.event_type')) IN ('page_view', 'product_view', 'search',
+          'add_to_cart', 'remove_from_cart', 'checkout_started', 'login', 'logout', 'app_error')
+    ORDER BY j ->> '$.event_id', "timestamp", "partition", "offset"
+)
+SELECT * FROM recovered WHERE event_id NOT IN (SELECT event_id FROM valid_events)
+"""
+
+# Events with the start of their device's session.
+_IN_SESSIONS = _SESSIONS + """,
+placed AS (
+    SELECT e.*, s.session_start FROM valid_events e JOIN sess s
+      ON e.anon_id = s.anon_id AND e.event_time >= s.session_start
+     AND e.event_time <= s.session_end - INTERVAL 30 MINUTE
+)
+"""
+
+PAGE_FLOW_SQL = _IN_SESSIONS + """,
+seen AS (
+    SELECT anon_id, session_start, event_time, event_id, page,
+           lag(page) OVER w AS before, lead(page) OVER w AS after
+    FROM placed WHERE page IS NOT NULL
+    WINDOW w AS (PARTITION BY anon_id, session_start ORDER BY event_time, event_id)
+),
+steps AS (
+    SELECT anon_id, session_start, before AS from_page, page AS to_page
+    FROM seen WHERE before IS DISTINCT FROM page
+    UNION ALL SELECT anon_id, session_start, page, NULL FROM seen WHERE after IS NULL
+)
+SELECT from_page, to_page, count(*) AS n_steps,
+       count(DISTINCT (anon_id, session_start)) AS n_sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM steps GROUP BY from_page, to_page
+"""
+
+PEAK_CONCURRENT_SESSIONS_SQL = _SESSIONS + """,
+hours AS (
+    SELECT s.*, unnest(generate_series(date_trunc('hour', session_start),
+        date_trunc('hour', session_end - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour
+    FROM sess s
+),
+instants AS (
+    SELECT DISTINCT hour, hour AS moment FROM hours
+    UNION SELECT hour, session_start FROM hours WHERE session_start >= hour
+),
+levels AS (
+    SELECT i.hour, i.moment, count(*) AS n FROM instants i JOIN hours h
+      ON h.hour = i.hour AND h.session_start <= i.moment AND h.session_end > i.moment
+    GROUP BY ALL
+    UNION ALL SELECT hour, hour, 0 FROM hours
+),
+peaks AS (
+    SELECT hour, max(n) AS peak_sessions, arg_min(moment, (-n, moment)) AS peak_at
+    FROM levels GROUP BY hour
+)
+SELECT hour, any_value(peak_sessions) AS peak_sessions, any_value(peak_at) AS peak_at,
+       count(*) FILTER (WHERE session_start >= hour) AS n_started,
+       sum(epoch_us(least(session_end, hour + INTERVAL 1 HOUR))
+           - epoch_us(greatest(session_start, hour))) / 3600000000 AS avg_open
+FROM hours JOIN peaks USING (hour) GROUP BY hour
+"""
+
 
 def oracle_statements() -> dict[str, str]:
     return {
+        "quarantine_repair_replay": QUARANTINE_REPAIR_REPLAY_SQL,
+        "page_flow": PAGE_FLOW_SQL,
+        "peak_concurrent_sessions": PEAK_CONCURRENT_SESSIONS_SQL,
         "stalled_payment_alerts": STALLED_PAYMENT_ALERTS_SQL,
         "revenue_restatement_daily": REVENUE_RESTATEMENT_DAILY_SQL,
         "checkout_risk_features": CHECKOUT_RISK_FEATURES_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from brook.functions.payload import enclosed, only_object
 from brook.operators.ranking import top_k
+from brook.operators.sequence import gap_sessions
 
 Aggs = dict[str, Column]
 
@@ -114,7 +115,17 @@ def sessions(df: DataFrame, time: str, gap: str, keys: Sequence[str],
     """A key's rows until a quiet `gap`; a session ends at its last row plus
     the gap.  Rows without a time belong to no session.  As in Spark's
     `session_window`, a row exactly `gap` after the last one still joins the
-    session."""
+    session.
+
+    Spark's operator sorts all rows of a key in one task.  On batch input the
+    sessions are found in slices of time instead, and their rows aggregated before
+    they are sent."""
+    if not df.isStreaming:
+        end = F.max(time) + F.expr(f"INTERVAL {gap}")
+        labeled = gap_sessions(df, keys, time, F.expr(f"INTERVAL {gap}"), "window_start")
+        return labeled.groupBy("window_start", *keys).agg(
+            end.alias("window_end"), *[c.alias(n) for n, c in aggs.items()]).select(
+            "window_start", "window_end", *keys, *aggs)
     src = allow_lateness(df, time, delay) if delay else df
     g = src.groupBy(F.session_window(time, gap).alias("window"), *keys)
     return _flatten(_agg(g, aggs))
@@ -150,7 +161,7 @@ def window_top_k(closed: DataFrame, order_by: Sequence[Column], k: int,
                  window_cols: Sequence[str] = ("window_start",)
                  ) -> DataFrame:
     """The best `k` rows of each closed window; `order_by` must break ties.
-    On a stream, call it inside `foreachBatch` on the closed windows."""
+    On a stream of closed windows use `top_k_sink`."""
     return top_k(closed, list(window_cols), list(order_by), k)
 
 

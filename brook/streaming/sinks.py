@@ -19,10 +19,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.operators.ranking import keep_first
+from brook.operators.ranking import keep_first, top_k
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str,
@@ -44,6 +44,29 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def top_k_sink(closed: DataFrame, order_by: Sequence[Column], k: int, path: str,
+               checkpoint: str, window_cols: Sequence[str] = ("window_start",),
+               available_now: bool = True):
+    """Append the best `k` rows of each window of a stream to the table at `path`.
+
+    `closed` comes from a windowed aggregation in append mode, which gives all rows of
+    a window in the micro-batch that closes it, so each is ranked once.  Read the table
+    with `read_top_k`: a batch that ran twice left the same rows twice."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        top_k(batch, list(window_cols), list(order_by), k).write.mode("append").parquet(path)
+
+    query = closed.writeStream.outputMode("append").foreachBatch(write).option(
+        "checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()
+
+
+def read_top_k(spark: SparkSession, path: str,
+               window_cols: Sequence[str] = ("window_start",)) -> DataFrame:
+    """The ranked rows that `top_k_sink` wrote."""
+    return spark.read.parquet(path).dropDuplicates([*window_cols, "rank"])
+
+
 class KeyedTable:
     """An idempotent upsert table keyed by `keys` (see module docstring)."""
 

@@ -268,3 +268,17 @@ def test_trailing_sums_against_all_pairs(spark):
         want = (None, None) if r["k"] is None else (
             len(past(2)), len({f[3] for f in past(10)} - {None}))
         assert (r["n"], r["d"]) == want
+
+
+def test_sessions_of_a_hot_key_equal_session_windows(spark):
+    rnd = random.Random(21)
+    # Many equal times and gaps of exactly half an hour; some keys and times are null.
+    rows = [(rnd.choice([1, 1, 1, 2, None]), rnd.choice([None, "a"]),
+             None if i % 50 == 0 else _t(5 * rnd.randrange(2500)), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k long, b string, ts timestamp, v long")
+    aggs = {"n": F.count("*"), "total": F.sum("v"), "distinct": F.count_distinct("v")}
+    got = O.sessions(df, "ts", "30 minutes", ["k", "b"], aggs)
+    want = df.groupBy(F.session_window("ts", "30 minutes").alias("w"), "k", "b").agg(
+        *[c.alias(n) for n, c in aggs.items()]).select("w.start", "w.end", "k", "b", *aggs)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+    assert O.sessions(df, "ts", "1 hour", [], {"n": F.count("*")}).agg(F.sum("n")).first()[0] == 882
