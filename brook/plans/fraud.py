@@ -37,8 +37,7 @@ def features_of(captured_updates: DataFrame, fx: DataFrame,
     """Features of captured payments (one row per payment) from valid
     captured updates, exchange rates, checkout/payment pairs and, when
     given, chargebacks for the label."""
-    caps = keep_first(captured_updates, ["payment_id"],
-                      [F.col("update_seq").desc()])
+    caps = keep_first(captured_updates, ["payment_id"], ["update_seq"])
     caps = caps.select("payment_id", "event_time", "method", "currency",
                        "amount")
     eur = to_eur(caps, fx, "event_time")

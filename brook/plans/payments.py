@@ -65,17 +65,21 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return checked_updates(updates).where(F.col("reason").isNotNull())
 
 
-def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected payment update as it landed, with the first reason.  Of
+def landed_rejects(updates: DataFrame) -> DataFrame:
+    """Invalid updates as they landed, with the first failing rule as `reason`.  Of
     a re-delivered row the earliest copy is kept."""
-    landed = read_table(spark, data_dir, "payment_updates")
     kept = F.struct(*[F.col(c).alias(c) for c in PAYMENT_COLUMNS])
-    rejected = rejected_updates(landed.withColumn("_landed", kept))
+    rejected = rejected_updates(updates.withColumn("_landed", kept))
     first = keep_first(rejected, ["payment_id", "update_seq"],
                        ["received_at", "source_file"])
     return first.select("_landed.*", "reason")
 
 
+def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected payment update as it landed, with the first reason."""
+    return landed_rejects(read_table(spark, data_dir, "payment_updates"))
+
+
 def load_valid_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_updates(read_table(spark, data_dir, "payment_updates"))
 

@@ -116,7 +116,7 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
                            status_path: str, rejects_path: str,
                            checkpoint: str, available_now: bool = True):
     """Landed payment updates: normalize and validate, append clean updates
-    once per (payment_id, update_seq), quarantine rejects, and upsert the
+    once per (payment_id, update_seq), quarantine rejects as they landed, and upsert the
     current-status row of every payment a batch touched.
 
     The status of a touched payment is recomputed from all its stored
@@ -126,13 +126,12 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
     stored = KeyedTable(spark, updates_path, ["payment_id", "update_seq"],
                         PAYMENT_UPDATES_SCHEMA, insert_only=True)
     status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA)
-    rejects = KeyedTable(spark, rejects_path,
-                         ["payment_id", "update_seq", "source_file"],
+    rejects = KeyedTable(spark, rejects_path, ["payment_id", "update_seq"],
                          PAYMENT_UPDATES_SCHEMA + ", reason string",
                          insert_only=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects.insert_new(PAY.rejected_updates(batch), batch_id)
+        rejects.insert_new(PAY.landed_rejects(batch), batch_id)
         stored.insert_new(PAY.valid_updates(batch), batch_id)
 
         def merge(_current: DataFrame, touched: DataFrame) -> DataFrame:
@@ -399,7 +398,7 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
     store = KeyedTable(spark, store_path, ["payment_id"],
                        "payment_id string, user_id bigint, "
                        "event_time timestamp, amount decimal(12,2), "
-                       "currency string, update_seq int", insert_only=True)
+                       "currency string, update_seq int")
     alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -410,7 +409,7 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
                        & F.col("currency").isNotNull())
                 .select("payment_id", "user_id", "event_time", "amount",
                         "currency", "update_seq"))
-        store.insert_new(caps, batch_id)
+        store.insert_new(caps, batch_id, order=["update_seq"])
         touched = caps.select("user_id").distinct()
 
         def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
@@ -553,8 +552,9 @@ def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
                              checkpoint: str, available_now: bool = True):
     """Score each captured payment with the saved model as its capture lands,
     upsert (payment_id, score, flagged) into the scores table, and the flagged
-    captures into the alerts table.  `pairs` is the checkout/payment pair table
-    the features look up."""
+    captures into the alerts table.  A payment is scored once: later captures
+    replace nothing.  `pairs` is the checkout/payment pair table the features look
+    up."""
     from brook.plans import fraud
 
     spark = updates.sparkSession
@@ -564,17 +564,19 @@ def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
                         FRAUD_ALERTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        caps = PAY.captured(PAY.valid_updates(batch))
+        caps = PAY.captured(PAY.valid_updates(batch)).join(
+            scores.read().select("payment_id"), "payment_id", "left_anti")
         feats = fraud.features_of(caps, fx, pairs, None)
         scored = materialize(fraud.score(model, feats).select(
             "payment_id", "score",
             (F.col("score") >= F.lit(threshold)).alias("flagged")))
-        scores.upsert(scored, batch_id, lambda _current, new: new)
         first = keep_first(caps, ["payment_id"], ["update_seq"])
         flagged = scored.where("flagged").join(first, "payment_id").select(
             "payment_id", "user_id", F.col("event_time").alias("captured_at"),
             "method", "amount", "currency", "score",
             F.lit(threshold).alias("threshold"))
+        # Alerts go first: a batch that stopped between the two is scored again.
         alerts.upsert(flagged, batch_id, lambda _current, new: new)
+        scores.upsert(scored, batch_id, lambda _current, new: new)
 
     return _foreach(updates, write, checkpoint, available_now)

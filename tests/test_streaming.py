@@ -62,6 +62,11 @@ def test_payment_stream_restart_equals_batch(spark, scratch, payments_src,
     stored = KeyedTable(spark, out["updates"], ["payment_id", "update_seq"],
                         PAYMENT_UPDATES_SCHEMA).read()
     assert stored.count() == PAY.payment_landing_ingest(spark, sf001).count()
+    rejects = KeyedTable(spark, out["rejects"], ["payment_id", "update_seq"],
+                         PAYMENT_UPDATES_SCHEMA + ", reason string").read()
+    landed = PAY.payment_quarantine(spark, sf001)
+    text = lambda df: sorted(map(str, df.select(landed.columns).collect()))
+    assert text(rejects) == text(landed)
 
 
 def test_ingest_stream_restart_equals_batch(spark, scratch, data_root, sf001):
