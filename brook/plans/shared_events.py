@@ -15,8 +15,7 @@ from brook.session import work_dir
 from brook.sources.files import file_stream as stream_files
 from brook.sources.tables import EVENTS_SCHEMA, read_table, table_path
 from brook.streaming import operators as O
-from brook.streaming.sinks import KeyedTable, file_sink, run_to_end
-from brook.streaming.sinks import upsert_sink as upsert_table
+from brook.streaming.sinks import KeyedTable, file_sink, run_to_end, upsert_sink
 
 # Shared events with a UTC event-time column.
 EVENTS_UTC_SCHEMA = ("event_id bigint, ts timestamp, user_id bigint, "
@@ -70,9 +69,10 @@ def newest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert sink keeping each user's newest event by (ts, event_id)."""
     run = work_dir(spark, "events_upsert")
     src = stream_files(spark, table_path(data_dir, "events"), EVENTS_SCHEMA)
-    run_to_end(upsert_table(src, f"{run}/table", f"{run}/checkpoint",
-                            ["user_id"], ["ts", "event_id"], EVENTS_SCHEMA))
-    return KeyedTable(spark, f"{run}/table", ["user_id"], EVENTS_SCHEMA).read()
+    table = KeyedTable(spark, f"{run}/table", ["user_id"], EVENTS_SCHEMA,
+                       [F.desc("ts"), F.desc("event_id")])
+    run_to_end(upsert_sink(src, table, f"{run}/checkpoint"))
+    return table.read()
 
 
 def big_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +189,9 @@ def first_purchase_over_500(spark: SparkSession, data_dir: str,
                               ["user_id", "event_id", "ts", "value"])
     out = O.keyed_process(buys, ["user_id"], fn, FIRST_OVER_SCHEMA,
                           "rows binary")
-    run_to_end(upsert_table(out, f"{run}/out", f"{run}/checkpoint",
-                            ["user_id"], [], FIRST_OVER_SCHEMA))
-    return KeyedTable(spark, f"{run}/out", ["user_id"],
-                      FIRST_OVER_SCHEMA).read()
+    table = KeyedTable(spark, f"{run}/out", ["user_id"], FIRST_OVER_SCHEMA)
+    run_to_end(upsert_sink(out, table, f"{run}/checkpoint"))
+    return table.read()
 
 
 def deduplicated_events(events: DataFrame) -> DataFrame:

@@ -35,9 +35,7 @@ def raw_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                       APP_RECORDS_SCHEMA)
     run_to_end(jobs.archive_records_stream(src, f"{run}/archive",
                                            f"{run}/checkpoint"))
-    return KeyedTable(spark, f"{run}/archive",
-                      ["topic", "partition", "offset"],
-                      jobs.ARCHIVE_SCHEMA).read()
+    return jobs.archived_records(spark, f"{run}/archive")
 
 
 def _score_captures(spark: SparkSession, data_dir: str) -> str:

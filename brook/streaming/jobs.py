@@ -63,34 +63,39 @@ def _foreach(df: DataFrame, fn, checkpoint: str, available_now: bool = True):
     return w.start()
 
 
+def event_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The event table, in folders by event date."""
+    return KeyedTable(spark, path, ["event_id"], EVENT_TABLE_SCHEMA,
+                      ["record_time", "partition", "offset"], part="event_date")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["partition", "offset"], QUARANTINE_SCHEMA, ["batch"])
+
+
 def ingest_app_events_stream(records: DataFrame, table_path: str,
                              quarantine_path: str, checkpoint: str,
                              available_now: bool = True):
     """Decode, validate and deduplicate a topic stream into the event table
     (partitioned by event date) and the quarantine table.
 
-    Each micro-batch is checked once; a valid event is inserted if its event_id
-    is not in the table yet, or takes the place of a later delivery by
-    (timestamp, partition, offset), and rejects are inserted if their
-    (partition, offset) is new.  So replayed batches and redeliveries at any
-    delay and in any order leave one row per event, from its earliest delivery.
+    Each micro-batch is checked once.  Of an event that was delivered more than
+    once the tables show the earliest delivery by (timestamp, partition, offset),
+    at any delay and in any order, and of a reject one row per (partition, offset).
     """
-    spark = records.sparkSession
-    table = KeyedTable(spark, table_path, ["event_id"], EVENT_TABLE_SCHEMA)
-    quarantine = KeyedTable(spark, quarantine_path, ["partition", "offset"],
-                            QUARANTINE_SCHEMA, insert_only=True)
+    table = event_table(records.sparkSession, table_path)
+    quarantine = quarantine_table(records.sparkSession, quarantine_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = E.checked_records(batch).persist()
         try:
             first = E.valid_events(batch).withColumn(
                 "event_date", F.to_date("event_time"))
-            table.insert_new(first, batch_id, ["event_date"],
-                             order=["record_time", "partition", "offset"])
+            table.append(first, batch_id)
             bad = (checked.where(F.col("reason").isNotNull())
                    .select("partition", "offset", "timestamp", "key", "value",
                            "reason"))
-            quarantine.insert_new(bad, batch_id)
+            quarantine.append(bad, batch_id)
         finally:
             checked.unpersist()
 
@@ -99,17 +104,17 @@ def ingest_app_events_stream(records: DataFrame, table_path: str,
 
 def archive_records_stream(records: DataFrame, archive_path: str,
                            checkpoint: str, available_now: bool = True):
-    """Archive every message unchanged, once per (topic, partition, offset),
-    in folders partitioned by the UTC date of its timestamp."""
-    spark = records.sparkSession
-    archive = KeyedTable(spark, archive_path, ["topic", "partition", "offset"],
-                         ARCHIVE_SCHEMA, insert_only=True)
+    """Archive every message unchanged in folders by the UTC date of its timestamp.
+    `archived_records` reads them."""
+    return file_sink(records.withColumn("record_date", F.to_date("timestamp")),
+                     archive_path, checkpoint, ["record_date"], available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("record_date", F.to_date("timestamp"))
-        archive.insert_new(rows, batch_id, ["record_date"])
 
-    return _foreach(records, write, checkpoint, available_now)
+def archived_records(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive, with each (topic, partition, offset) once, also where the source
+    delivered it again."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).dropDuplicates(
+        ["topic", "partition", "offset"])
 
 
 def payment_updates_stream(updates: DataFrame, updates_path: str,
@@ -123,26 +128,29 @@ def payment_updates_stream(updates: DataFrame, updates_path: str,
     updates, so late lower updates never win and replays change nothing.
     """
     spark = updates.sparkSession
-    stored = KeyedTable(spark, updates_path, ["payment_id", "update_seq"],
-                        PAYMENT_UPDATES_SCHEMA, insert_only=True)
+    stored = updates_table(spark, updates_path)
     status = KeyedTable(spark, status_path, ["payment_id"], STATUS_SCHEMA)
-    rejects = KeyedTable(spark, rejects_path, ["payment_id", "update_seq"],
-                         PAYMENT_UPDATES_SCHEMA + ", reason string",
-                         insert_only=True)
+    rejects = rejects_table(spark, rejects_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects.insert_new(PAY.landed_rejects(batch), batch_id)
-        stored.insert_new(PAY.valid_updates(batch), batch_id)
+        valid = PAY.valid_updates(batch)
+        rejects.append(PAY.landed_rejects(batch), batch_id)
+        stored.append(valid, batch_id)
+        status.append(PAY.current_status(stored.find(valid)), batch_id)
 
-        def merge(_current: DataFrame, touched: DataFrame) -> DataFrame:
-            ids = touched.select("payment_id").distinct()
-            mine = stored.read().join(ids, "payment_id", "left_semi")
-            return PAY.current_status(mine).select(*[
-                c.split()[0] for c in STATUS_SCHEMA.split(", ")])
+    return _foreach(updates, write, checkpoint, available_now)
 
-        status.upsert(PAY.valid_updates(batch), batch_id, merge)
 
-    return _foreach(updates, write, checkpoint, available_now)
+def updates_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Clean payment updates; of a re-delivered one the earliest copy."""
+    return KeyedTable(spark, path, ["payment_id", "update_seq"], PAYMENT_UPDATES_SCHEMA,
+                      ["received_at", "source_file"])
+
+
+def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Rejected payment updates as they landed; of a re-delivered one the earliest copy."""
+    return KeyedTable(spark, path, ["payment_id", "update_seq"],
+                      PAYMENT_UPDATES_SCHEMA + ", reason string", ["received_at", "source_file"])
 
 
 def recompute_touched_stream(events: DataFrame, source_table: KeyedTable,
@@ -160,21 +168,16 @@ def recompute_touched_stream(events: DataFrame, source_table: KeyedTable,
     def write(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(*[c.alias(f"_key_{n}")
                               for n, c in key_cols.items()]).distinct()
-        src = source_table.read()
+        days = None
         if date_col:
             # A micro-batch spans few days: this list is small.
-            days = [r[0] for r in batch.select(F.to_date("event_time"))
-                    .distinct().collect()]
-            src = src.where(F.col(date_col).isin(days))
+            days = F.col(date_col).isin([r[0] for r in batch.select(
+                F.to_date("event_time")).distinct().collect()])
+        src = source_table.read(days)
         tagged = src.select("*", *[c.alias(f"_key_{n}")
                                    for n, c in key_cols.items()])
         mine = tagged.join(keys, keys.columns, "left_semi").drop(*keys.columns)
-
-        def merge(_current: DataFrame, _batch: DataFrame) -> DataFrame:
-            return compute(mine)
-
-        touched = keys.select(*[F.col(f"_key_{n}").alias(n) for n in key_cols])
-        target.upsert(touched, batch_id, merge)
+        target.append(compute(mine), batch_id)
 
     return _foreach(events, write, checkpoint, available_now)
 
@@ -339,30 +342,22 @@ def user_profile_merge_stream(changes: DataFrame, snapshot: DataFrame,
                      "lsn bigint, op string, user_id bigint, "
                      "changed_at timestamp, email string, "
                      "display_name string, country string, segment string, "
-                     "marketing_opt_in boolean", insert_only=True)
+                     "marketing_opt_in boolean", ["batch"], lookup="user_id")
     users = KeyedTable(spark, users_path, ["user_id"],
                        USERS_SCHEMA + ", deleted boolean")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.insert_new(batch, batch_id)
+        log.append(batch, batch_id)
         touched = batch.select("user_id").distinct()
-
-        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
-            mine = log.read().join(touched, "user_id", "left_semi")
-            snap = snapshot.join(touched, "user_id", "left_semi")
-            alive = merge_changes(snap, mine).withColumn("deleted",
-                                                         F.lit(False))
-            gone = (touched.join(alive.select("user_id"), "user_id",
-                                 "left_anti")
-                    .select("user_id", *[F.lit(None).alias(f)
-                                         for f in PROFILE_FIELDS],
-                            F.lit(None).cast("timestamp").alias("signup_at"),
-                            F.lit(None).cast("boolean").alias("is_test"),
-                            F.lit(None).cast("bigint").alias("last_lsn"),
-                            F.lit(True).alias("deleted")))
-            return alive.unionByName(gone, allowMissingColumns=True)
-
-        users.upsert(touched, batch_id, merge)
+        snap = snapshot.join(touched, "user_id", "left_semi")
+        alive = merge_changes(snap, log.find(touched)).withColumn("deleted", F.lit(False))
+        gone = (touched.join(alive.select("user_id"), "user_id", "left_anti")
+                .select("user_id", *[F.lit(None).alias(f) for f in PROFILE_FIELDS],
+                        F.lit(None).cast("timestamp").alias("signup_at"),
+                        F.lit(None).cast("boolean").alias("is_test"),
+                        F.lit(None).cast("bigint").alias("last_lsn"),
+                        F.lit(True).alias("deleted")))
+        users.append(alive.unionByName(gone, allowMissingColumns=True), batch_id)
 
     return _foreach(changes, write, checkpoint, available_now)
 
@@ -398,7 +393,7 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
     store = KeyedTable(spark, store_path, ["payment_id"],
                        "payment_id string, user_id bigint, "
                        "event_time timestamp, amount decimal(12,2), "
-                       "currency string, update_seq int")
+                       "currency string, update_seq int", ["update_seq"])
     alerts = KeyedTable(spark, alerts_path, ["user_id"], ALERTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -409,41 +404,16 @@ def spend_alerts_stream(captures: DataFrame, fx: DataFrame, store_path: str,
                        & F.col("currency").isNotNull())
                 .select("payment_id", "user_id", "event_time", "amount",
                         "currency", "update_seq"))
-        store.insert_new(caps, batch_id, order=["update_seq"])
+        store.append(caps, batch_id)
         touched = caps.select("user_id").distinct()
-
-        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
-            mine = store.read().join(touched, "user_id", "left_semi")
-            eur = to_eur(mine, fx, "event_time").where(
-                F.col("amount_eur").isNotNull())
-            return first_crossing(eur, SPEND_ALERT_EUR)
-
-        alerts.upsert(touched, batch_id, merge)
+        # A payment counts with its first capture, whose user another may not have.
+        mine = store.read().join(touched, "user_id", "left_semi")
+        eur = to_eur(mine, fx, "event_time").where(F.col("amount_eur").isNotNull())
+        alerts.append(first_crossing(eur, SPEND_ALERT_EUR), batch_id)
 
     return _foreach(captures, write, checkpoint, available_now)
 
 
-class ErasureLog:
-    """Users whose events must disappear from the event table.
-
-    Erasure is logical and in place for readers: the ids are appended to a
-    small log (idempotently, once per user) and `apply` drops their rows from
-    any read of the table, including rows that arrive after the erasure.
-    `KeyedTable.compact(keep=log.apply)` then writes the table without them;
-    the old files are left for the operator to delete.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["user_id"], "user_id bigint",
-                                insert_only=True)
-
-    def add(self, user_ids: DataFrame, batch_id: int) -> None:
-        self.table.insert_new(user_ids.select("user_id"), batch_id)
-
-    def apply(self, events: DataFrame) -> DataFrame:
-        return events.join(self.table.read(), "user_id", "left_anti")
-
-
 DISPUTE_SCHEMA = (
     "payment_id string, status string, amount decimal(12,2), "
     "currency string, n_chargebacks bigint, disputed_amount decimal(18,2), "
@@ -463,26 +433,18 @@ def chargeback_attach_stream(chargebacks: DataFrame, status: DataFrame,
                        "chargeback_id bigint, payment_id string, "
                        "reported_at timestamp, reason_code string, "
                        "amount decimal(12,2), currency string",
-                       insert_only=True)
+                       ["batch"], lookup="payment_id")
     disputes = KeyedTable(spark, disputes_path, ["payment_id"],
                           DISPUTE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.insert_new(batch, batch_id)
-        touched = batch.select("payment_id").distinct()
-
-        def merge(_current: DataFrame, _b: DataFrame) -> DataFrame:
-            cb = store.read().join(touched, "payment_id", "left_semi")
-            agg = cb.groupBy("payment_id").agg(
-                F.count(F.lit(1)).alias("n_chargebacks"),
-                F.sum("amount").cast("decimal(18,2)").alias("disputed_amount"),
-                F.min("reported_at").alias("first_reported_at"))
-            return status.join(agg, "payment_id").select(
-                "payment_id", "status", "amount", "currency",
-                "n_chargebacks", "disputed_amount", "first_reported_at",
-                (F.col("n_chargebacks") > 0).alias("disputed"))
-
-        disputes.upsert(touched, batch_id, merge)
+        store.append(batch, batch_id)
+        agg = store.find(batch).groupBy("payment_id").agg(
+            F.count(F.lit(1)).alias("n_chargebacks"),
+            F.sum("amount").cast("decimal(18,2)").alias("disputed_amount"),
+            F.min("reported_at").alias("first_reported_at"))
+        disputes.append(status.join(agg, "payment_id").withColumn(
+            "disputed", F.lit(True)), batch_id)
 
     return _foreach(chargebacks, write, checkpoint, available_now)
 
@@ -508,17 +470,20 @@ def republish_stream(events: DataFrame, users: DataFrame, products: DataFrame,
     per event_id across restarts and replays."""
     from brook.plans.topics import enriched_messages
 
-    spark = events.sparkSession
-    out = KeyedTable(spark, out_path, ["event_id"],
-                     "event_id string, key binary, value binary, "
-                     "topic string", insert_only=True)
+    out = messages_table(events.sparkSession, out_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out.insert_new(enriched_messages(batch, users, products), batch_id)
+        out.append(enriched_messages(batch, users, products), batch_id)
 
     return _foreach(events, write, checkpoint, available_now)
 
 
+def messages_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Republished messages, the first of each event."""
+    return KeyedTable(spark, path, ["event_id"],
+                      "event_id string, key binary, value binary, topic string", ["batch"])
+
+
 def stalled_payments_stream(updates: DataFrame, alerts_path: str, checkpoint: str,
                             delay: str = "1 minute", available_now: bool = True):
     """Write an alert when a created payment has no outcome 30 minutes after it was
@@ -565,7 +530,8 @@ def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         caps = PAY.captured(PAY.valid_updates(batch)).join(
-            scores.read().select("payment_id"), "payment_id", "left_anti")
+            scores.read(F.col("batch") < batch_id).select("payment_id"),
+            "payment_id", "left_anti")
         feats = fraud.features_of(caps, fx, pairs, None)
         scored = materialize(fraud.score(model, feats).select(
             "payment_id", "score",
@@ -575,8 +541,7 @@ def fraud_scoring_stream_job(updates: DataFrame, fx: DataFrame,
             "payment_id", "user_id", F.col("event_time").alias("captured_at"),
             "method", "amount", "currency", "score",
             F.lit(threshold).alias("threshold"))
-        # Alerts go first: a batch that stopped between the two is scored again.
-        alerts.upsert(flagged, batch_id, lambda _current, new: new)
-        scores.upsert(scored, batch_id, lambda _current, new: new)
+        alerts.append(flagged, batch_id)
+        scores.append(scored, batch_id)
 
     return _foreach(updates, write, checkpoint, available_now)

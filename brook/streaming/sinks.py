@@ -1,26 +1,17 @@
 """Streaming sinks that survive restarts.
 
 `file_sink` appends with Spark's own commit log: a restarted query neither
-loses nor repeats files.
-
-`KeyedTable` is an upsert table on plain Parquet, which has no MERGE.  Each
-micro-batch writes the merged rows of the keys it touched into a fresh
-folder `batch=<id>/attempt=<random>` and then a `_committed` marker in it.
-Readers take, per key, the row of the highest committed batch (merge on
-read), using the first committed attempt of each batch.  A batch with a
-committed attempt is skipped, so a replayed batch changes nothing; an
-attempt that died before its marker is ignored and the batch is written
-again into a new attempt folder.  Nothing is ever overwritten or deleted.
-`compact` writes the whole table in one piece; reads start from the latest one.
+loses nor repeats files.  `KeyedTable` holds one current row per key on plain
+Parquet files, for jobs that write more than one table from a micro-batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brook.operators.ranking import keep_first, top_k
 
@@ -68,172 +59,84 @@ def read_top_k(spark: SparkSession, path: str,
 
 
 class KeyedTable:
-    """An idempotent upsert table keyed by `keys` (see module docstring)."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: str, insert_only: bool = False):
-        """`insert_only` marks a table written only by `insert_new`, whose
-        keys are unique across batches, so reads skip the latest-row pass."""
-        self.spark, self.path, self.keys, self.schema = (
-            spark, path.rstrip("/"), list(keys), schema)
-        self.insert_only = insert_only
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
-
-    def _new_attempt(self, batch_id: int) -> str:
-        return f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex}"
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _batches(self) -> list[int]:
-        """Ids of all batches with a folder, newest first."""
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(root)]
-        return sorted((int(n[len("batch="):]) for n in names
-                       if n.startswith("batch=")), reverse=True)
-
-    def _committed_attempt(self, batch_id: int) -> tuple[str, bool] | None:
-        """The folder that holds a batch, and whether it is a compaction (which
-        goes before the batch's own rows); None if nothing was committed."""
-        jvm, fs = self._fs()
-        Path = jvm.org.apache.hadoop.fs.Path
-        folder = Path(self._batch_dir(batch_id))
-        if not fs.exists(folder):
-            return None
-        done = sorted(a.getPath().toString() for a in fs.listStatus(folder)
-                      if fs.exists(Path(a.getPath(), "_committed")))
-        whole = [a for a in done if fs.exists(Path(a, "_compaction"))]
-        return ((whole or done)[0], bool(whole)) if done else None
-
-    def _mark(self, attempt: str, compaction: bool = False) -> None:
-        jvm, fs = self._fs()
-        if compaction:
-            fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_compaction"),
-                      False).close()
-        marker = jvm.org.apache.hadoop.fs.Path(attempt, "_committed")
-        fs.create(marker, False).close()
-
-    def _live_attempts(self) -> dict[int, str]:
-        """Batch id -> its folder, from the latest compaction on: a compaction
-        holds the whole table as of its batch, so older folders are neither
-        read nor listed."""
-        live = {}
-        for batch_id in self._batches():
-            found = self._committed_attempt(batch_id)
-            if found:
-                live[batch_id] = found[0]
-                if found[1]:
-                    break
-        return live
-
-    def _rows(self) -> DataFrame:
-        """All live rows with the `_batch` that wrote them."""
-        attempts = self._live_attempts()
-        empty = self.spark.createDataFrame([], self.schema)
-        if not attempts:
-            return empty.withColumn("_batch", F.lit(0).cast("long"))
-        paths = [attempts[i] for i in sorted(attempts)]
-        df = self.spark.read.option("basePath", self.path).parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType)
-                           for f in empty.schema.fields],
-                         F.col("batch").cast("long").alias("_batch"))
-
-    def read(self) -> DataFrame:
-        """Current table: per key, the row of the latest committed batch."""
-        df = self._rows()
-        if self.insert_only:
-            return df.drop("_batch")
-        return keep_first(df, self.keys, [F.col("_batch").desc()]).drop(
-            "_batch")
-
-    def upsert(self, batch: DataFrame, batch_id: int,
-               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge one micro-batch: `merge(current_rows_of_touched_keys, batch)`
-        returns the new rows of the touched keys."""
-        if self._committed_attempt(batch_id):
-            return
-        touched = batch.select(*self.keys).distinct()
-        current = self.read().join(touched, self.keys, "left_semi")
-        self._write(merge(current, batch), batch_id, ())
-
-    def insert_new(self, batch: DataFrame, batch_id: int,
-                   partition_by: Sequence[str] = (),
-                   order: Sequence[str] = ()) -> None:
-        """Append the rows of one micro-batch whose keys are not in the table
-        yet (one row per key).  With `order`, a row that comes before the
-        stored one of its key in that order takes its place, so the table does
-        not depend on which arrived first; it must not be `insert_only`."""
-        if self._committed_attempt(batch_id):
-            return
-        fresh = (keep_first(batch, self.keys, list(order)) if order
-                 else batch.dropDuplicates(self.keys))
-        existing = self._rows()
-        for c in partition_by:
-            # A key always falls in the same partition (a record's date), so
-            # only the partitions this batch touches are read; their values are
-            # few per micro-batch.
-            vals = [r[0] for r in fresh.select(c).distinct().collect()]
-            existing = existing.where(F.col(c).isin(vals))
-        if order:
-            place = F.struct(*order)
-            stored = existing.groupBy(*self.keys).agg(
-                F.min(place).alias("_stored"))
-            fresh = fresh.join(stored, self.keys, "left").where(
-                F.col("_stored").isNull() | (place < F.col("_stored"))).drop(
-                "_stored")
-        else:
-            fresh = fresh.join(existing.select(*self.keys), self.keys,
-                               "left_anti")
-        self._write(fresh, batch_id, partition_by)
-
-    def _write(self, rows: DataFrame, batch_id: int,
-               partition_by: Sequence[str], compaction: bool = False) -> None:
-        w = rows.write
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        attempt = self._new_attempt(batch_id)
-        w.parquet(attempt)
-        self._mark(attempt, compaction)
-
-    def compact(self, partition_by: Sequence[str] = (),
-                keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
-                ) -> None:
-        """Write the current table, or what `keep` leaves of it, in one piece
-        beside its newest batch; later reads start from it.  A job of its own,
-        run as often as reads should be short: a stream may go on writing
-        later batches meanwhile.  `partition_by` is that of the inserts."""
-        live = self._live_attempts()
-        if live:
-            self._write(keep(self.read()), max(live), partition_by, True)
-
-
-def upsert_sink(df: DataFrame, path: str, checkpoint: str,
-                keys: Sequence[str], order_by: Sequence[str], schema: str,
-                available_now: bool = True):
-    """Keep the newest row per key (largest `order_by`) in a `KeyedTable`;
-    replaying a batch changes nothing.  Without `order_by` the row of the
-    latest micro-batch is kept, which may hold a key once."""
-    table = KeyedTable(df.sparkSession, path, keys, schema)
+    """One current row per key, on Parquet files that Spark only appends to.
+
+    Rows carry the number of the micro-batch that wrote them.  Readers take, per key,
+    the first row in `order`, by default that of the newest batch.  A batch that runs
+    again after a failure appends the same rows again, which changes nothing; so all
+    batches of a table come from one checkpoint.
+
+    Rows lie in folders by a hash of the column `lookup`, so that `find` reads only the
+    folders of what it looks for, or by the column `part`.  Either must have the same
+    value in all rows of a key.
+    """
+
+    #: Folders by hash.
+    BUCKETS = 16
+    #: Parts that a batch's rows of one folder are written in, so that no task
+    #: writes all rows of a frequent value.
+    SHARES = 4
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str,
+                 order: Sequence[str | Column] = (), lookup: str | None = None,
+                 part: str | None = None):
+        self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
+        self.fields = StructType.fromDDL(schema).fields
+        self.order = list(order) or [F.desc("batch")]
+        self.lookup, self.part = lookup or self.keys[0], part
+        self.folder = part or "bucket"
+        self.stored = f"{schema}, batch bigint" + ("" if part else ", bucket int")
+        spark.createDataFrame([], self.stored).write.mode("ignore").partitionBy(
+            self.folder).parquet(path)
+
+    def _bucket(self) -> Column:
+        kind = next(f.dataType for f in self.fields if f.name == self.lookup)
+        return F.pmod(F.hash(F.col(self.lookup).cast(kind)), F.lit(self.BUCKETS))
+
+    def _current(self, only: Column | None) -> DataFrame:
+        rows = self.spark.read.schema(self.stored).parquet(self.path)
+        return keep_first(rows if only is None else rows.where(only), self.keys, self.order)
+
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows.  `only` is a condition on the stored rows, including their
+        `batch`, that comes before the choice of a key's row."""
+        return self._current(only).select(*[f.name for f in self.fields])
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose `lookup` value is in `wanted`."""
+        values = wanted.select(self.lookup).distinct()
+        # At most one number for each folder.
+        spots = [row[0] for row in values.select(self._bucket()).distinct().collect()]
+        return self.read(F.col("bucket").isin(spots)).join(values, self.lookup, "left_semi")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch."""
+        self._write(rows.withColumn("batch", F.lit(batch_id)), self.path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.fields],
+                           F.col("batch").cast("long"))
+        if not self.part:
+            share = F.pmod(F.xxhash64(*self.keys), F.lit(self.SHARES))
+            rows = rows.withColumn("bucket", self._bucket()).repartition("bucket", share)
+        rows.write.mode("append").partitionBy(self.folder).parquet(path)
+
+    def rewrite(self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+                ) -> KeyedTable:
+        """Write the current rows, or what `keep` leaves of them, as a table in a new
+        folder, which is then read faster.  The stream must stand still meanwhile, and
+        can go on there from its checkpoint.  The old folder stays."""
+        self._write(keep(self._current(None)), path)
+        return KeyedTable(self.spark, path, self.keys, self.schema, self.order, self.lookup,
+                          self.part)
+
+
+def upsert_sink(df: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True):
+    """Start writing `df` to a table that keeps one row per key, by the table's order."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def merge(current: DataFrame, b: DataFrame) -> DataFrame:
-            if not order_by:
-                return b
-            both = current.unionByName(b.select(*current.columns))
-            return keep_first(both, list(keys),
-                              [F.col(c).desc() for c in order_by])
-
-        table.upsert(batch, batch_id, merge)
-
-    w = df.writeStream.foreachBatch(write).option("checkpointLocation",
-                                                  checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+        rows = batch.withColumn("batch", F.lit(batch_id))
+        table.append(keep_first(rows, table.keys, table.order), batch_id)
+
+    query = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()

@@ -59,11 +59,9 @@ def test_payment_stream_restart_equals_batch(spark, scratch, payments_src,
     batch = PAY.payment_status_table(spark, sf001)
     cols = batch.columns
     assert _sorted(status, cols) == _sorted(batch, cols)
-    stored = KeyedTable(spark, out["updates"], ["payment_id", "update_seq"],
-                        PAYMENT_UPDATES_SCHEMA).read()
+    stored = jobs.updates_table(spark, out["updates"]).read()
     assert stored.count() == PAY.payment_landing_ingest(spark, sf001).count()
-    rejects = KeyedTable(spark, out["rejects"], ["payment_id", "update_seq"],
-                         PAYMENT_UPDATES_SCHEMA + ", reason string").read()
+    rejects = jobs.rejects_table(spark, out["rejects"]).read()
     landed = PAY.payment_quarantine(spark, sf001)
     text = lambda df: sorted(map(str, df.select(landed.columns).collect()))
     assert text(rejects) == text(landed)
@@ -84,18 +82,16 @@ def test_ingest_stream_restart_equals_batch(spark, scratch, data_root, sf001):
     run()
     _land(src_file, landing, 6, "timestamp", 3, 6)
     run()
-    got = KeyedTable(spark, table, ["event_id"], jobs.EVENT_TABLE_SCHEMA).read()
+    ev_table = jobs.event_table(spark, table)
+    got = ev_table.read()
     want = E.ingest_app_events(spark, sf001)
     assert _sorted(got, ["event_id", "offset", "partition"]) == _sorted(
         want, ["event_id", "offset", "partition"])
-    q = KeyedTable(spark, quarantine, ["partition", "offset"],
-                   jobs.QUARANTINE_SCHEMA).read()
+    q = jobs.quarantine_table(spark, quarantine).read()
     assert q.count() == E.quarantine_app_records(spark, sf001).count()
 
     # Hourly metrics kept up to date from the event table, as a stream.
-    ev_table = KeyedTable(spark, table, ["event_id"], jobs.EVENT_TABLE_SCHEMA)
-    ev_stream = spark.readStream.schema(
-        jobs.EVENT_TABLE_SCHEMA + ", batch bigint").parquet(table)
+    ev_stream = spark.readStream.schema(jobs.EVENT_TABLE_SCHEMA).parquet(table)
     run_to_end(jobs.hourly_metrics_stream(ev_stream, ev_table,
                                           f"{scratch}/hourly",
                                           f"{scratch}/hourly_ckpt"))
@@ -121,13 +117,11 @@ def test_archive_restart_keeps_each_record_once(spark, scratch, data_root):
     run()
     _land(src_file, landing, 4, "timestamp", 2, 4)
     run()
-    got = KeyedTable(spark, archive, ["topic", "partition", "offset"],
-                     jobs.ARCHIVE_SCHEMA).read()
-    raw = spark.read.parquet(src_file)
-    assert got.count() == raw.select("topic", "partition",
-                                     "offset").distinct().count()
-    assert got.groupBy("topic", "partition", "offset").count().where(
-        "count > 1").count() == 0
+    got = jobs.archived_records(spark, archive).drop("record_date")
+    raw = spark.read.schema(APP_RECORDS_SCHEMA).parquet(src_file).dropDuplicates(
+        ["topic", "partition", "offset"]).select(*got.columns)
+    text = lambda df: sorted(map(str, df.collect()))
+    assert text(got) == text(raw)
 
 
 def test_payment_file_stream_delivers_exact_rows(spark, sf001):
@@ -263,18 +257,24 @@ def test_spend_alerts_stream_equals_batch(spark, scratch, payments_src,
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
-def test_erasure_log_removes_users_idempotently(spark, scratch, sf001):
-    from brook.plans.users import erased_user_ids, gdpr_user_erasure
+def test_erasure_follows_the_change_log(spark, scratch, sf001):
+    from brook.plans.users import erase_users, erased_user_ids, gdpr_user_erasure
 
-    log = jobs.ErasureLog(spark, f"{scratch}/erased")
     changes = read_table(spark, sf001, "profile_changes")
-    log.add(erased_user_ids(changes), 0)
-    log.add(erased_user_ids(changes), 1)
-    ev = E.ingest_app_events(spark, sf001)
-    got = log.apply(ev)
+    events = E.load_valid_events(spark, sf001).withColumn("event_date", F.to_date("event_time"))
+    table = jobs.event_table(spark, f"{scratch}/events")
+    table.append(events, 0)
+    erased = table.rewrite(f"{scratch}/erased", lambda rows: erase_users(rows, changes))
     want = gdpr_user_erasure(spark, sf001)
-    assert _sorted(got, ["event_id"]) == _sorted(want, ["event_id"])
-    assert log.table.read().count() == erased_user_ids(changes).count()
+    assert _sorted(erased.read(), ["event_id"]) == _sorted(want, ["event_id"])
+    # Someone who signs up again is a user like any other from then on.
+    back = events.join(erased_user_ids(changes), "user_id", "left_semi").first()["user_id"]
+    again = changes.where(F.col("user_id") == back).limit(1).withColumns({
+        "lsn": F.lit(1 << 40), "op": F.lit("c")})
+    erased.append(events.where(F.col("user_id") == back), 1)
+    for log, count in ((changes, 0), (changes.unionByName(again), 1)):
+        rows = erase_users(erased.read(), log).where(F.col("user_id") == back)
+        assert (rows.count() > 0) == bool(count)
 
 
 def test_chargeback_attach_stream_equals_batch(spark, scratch, data_root,
@@ -314,34 +314,42 @@ def test_republish_stream_once_per_event(spark, scratch, data_root, sf001):
     for _ in range(2):  # the second run replays nothing
         run_to_end(jobs.republish_stream(src, users, products,
                                          f"{scratch}/out", f"{scratch}/ckpt"))
-    got = KeyedTable(spark, f"{scratch}/out", ["event_id"],
-                     "event_id string, key binary, value binary, "
-                     "topic string", insert_only=True).read()
+    got = jobs.messages_table(spark, f"{scratch}/out").read()
     want = enriched_event_republish(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
 
 
-def test_keyed_table_ignores_dead_attempts_and_replays(spark, scratch):
+def test_keyed_table_counts_a_repeated_batch_once(spark, scratch):
     schema = "k int, v string"
-    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
-    # An attempt that died before committing: its rows must never show.
-    spark.createDataFrame([(1, "junk")], schema).write.parquet(
-        f"{scratch}/t/batch=000000000000/attempt=dead")
-    assert t.read().count() == 0
-
-    def take_batch(_current, batch):
-        return batch
-
-    t.upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0,
-             take_batch)
-    t.upsert(spark.createDataFrame([(1, "replayed")], schema), 0, take_batch)
-    t.upsert(spark.createDataFrame([(2, "b2")], schema), 1, take_batch)
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
-                                                           (2, "b2")]
-    t.compact()
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"),
-                                                           (2, "b2")]
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
+    assert rows(table.read()) == []
+    frame = lambda *data: spark.createDataFrame(list(data), schema)
+    table.append(frame((1, "a"), (2, "b"), (None, "n")), 0)
+    # A batch that died halfway has left a part of its rows, and runs again.
+    table.append(frame((2, "b2")), 1)
+    table.append(frame((2, "b2"), (3, "c")), 1)
+    want = [(1, "a"), (2, "b2"), (3, "c")]
+    assert rows(table.read(F.col("k").isNotNull())) == want
+    assert table.read().count() == 4
+    short = table.rewrite(f"{scratch}/short", lambda df: df.where("k <> 3"))
+    assert rows(short.read()) == want[:2]
+    short.append(frame((1, "a3")), 2)
+    assert rows(short.read()) == [(1, "a3"), (2, "b2")]
+
+
+def test_keyed_table_looks_only_where_rows_lie(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], "k int, user bigint", lookup="user")
+    for batch in range(2):
+        table.append(spark.range(1000).selectExpr("cast(id as int) k", "id % 100 as user"), batch)
+    # The column has another type here, which must not lead to another folder.
+    found = table.find(spark.createDataFrame([(7,)], "user int"))
+    assert sorted(r["k"] for r in found.collect()) == list(range(7, 1000, 100))
+    read = {os.path.dirname(f) for f in found.inputFiles()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(read) > 10 and "PartitionFilters: [" in plan and "bucket" in plan.split(
+        "PartitionFilters: [")[1].split("]")[0]
 
 
 def test_late_and_repeated_events_in_append_mode(spark, scratch):
@@ -424,38 +432,16 @@ def test_interval_left_join_stream_equals_batch(spark, scratch, sf001):
         F.col("purchase_id").isNull()).count()
 
 
-def test_keyed_table_compaction_bounds_reads(spark, scratch):
-    schema = "k int, v int"
-    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
-
-    def newest(current, batch):
-        both = current.unionByName(batch)
-        return both.groupBy("k").agg(F.max("v").alias("v"))
-
-    want = {}
-    for b in range(10):
-        rows = [(b % 4, b), (10 + b, b)]
-        for k, v in rows:
-            want[k] = max(v, want.get(k, v))
-        t.upsert(spark.createDataFrame(rows, schema), b, newest)
-        if b % 3 == 2:
-            t.compact()
-        assert len(t._live_attempts()) <= 3
-    assert dict(tuple(r) for r in t.read().collect()) == want
-
-
 def test_earlier_delivery_in_a_later_batch_takes_the_place(spark, scratch):
     schema = "k int, at int, v string, day int"
-    t = KeyedTable(spark, f"{scratch}/t", ["k"], schema)
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], schema, ["at"], part="day")
     for b, rows in enumerate([[(1, 20, "later", 1), (2, 5, "only", 2)],
                               [(1, 3, "first", 1), (1, 4, "second", 1)],
                               [(1, 9, "third", 1)]]):
-        t.insert_new(spark.createDataFrame(rows, schema), b, ["day"],
-                     order=["at"])
-    assert sorted(tuple(r) for r in t.read().collect()) == [
+        table.append(spark.createDataFrame(rows, schema), b)
+    assert sorted(tuple(r) for r in table.read().collect()) == [
         (1, 3, "first", 1), (2, 5, "only", 2)]
-    t.compact(["day"], keep=lambda rows: rows.where("k <> 2"))
-    assert [tuple(r) for r in t.read().collect()] == [(1, 3, "first", 1)]
+    assert [tuple(r) for r in table.read(F.col("day") == 2).collect()] == [(2, 5, "only", 2)]
 
 
 def test_threshold_crossing_does_not_depend_on_file_order(spark, scratch,
