@@ -212,3 +212,52 @@ def first_crossing(eur: DataFrame, threshold: float) -> DataFrame:
     return first.select("user_id", "payment_id",
                         F.col("event_time").alias("alert_time"), "total_eur",
                         "n_payments")
+
+
+RECOVERY_SECONDS = 86400
+
+
+def payment_recovery(valid: DataFrame) -> DataFrame:
+    """Each failed payment with `retried` and `seconds`: whether its user began another
+    payment within a day, and how long it took until such a payment was captured.
+
+    Only payments of one user that lie within a day of each other meet."""
+    owners = current_status(valid).select("payment_id", F.col("user_id").alias("owner"))
+    failed = keep_first(valid.where(F.col("status") == "failed"), ["payment_id"],
+                        ["update_seq"]).select(
+        "payment_id", "failure_reason", "method", F.col("event_time").alias("failed_at"))
+    failed = materialize(failed.join(owners, "payment_id"))
+    times = valid.where(F.col("status").isin("created", "captured")).groupBy("payment_id").agg(
+        *[F.array_sort(F.collect_set(F.when(F.col("status") == status, F.col("event_time"))))
+          .alias(status) for status in ("created", "captured")])
+    began = times.join(owners, "payment_id").select(
+        "owner", F.col("payment_id").alias("retry"), "captured",
+        F.explode("created").alias("created_at"))
+    in_time = lambda at: (at > F.col("failed_at")) & (
+        at <= F.col("failed_at") + F.make_dt_interval(secs=F.lit(RECOVERY_SECONDS)))
+    retries = interval_join(failed.select("payment_id", "owner", "failed_at"), began, ["owner"],
+                            "failed_at", "created_at", RECOVERY_SECONDS).where(
+        (F.col("retry") != F.col("payment_id")) & in_time(F.col("created_at")))
+    made_good = retries.groupBy("payment_id").agg(
+        F.min(F.array_min(F.filter("captured", in_time))).alias("captured_at"),
+        F.lit(True).alias("retried"))
+    return failed.join(made_good, "payment_id", "left").select(
+        "payment_id", "failure_reason", "method", F.coalesce("retried", F.lit(False)).alias("retried"),
+        ((F.unix_micros("captured_at") - F.unix_micros("failed_at")) / 1e6).alias("seconds"))
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failure reason and method, how many failed payments users make good within
+    a day, and how fast."""
+    # A struct, since groups without a method must meet too.
+    group = F.struct(F.coalesce("failure_reason", F.lit("unknown")).alias("failure_reason"),
+                     "method").alias("kind")
+    rows = materialize(payment_recovery(load_valid_updates(spark, data_dir)).select(
+        group, "retried", "seconds"))
+    counts = rows.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n_failed"), F.count_if("retried").alias("n_retried"),
+        F.count("seconds").alias("n_recovered"))
+    medians = nearest_rank(rows, ["kind"], "seconds", {"median_seconds": 0.5})
+    return counts.join(medians.drop("n"), "kind", "left").select(
+        "kind.*", "n_failed", "n_retried", "n_recovered",
+        (F.col("n_recovered") / F.col("n_failed")).alias("recovery_rate"), "median_seconds")

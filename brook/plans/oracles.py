@@ -180,16 +180,16 @@ cap_amount AS (
     FROM captures GROUP BY payment_id
 ),
 parts AS (
-    SELECT event_time AS t, amount, currency, 'captured' AS kind
+    SELECT payment_id, event_time AS t, amount, currency, 'captured' AS kind
     FROM captures
     UNION ALL
-    SELECT u.event_time, coalesce(u.amount, ca.a),
+    SELECT u.payment_id, u.event_time, coalesce(u.amount, ca.a),
            CASE WHEN u.amount IS NULL THEN ca.c ELSE u.currency END,
            'refunded'
     FROM valid_updates u LEFT JOIN cap_amount ca USING (payment_id)
     WHERE u.status = 'refunded'
     UNION ALL
-    SELECT reported_at, amount, upper(trim(currency)), 'charged_back'
+    SELECT payment_id, reported_at, amount, upper(trim(currency)), 'charged_back'
     FROM chargebacks
 ),
 conv AS (
@@ -1291,6 +1291,61 @@ FROM hours JOIN peaks USING (hour) GROUP BY hour
 """
 
 
+FAILED_PAYMENT_RECOVERY_SQL = VALID_UPDATES_CTE + """,
+failed AS (
+    SELECT DISTINCT ON (v.payment_id) v.payment_id, s.user_id, v.event_time AS t,
+           coalesce(v.failure_reason, 'unknown') AS failure_reason, v.method
+    FROM valid_updates v JOIN status_rows s USING (payment_id)
+    WHERE v.status = 'failed' ORDER BY v.payment_id, v.update_seq
+),
+tries AS (
+    SELECT f.payment_id, c.payment_id AS retry, f.t
+    FROM failed f JOIN status_rows s ON s.user_id = f.user_id AND s.payment_id <> f.payment_id
+    JOIN valid_updates c ON c.payment_id = s.payment_id AND c.status = 'created'
+     AND c.event_time > f.t AND c.event_time <= f.t + INTERVAL 24 HOURS
+),
+good AS (
+    SELECT r.payment_id, epoch_us(min(c.event_time)) / 1e6 - epoch_us(any_value(r.t)) / 1e6 AS s
+    FROM tries r JOIN captures c ON c.payment_id = r.retry
+     AND c.event_time > r.t AND c.event_time <= r.t + INTERVAL 24 HOURS
+    GROUP BY 1
+)
+SELECT failure_reason, method, count(*) AS n_failed,
+       count(*) FILTER (WHERE payment_id IN (SELECT payment_id FROM tries)) AS n_retried,
+       count(g.s) AS n_recovered, count(g.s) / count(*) AS recovery_rate,
+       round(quantile_disc(g.s, 0.5), 6) AS median_seconds
+FROM failed LEFT JOIN good g USING (payment_id) GROUP BY 1, 2
+"""
+
+# Current users, owners and EUR amounts of payments come from the statements above.
+CUSTOMER_OVERVIEW_SQL = f"""
+WITH current_users AS ({USER_PROFILE_MERGE_SQL}),
+owners AS ({PAYMENT_STATUS_TABLE_SQL}),
+amounts AS ({NET_REVENUE_DAILY_SQL.split("SELECT CAST(t AS DATE) AS day")[0]}
+    SELECT payment_id, kind, eur FROM e),
+active AS ({VALID_EVENTS_CTE}
+    SELECT user_id, count(*) AS n_events,
+           count(*) FILTER (WHERE event_type = 'checkout_started') AS n_checkouts,
+           max(event_time) AS last_event_time
+    FROM valid_events GROUP BY 1),
+money AS (
+    SELECT user_id, count(DISTINCT payment_id) FILTER (WHERE kind = 'captured') AS n_captured,
+           count(*) FILTER (WHERE kind = 'charged_back') AS n_chargebacks,
+           sum(eur) FILTER (WHERE kind = 'captured') AS captured_eur,
+           sum(eur) FILTER (WHERE kind = 'refunded') AS refunded_eur,
+           sum(eur) FILTER (WHERE kind = 'charged_back') AS charged_back_eur
+    FROM amounts JOIN owners USING (payment_id) GROUP BY 1
+)
+SELECT u.user_id, u.segment, upper(trim(u.country)) AS country, u.signup_at,
+       coalesce(n_events, 0) AS n_events, coalesce(n_checkouts, 0) AS n_checkouts,
+       last_event_time, coalesce(n_captured, 0) AS n_captured,
+       coalesce(n_chargebacks, 0) AS n_chargebacks, coalesce(captured_eur, 0) AS captured_eur,
+       coalesce(refunded_eur, 0) AS refunded_eur,
+       coalesce(charged_back_eur, 0) AS charged_back_eur
+FROM current_users u LEFT JOIN active USING (user_id) LEFT JOIN money USING (user_id)
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     return {
         "quarantine_repair_replay": QUARANTINE_REPAIR_REPLAY_SQL,
@@ -1373,4 +1428,6 @@ def oracle_statements() -> dict[str, str]:
         "heavy_hitter_keys_approx": HEAVY_HITTER_KEYS_APPROX_SQL,
         "event_volume_anomalies": EVENT_VOLUME_ANOMALIES_SQL,
         "error_spike_alerts": ERROR_SPIKE_ALERTS_SQL,
+        "failed_payment_recovery": FAILED_PAYMENT_RECOVERY_SQL,
+        "customer_overview": CUSTOMER_OVERVIEW_SQL,
     }

@@ -210,10 +210,9 @@ def chargeback_rate_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("rate", F.col("n_charged_back") / F.col("n_captured"))
 
 
-def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily EUR captures minus refunds minus chargebacks."""
-    fx = read_table(spark, data_dir, "fx_rates")
-    valid = load_valid_updates(spark, data_dir)
+def amounts_in_eur(valid: DataFrame, chargebacks: DataFrame, fx: DataFrame) -> DataFrame:
+    """Every capture, refund and chargeback with its `kind` and `amount_eur` at the rate
+    of its own time.  A refund without an amount takes that of the capture."""
     caps = captured(valid)
     capture_amount = caps.groupBy("payment_id").agg(
         F.max_by("amount", "update_seq").alias("_cap_amount"),
@@ -225,15 +224,21 @@ def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.col("_cap_currency"))
                            .otherwise(F.col("currency")))
                .withColumn("amount", F.coalesce("amount", "_cap_amount")))
-    parts = (caps.select("event_time", "amount", "currency",
-                         F.lit("captured").alias("kind"))
-             .unionByName(refunds.select("event_time", "amount", "currency",
-                                         F.lit("refunded").alias("kind")))
-             .unionByName(read_table(spark, data_dir, "chargebacks").select(
-                 F.col("reported_at").alias("event_time"), "amount",
+    columns = ["payment_id", "event_time", "amount", "currency"]
+    parts = (caps.select(*columns, F.lit("captured").alias("kind"))
+             .unionByName(refunds.select(*columns, F.lit("refunded").alias("kind")))
+             .unionByName(chargebacks.select(
+                 "payment_id", F.col("reported_at").alias("event_time"), "amount",
                  F.upper(strip_spaces(F.col("currency"))).alias("currency"),
                  F.lit("charged_back").alias("kind"))))
-    conv = to_eur(parts, fx, "event_time")
+    return to_eur(parts, fx, "event_time")
+
+
+def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily EUR captures minus refunds minus chargebacks."""
+    conv = amounts_in_eur(load_valid_updates(spark, data_dir),
+                          read_table(spark, data_dir, "chargebacks"),
+                          read_table(spark, data_dir, "fx_rates"))
     day = F.to_date("event_time")
     e = F.col("amount_eur")
 

@@ -8,13 +8,13 @@ import os
 import duckdb
 import pytest
 
-from brook.plans import (anomalies, events, journeys, matching, metrics,
+from brook.plans import (anomalies, customers, events, journeys, matching, metrics,
                          oracles, payments, quality, repair, risk, sessions,
                          streams, users)
 from brook.plans import shared_events as SE
 
 _MODULES = [events, payments, users, sessions, matching, metrics, quality,
-            anomalies, risk, streams, repair, journeys]
+            anomalies, risk, streams, repair, journeys, customers]
 
 
 # Generic stream operators applied to the shared events table.
