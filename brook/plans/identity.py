@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from brook.operators.components import bipartite_components
 from brook.plans.events import load_valid_events
+from brook.session import materialize
 
 
 def stitch(events: DataFrame) -> DataFrame:
     """One row per device id: the smallest user id of its identity (the
     connected component of devices and users linked by events carrying
     both), and the numbers of users and devices in that identity."""
-    devices = events.where(F.col("anon_id").isNotNull()).select(
-        "anon_id").distinct()
-    edges = events.where(F.col("anon_id").isNotNull()
-                         & F.col("user_id").isNotNull()).select(
-        "anon_id", "user_id", F.col("user_id").alias("uid"))
+    pairs = materialize(events.where(F.col("anon_id").isNotNull()).select(
+        "anon_id", "user_id").distinct())
+    devices = pairs.select("anon_id").distinct()
+    edges = pairs.where(F.col("user_id").isNotNull()).withColumn("uid", F.col("user_id"))
     dev_lab, user_lab = bipartite_components(edges, "anon_id", "user_id", "uid")
     n_users = user_lab.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
     n_devs = dev_lab.groupBy("label").agg(F.count(F.lit(1)).alias("n_devices"))

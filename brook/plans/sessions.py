@@ -132,7 +132,8 @@ def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from brook.plans.matching import checkouts, created_payments, pair_checkouts
     from brook.plans.payments import load_valid_updates
 
-    ev = materialize(load_valid_events(spark, data_dir))
+    ev = materialize(load_valid_events(spark, data_dir).select(
+        "event_id", "event_type", "event_time", "anon_id", "user_id", "amount", "currency"))
     labeled = labeled_events(ev)
     pairs = pair_checkouts(checkouts(ev),
                            created_payments(load_valid_updates(spark, data_dir)))
@@ -189,13 +190,14 @@ def product_coview_pairs(spark: SparkSession, data_dir: str,
     a reported pair and are removed before pairs are formed; this prunes the
     self-join exactly, without dropping any reported pair.
     """
-    labeled = labeled_events(load_valid_events(spark, data_dir), "product_id")
-    views = (labeled.where((F.col("event_type") == "product_view")
-                           & F.col("product_id").isNotNull())
-             .select(F.concat_ws("|", "anon_id",
-                                 F.col("session_start").cast("string"))
-                     .alias("sid"), "product_id")
-             .distinct())
+    labeled = label_sessions(load_valid_events(spark, data_dir).select(
+        "event_id", "anon_id", "event_time", "event_type", "product_id"))
+    views = materialize(
+        labeled.where((F.col("event_type") == "product_view")
+                      & F.col("product_id").isNotNull())
+        .select(F.concat_ws("|", "anon_id", F.col("session_start").cast("string"))
+                .alias("sid"), "product_id")
+        .distinct())
     popular = (views.groupBy("product_id").count()
                .where(F.col("count") >= min_sessions).select("product_id"))
     v = views.join(popular, "product_id", "left_semi")
