@@ -1,10 +1,15 @@
 """Alerts for missing follow-ups: cuts, restarts and the size of the state."""
 
 import datetime as dt
+import os
 import random
+import shutil
+import subprocess
+import sys
 
 import pytest
 
+import brook
 from brook.sources.files import file_stream
 from brook.streaming.awaiting import latest_alerts, missing_followups
 from brook.streaming.sinks import file_sink, run_to_end
@@ -70,3 +75,34 @@ def test_alerts_do_not_depend_on_cuts_or_restarts(spark, scratch, parts):
     utc = lambda value: value.astimezone(dt.timezone.utc) if isinstance(value, dt.datetime) else value
     assert sorted(map(str, (tuple(map(utc, row)) for row in got.collect()))) == sorted(
         map(str, expected(rows)))
+
+
+SHIPPED = """
+import sys
+root, library, folder = sys.argv[1:]
+sys.path.insert(0, root)
+from brook.session import build_session
+from brook.sources.files import file_stream
+from brook.streaming.awaiting import missing_followups
+from brook.streaming.sinks import file_sink, run_to_end
+spark = build_session(master="local[2]", shuffle_partitions=2)
+spark.sparkContext.addPyFile(library)
+schema = "id string, at timestamp, seq int, status string"
+spark.sql("select 'k', timestamp'2026-03-01', 1, 'created' union all "
+          "select 'end', timestamp'2027-03-01', 1, 'seen'").toDF(
+    "id", "at", "seq", "status").write.parquet(f"{folder}/landing")
+run_to_end(file_sink(missing_followups(
+    file_stream(spark, f"{folder}/landing", schema), "id", "at", "seq", "status", ["created"],
+    ["paid"], 1800, "1 minute"), f"{folder}/alerts", f"{folder}/checkpoint"))
+print("alerts:", *[row.key for row in spark.read.parquet(f"{folder}/alerts").collect()])
+"""
+
+
+def test_alerts_where_only_the_session_ships_the_library(scratch):
+    """Python workers find the library by `addPyFile` alone, not by their folder."""
+    root = os.path.dirname(os.path.dirname(brook.__file__))
+    library = shutil.make_archive(f"{scratch}/library", "zip", root, "brook")
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", SHIPPED, root, library, scratch], cwd=scratch,
+                          env=env, capture_output=True, text=True)
+    assert "alerts: k" in done.stdout, done.stderr[-2000:]
