@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brook.operators.quantiles import nearest_rank
 from brook.operators.sequence import last_marker, previous_in_order, time_bucket
+from brook.operators.together import pairs_together
 from brook.plans.events import load_valid_events
 from brook.session import materialize
 
@@ -187,8 +188,8 @@ def product_coview_pairs(spark: SparkSession, data_dir: str,
     sessions, with the number of such sessions.
 
     Products viewed in fewer than `min_sessions` sessions cannot be part of
-    a reported pair and are removed before pairs are formed; this prunes the
-    self-join exactly, without dropping any reported pair.
+    a reported pair and are removed before pairs are counted, without dropping
+    any reported pair.
     """
     labeled = label_sessions(load_valid_events(spark, data_dir).select(
         "event_id", "anon_id", "event_time", "event_type", "product_id"))
@@ -200,10 +201,5 @@ def product_coview_pairs(spark: SparkSession, data_dir: str,
         .distinct())
     popular = (views.groupBy("product_id").count()
                .where(F.col("count") >= min_sessions).select("product_id"))
-    v = views.join(popular, "product_id", "left_semi")
-    a = v.select("sid", F.col("product_id").alias("product_a"))
-    b = v.select("sid", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "sid").where(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("n_sessions"))
-            .where(F.col("n_sessions") >= min_sessions))
+    return pairs_together(materialize(views.join(popular, "product_id", "left_semi")), "sid",
+                          "product_id", min_sessions).toDF("product_a", "product_b", "n_sessions")

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import decimal
+import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from brook.operators.components import (bipartite_components,
                                          connected_components)
 from brook.operators.interval_join import interval_join
 from brook.operators.ranking import top_k
+from brook.operators.together import pairs_together
 from brook.plans.sessions import label_sessions, sessions_of
 
 UTC = dt.timezone.utc
@@ -282,3 +285,24 @@ def test_sessions_of_a_hot_key_equal_session_windows(spark):
         *[c.alias(n) for n, c in aggs.items()]).select("w.start", "w.end", "k", "b", *aggs)
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
     assert O.sessions(df, "ts", "1 hour", [], {"n": F.count("*")}).agg(F.sum("n")).first()[0] == 882
+
+
+def test_pairs_together_equal_plain_counting(spark):
+    rnd = random.Random(5)
+    groups = {g: set(rnd.sample(range(-40, 400), rnd.choice([1, 2, 3, 8, 90]))) for g in range(300)}
+    counts = Counter(pair for items in groups.values()
+                     for pair in itertools.combinations(sorted(items), 2))
+    members = spark.createDataFrame(
+        [(g, item) for g, items in groups.items() for item in items], "g int, item long")
+    for least in (1, 3):
+        got = pairs_together(members, "g", "item", least).collect()
+        assert sorted(map(tuple, got)) == sorted(
+            (*pair, n) for pair, n in counts.items() if n >= least)
+
+
+def test_pairs_together_does_not_write_the_pairs_of_a_large_group(spark):
+    """40,000 items in one group are 800 million pairs, of which another holds three."""
+    members = spark.range(40_000).selectExpr("0 as g", "id").union(
+        spark.createDataFrame([(1, 7), (1, 20_000), (1, 39_999)], "g int, id long"))
+    got = pairs_together(members, "g", "id", 2).collect()
+    assert sorted(map(tuple, got)) == [(7, 20_000, 2), (7, 39_999, 2), (20_000, 39_999, 2)]
