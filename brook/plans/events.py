@@ -23,8 +23,11 @@ FIRST_DELIVERY = ["timestamp", "partition", "offset"]
 
 
 def checked_records(records: DataFrame) -> DataFrame:
-    """Messages with their decoded payload and `reason` (null when valid)."""
-    return P.with_payload(records).withColumn("reason", P.invalid_reason())
+    """Messages with their decoded payload and `reason` (null when valid).
+
+    The rules are a step of their own: together with the decoding, Spark generates a
+    method of more than 8,000 bytes of code, which the JVM never compiles."""
+    return P.pinned(P.with_payload(records), {"reason": P.invalid_reason()})
 
 
 def typed_events(checked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ All payloads below are made up for the test; several are deliberately broken.
 """
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -127,3 +128,10 @@ def test_non_ascii_kept(spark):
     recs = _records(spark, [_rec(1, v)])
     assert E.valid_events(recs).select("anon_id").first()[0] == "ação ✓"
     assert recs.where(F.col("offset") == 1).count() == 1
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(spark, capsys):
+    records = spark.createDataFrame(spark.sparkContext.emptyRDD(), APP_RECORDS_SCHEMA)
+    E.checked_records(records).select("event_id", "reason").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
