@@ -65,11 +65,14 @@ def features_of(captured_updates: DataFrame, fx: DataFrame,
         F.coalesce(F.col("label"), F.lit(False)).alias("label"))
 
 
-def capture_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per captured payment with its features and chargeback label."""
+def capture_features(spark: SparkSession, data_dir: str,
+                     pairs: DataFrame | None = None) -> DataFrame:
+    """One row per captured payment with its features and chargeback label.
+    Give `pairs`, the checkout/payment pairs, where they are at hand: they take
+    decoding the whole topic."""
     return features_of(captured(load_valid_updates(spark, data_dir)),
                        read_table(spark, data_dir, "fx_rates"),
-                       checkout_payment_pairs(spark, data_dir),
+                       checkout_payment_pairs(spark, data_dir) if pairs is None else pairs,
                        read_table(spark, data_dir, "chargebacks"))
 
 
@@ -121,9 +124,10 @@ def models_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/fraud_models/{tables}"
 
 
-def latest_model(spark: SparkSession, data_dir: str) -> str:
+def latest_model(spark: SparkSession, data_dir: str,
+                 pairs: DataFrame | None = None) -> str:
     """The folder of the last model saved for the tables of `data_dir`; one is
-    trained if there is none yet."""
+    trained if there is none yet, with `pairs` as in `capture_features`."""
     saved = spark._jvm.org.apache.hadoop.fs.Path(
         f"{models_folder(spark, data_dir)}/*/threshold/_SUCCESS")
     found = saved.getFileSystem(
@@ -131,14 +135,14 @@ def latest_model(spark: SparkSession, data_dir: str) -> str:
     if found:
         return max(f.getPath().getParent().getParent().toString()
                    for f in found)
-    return train_and_save(spark, data_dir)[1]
+    return train_and_save(spark, data_dir, pairs)[1]
 
 
-def train_and_save(spark: SparkSession, data_dir: str
-                   ) -> tuple[DataFrame, str]:
+def train_and_save(spark: SparkSession, data_dir: str,
+                   pairs: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Train on the tables; returns the features and the model's folder."""
     # Written once: the optimizer makes many passes over them.
-    feats = materialize(capture_features(spark, data_dir))
+    feats = materialize(capture_features(spark, data_dir, pairs))
     model_dir = f"{models_folder(spark, data_dir)}/{time.time_ns()}"
     train(feats, model_dir)
     return feats, model_dir

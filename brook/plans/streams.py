@@ -44,10 +44,11 @@ def _score_captures(spark: SparkSession, data_dir: str) -> str:
     run = work_dir(spark, "fraud_scoring")
     updates = file_stream(spark, table_path(data_dir, "payment_updates"),
                           PAYMENT_UPDATES_SCHEMA)
+    pairs = materialize(checkout_payment_pairs(spark, data_dir).select(
+        "payment_id", "payment_time", "checkout_time"))
     run_to_end(jobs.fraud_scoring_stream_job(
-        updates, read_table(spark, data_dir, "fx_rates"),
-        materialize(checkout_payment_pairs(spark, data_dir)),
-        fraud.latest_model(spark, data_dir), f"{run}/scores", f"{run}/alerts",
+        updates, read_table(spark, data_dir, "fx_rates"), pairs,
+        fraud.latest_model(spark, data_dir, pairs), f"{run}/scores", f"{run}/alerts",
         f"{run}/checkpoint"))
     return run
 

@@ -50,3 +50,16 @@ def test_streamed_scores_equal_batch_scores(spark, sf001, scratch):
     assert sorted(a["payment_id"] for a in alerts) == sorted(
         k for k, (_, flagged) in want.items() if flagged)
     assert all(a["score"] >= a["threshold"] for a in alerts)
+
+
+def test_first_scoring_decodes_the_topic_once(spark, sf001, scratch, monkeypatch):
+    from brook.plans import streams
+
+    calls = []
+    pairs = fraud.checkout_payment_pairs
+    for module in (fraud, streams):
+        monkeypatch.setattr(module, "checkout_payment_pairs",
+                            lambda *given: calls.append(given) or pairs(*given))
+    os.symlink(sf001, f"{scratch}/tables")  # no model is saved for these yet
+    assert streams.fraud_alert_table(spark, f"{scratch}/tables").count()
+    assert len(calls) == 1
