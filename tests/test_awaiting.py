@@ -81,11 +81,12 @@ SHIPPED = """
 import sys
 root, library, folder = sys.argv[1:]
 sys.path.insert(0, root)
-from brook.session import build_session
+from pyspark.sql import SparkSession
 from brook.sources.files import file_stream
 from brook.streaming.awaiting import missing_followups
 from brook.streaming.sinks import file_sink, run_to_end
-spark = build_session(master="local[2]", shuffle_partitions=2)
+spark = SparkSession.builder.master("local[2]").config("spark.sql.shuffle.partitions", 2).config(
+    "spark.ui.enabled", False).getOrCreate()
 spark.sparkContext.addPyFile(library)
 schema = "id string, at timestamp, seq int, status string"
 spark.sql("select 'k', timestamp'2026-03-01', 1, 'created' union all "
@@ -99,7 +100,8 @@ print("alerts:", *[row.key for row in spark.read.parquet(f"{folder}/alerts").col
 
 
 def test_alerts_where_only_the_session_ships_the_library(scratch):
-    """Python workers find the library by `addPyFile` alone, not by their folder."""
+    """In a session with Spark's own settings, state store included, whose Python
+    workers find the library by `addPyFile` alone."""
     root = os.path.dirname(os.path.dirname(brook.__file__))
     library = shutil.make_archive(f"{scratch}/library", "zip", root, "brook")
     env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
