@@ -103,8 +103,10 @@ def only_object(parsed: Column) -> Column:
     """The one JSON object of an `enclosed` text; null for any other text."""
     def kind(i: int) -> Column:
         return json_kind(parsed, f"$[{i}]")
-    one = (kind(0).startswith("OBJECT") & (kind(1) == "VOID")
-           & kind(2).isNull())
+    # Only objects can be read as structs; the kind of an object would list the
+    # kinds of all that it holds.
+    one = (F.try_variant_get(parsed, "$[0]", "struct<`_`:variant>").isNotNull()
+           & (kind(1) == "VOID") & kind(2).isNull())
     return F.when(one, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
@@ -113,6 +115,13 @@ def strip_spaces(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def normal_event_type(c: Column) -> Column:
+    """An event type in lower case without spaces around it."""
+    # Nearly all come without spaces, which are costly to look for.
+    return F.when(F.lower(c).isin(EVENT_TYPES), F.lower(c)).otherwise(
+        F.lower(strip_spaces(c)))
+
+
 def parse_event_time(ts_text: Column) -> Column:
     """Timestamp of an ISO-8601 string with zone; null if it does not parse."""
     return F.when(ts_text.rlike(ISO_WITH_ZONE),
@@ -133,15 +142,12 @@ def pinned(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 
 DEVICE_FIELDS = ["os", "app_version", "ua"]
 
-# One struct-shaped cast per message reads every documented field at once:
-# first as raw variants (to learn each JSON type), then typed.
+# One struct-shaped cast per message reads every documented field at once, as raw
+# variants.  They tell each JSON type and are typed one by one.
 _VARIANTS = ("struct<" + ",".join(f"`{f}`:variant" for f in FIELD_KINDS)
              + ">")
 _DEVICE_VARIANTS = ("struct<" + ",".join(f"`{f}`:variant"
                                          for f in DEVICE_FIELDS) + ">")
-_TYPED = ("struct<" + ",".join(f"`{f}`:{t}" for f, t in FIELD_TYPES.items())
-          + ",`ts`:string,`device`:struct<"
-          + ",".join(f"`{f}`:string" for f in DEVICE_FIELDS) + ">>")
 
 
 def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -149,7 +155,8 @@ def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
 
     Adds: `_payload` (variant), `_is_object`, `_k_<field>` (JSON kind of each
     documented field), typed columns per FIELD_TYPES, `event_time`, `os`,
-    `app_version`, `ua`, `_ts_text`.  Fields of the wrong JSON type are null.
+    `app_version`, `ua`, `_ts_text`, `_type` (the event type in lower
+    case without spaces around it).  Fields of the wrong JSON type are null.
     """
     text = F.col(value_col).cast("string")
     df = pinned(records, {"_enclosed": enclosed(text)})
@@ -161,27 +168,32 @@ def with_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     df = pinned(df, {
         "_raw": F.when(obj, F.try_variant_get(p, "$", _VARIANTS)),
         "_raw_device": F.when(obj, F.try_variant_get(p, "$.device",
-                                                     _DEVICE_VARIANTS)),
-        "_typed": F.when(obj, F.try_variant_get(p, "$", _TYPED))})
+                                                     _DEVICE_VARIANTS))})
     kinds = {_kind_col(f): F.schema_of_variant(F.col("_raw")[f])
-             for f in FIELD_KINDS}
+             for f in FIELD_KINDS if f != "device"}
+    kinds[_kind_col("device")] = F.when(
+        F.col("_raw_device").isNotNull(), F.lit("OBJECT")).otherwise(
+        F.schema_of_variant(F.col("_raw")["device"]))
     for f in DEVICE_FIELDS:
         kinds[_kind_col(f"device.{f}")] = F.schema_of_variant(
             F.col("_raw_device")[f])
     df = pinned(df, kinds)
-    typed = {}
-    for f in FIELD_TYPES:
-        ok = kind_matches(F.col(_kind_col(f)), FIELD_KINDS[f])
-        typed[f] = F.when(ok, F.col("_typed")[f])
-    device_ok = kind_matches(F.col(_kind_col("device")), "object")
-    for f in DEVICE_FIELDS:
-        ok = device_ok & (F.col(_kind_col(f"device.{f}")) == "STRING")
-        typed[f] = F.when(ok, F.col("_typed")["device"][f])
-    ts_ok = kind_matches(F.col(_kind_col("ts")), "string")
-    ts_text = F.when(ts_ok, F.col("_typed")["ts"])
-    typed["_ts_text"] = ts_text
-    typed["event_time"] = parse_event_time(ts_text)
-    return pinned(df, typed).drop("_raw", "_raw_device", "_typed")
+
+    def typed(f: str, kind: str, spark_type: str) -> Column:
+        return F.when(kind_matches(F.col(_kind_col(f)), kind),
+                      F.try_variant_get(F.col("_raw")[f], "$", spark_type))
+
+    # Text is not pinned, so that fields nobody reads are never made.
+    df = df.withColumns({f: typed(f, FIELD_KINDS[f], t) for f, t in FIELD_TYPES.items()
+                         if t == "string"} | {
+        f: F.when(F.col(_kind_col(f"device.{f}")) == "STRING",
+                  F.try_variant_get(F.col("_raw_device")[f], "$", "string"))
+        for f in DEVICE_FIELDS})
+    df = pinned(df, {f: typed(f, FIELD_KINDS[f], t) for f, t in FIELD_TYPES.items()
+                     if t != "string"} | {"_ts_text": typed("ts", "string", "string")})
+    return pinned(df, {
+        "event_time": parse_event_time(F.col("_ts_text")),
+        "_type": normal_event_type(F.col("event_type"))}).drop("_raw", "_raw_device")
 
 
 def _kind_col(field: str) -> str:
@@ -206,7 +218,7 @@ def invalid_reason(record_time: str = "timestamp",
         missing = cond if missing is None else (missing | cond)
     bad_type = None
     for f, kind in FIELD_KINDS.items():
-        cond = _present(f) & ~kind_matches(F.col(_kind_col(f)), kind)
+        cond = ~kind_matches(F.col(_kind_col(f)), kind) & _present(f)
         if kind in ("integer", "number"):  # too large for its column
             cond = cond | (_present(f) & F.col(f).isNull())
         bad_type = cond if bad_type is None else (bad_type | cond)
@@ -214,7 +226,7 @@ def invalid_reason(record_time: str = "timestamp",
     bad_time = (et.isNull()
                 | (et < F.lit(EARLIEST_EVENT_TIME).cast("timestamp"))
                 | (et > F.col(record_time) + F.expr(MAX_CLOCK_AHEAD)))
-    unknown = ~F.lower(strip_spaces(F.col("event_type"))).isin(EVENT_TYPES)
+    unknown = ~F.col("_type").isin(EVENT_TYPES)
     return (F.when(v.isNull() | (F.length(v) == 0), F.lit("null_value"))
             .when(~F.col("_is_object"), F.lit("bad_json"))
             .when(missing, F.lit("missing_field"))

@@ -23,17 +23,18 @@ FIRST_DELIVERY = ["timestamp", "partition", "offset"]
 
 
 def checked_records(records: DataFrame) -> DataFrame:
-    """Messages with their decoded payload and `reason` (null when valid).
+    """Messages with their decoded payload and `reason` (null when valid), in place of
+    a `reason` that they were rejected for before.
 
     The rules are a step of their own: together with the decoding, Spark generates a
     method of more than 8,000 bytes of code, which the JVM never compiles."""
-    return P.pinned(P.with_payload(records), {"reason": P.invalid_reason()})
+    return P.pinned(P.with_payload(records.drop("reason")), {"reason": P.invalid_reason()})
 
 
 def typed_events(checked: DataFrame) -> DataFrame:
     """Valid messages as typed event rows, one per delivery (not deduplicated)."""
     return (checked.where(F.col("reason").isNull())
-            .withColumn("event_type", F.lower(P.strip_spaces("event_type")))
+            .withColumn("event_type", F.col("_type"))
             .withColumn("record_time", F.col("timestamp")))
 
 

@@ -66,6 +66,23 @@ def test_reasons(spark):
     assert got == {o: reason for o, _, reason in CASES}
 
 
+def test_only_texts_that_are_read_are_made(spark):
+    events = E.typed_events(E.checked_records(_records(spark, [_rec(1, GOOD)])))
+
+    def makes_user_agents(df):
+        return bool(re.search(r"\bua#", df._jdf.queryExecution().executedPlan().toString()))
+
+    assert makes_user_agents(events.select("event_id", "ua"))
+    assert not makes_user_agents(events.select("event_id", "event_time"))
+
+
+def test_rejects_are_checked_again(spark):
+    rejects = E.quarantined(_records(spark, [_rec(o, v) for o, v, _ in CASES]))
+    got = {r["offset"]: r["reason"] for r in
+           E.checked_records(rejects).select("offset", "reason").collect()}
+    assert got == {o: reason for o, _, reason in CASES if reason}
+
+
 def test_quarantine_rows_and_law(spark):
     rows = [_rec(o, v) for o, v, _ in CASES]
     rows.append(_rec(4, '{"event_id":"e4","event_type":"login"'))  # replay
