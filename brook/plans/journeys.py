@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brook.operators.sequence import last_marker, previous_in_order, time_bucket
 from brook.plans.events import load_valid_events
 from brook.plans.metrics import search_term
-from brook.plans.sessions import DAY_SECONDS, labeled_events, user_sessions
+from brook.plans.sessions import DAY_SECONDS, label_sessions, labeled_events, user_sessions
 from brook.session import materialize
 
 SESSION = ["anon_id", "session_start"]
@@ -36,14 +36,15 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search term, its searches and the products added to the cart after them.
     An added product is credited to the latest search before it in its session."""
+    found = F.when(F.col("event_type") == "search", search_term(F.col("query")))
     events = materialize(load_valid_events(spark, data_dir).where(
         F.col("anon_id").isNotNull() | (F.col("event_type") == "search")).select(
-        "event_id", "event_type", "event_time", "anon_id", "query"))
-    searches = materialize(events.where("event_type = 'search' and query is not null").select(
-        "event_id", search_term(F.col("query")).alias("term")).where("term <> ''"))
-    labeled = labeled_events(events)
+        "event_id", "event_type", "event_time", "anon_id", found.alias("term")))
+    searches = events.where("term <> ''").select("event_id", "term")
+    labeled = materialize(label_sessions(events).where(
+        "event_type = 'add_to_cart' or term <> ''"))
     # One marker per time: of searches at the same time, the smallest event_id.
-    marks = labeled.join(searches, "event_id").groupBy(*SESSION, "event_time").agg(
+    marks = labeled.where("term <> ''").groupBy(*SESSION, "event_time").agg(
         F.min("event_id").alias("search")).withColumn("_kind", F.lit(0))
     adds = labeled.where("event_type = 'add_to_cart'").select(
         *SESSION, "event_time", F.lit(1).alias("_kind"))

@@ -3,7 +3,7 @@ on them: funnel, cart abandonment, co-viewed products, daily statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.operators.quantiles import nearest_rank
@@ -21,20 +21,36 @@ def label_sessions(events: DataFrame, device: str = "anon_id",
     """Add `session_start` to each event with a non-null device id.
 
     An event starts a new session when it comes `gap_seconds` or more after
-    the device's previous event; equal times share a session.  The ordered
-    pass is split by (device, day) so a very active device is not handled
-    by one task.
+    the device's previous event; equal times share a session.  Events are put in
+    order within (device, day), so a very active device is not handled by one task.
+    A table with one row per device and day then tells which days go on with a
+    session of an earlier one.
     """
-    ev = materialize(events.where(F.col(device).isNotNull()))
-    bucket = time_bucket("event_time", DAY_SECONDS)
-    order = ["event_time", "event_id"]
-    prev = previous_in_order(ev, [device], order, bucket, ["event_time"])
-    gap = F.unix_micros("event_time") - F.unix_micros("_prev.event_time")
-    starts = F.col("_prev").isNull() | (gap >= gap_seconds * 1_000_000)
-    marked = prev.withColumn("_start", F.when(starts, F.col("event_time")))
-    labeled = last_marker(marked, [device], order, bucket, "_start",
-                          "session_start")
-    return labeled.drop("_prev", "_start")
+    gap = gap_seconds * 1_000_000
+    day = Window.partitionBy(device, "_day").orderBy("event_time")
+    days = Window.partitionBy(device).orderBy("_day")
+
+    def follows(time: str, earlier: Column) -> Column:
+        return F.coalesce(F.unix_micros(time) - F.unix_micros(earlier) < gap, F.lit(False))
+
+    ev = events.where(F.col(device).isNotNull()).withColumn(
+        "_day", time_bucket("event_time", DAY_SECONDS))
+    ev = ev.withColumn("_start", F.when(
+        ~follows("event_time", F.lag("event_time").over(day)), F.col("event_time")))
+    # Events at the same time count as one here, whichever of them has the start.
+    ev = materialize(ev.withColumn("session_start", F.max("_start").over(day)).drop("_start"))
+    edges = ev.groupBy(device, "_day").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.max("session_start").alias("_open")).withColumn(
+        "_goes_on", follows("_first", F.lag("_last").over(days)))
+    begun = F.when((F.col("_open") > F.col("_first")) | ~F.col("_goes_on"), F.col("_open"))
+    edges = edges.withColumn("_since", F.last(begun, ignorenulls=True).over(
+        days.rowsBetween(Window.unboundedPreceding, -1))).where("_goes_on").select(
+        device, "_day", "_first", "_since")
+    start = F.when(F.col("session_start") == F.col("_first"), F.col("_since")).otherwise(
+        F.col("session_start"))
+    return ev.join(edges, [device, "_day"], "left").withColumn("session_start", start).drop(
+        "_day", "_first", "_since")
 
 
 def sessions_of(labeled: DataFrame, device: str = "anon_id",

@@ -188,6 +188,18 @@ def test_session_table_stitches_across_midnight(spark):
     assert [g for g in got if g[0] == "a"][0][2] == 400
 
 
+def test_sessions_over_several_days_take_no_sort_for_each_day(spark):
+    # Pairs of events at one time, 20 minutes apart over three days; later one that
+    # comes exactly 30 minutes after the last, just after midnight.
+    times = [m for m in range(10, 3 * 1440, 20) for _ in (1, 2)] + [3 * 1440 + 20]
+    df = spark.createDataFrame([(f"e{i}", "a", _t(m)) for i, m in enumerate(times)],
+                               "event_id string, anon_id string, event_time timestamp")
+    labeled = label_sessions(df)
+    got = Counter(r["session_start"].astimezone(UTC) for r in labeled.collect())
+    assert got == {_t(10): len(times) - 1, _t(3 * 1440 + 20): 1}
+    assert "SortAggregate" not in labeled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_windows_roll_up_and_any_field_type_is_lifted(spark):
     rows = spark.createDataFrame(
         [(dt.datetime(2026, 3, 1, h), '{"p": 1.25, "d": {"a": 1, "b": "x"}}')
