checkout_risk_features: count a device's users by spans, not by event

Symptom: The query shuffled almost four times what it read; 445 MB written and 453 MB read for 0.12 GB of input.
Evidence: Counting distinct users put every event of a device in order, twice, and made two changes per event, though most only cancel each other.
Fix: Events of the same user within one range are first reduced to their first and last time, written once; only these spans are ordered and counted.
Effect: at 1 GB of input CPU 1170 -> 986 s, shuffle 4.49 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 344 -> 310 MB; at 6 GB of input CPU 4789 -> 4171 s, shuffle 28.39 -> 19.24 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 344 -> 277 MB; with hot keys, at 1 GB of input CPU 1091 -> 1011 s, shuffle 4.48 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 344 -> 310 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.operators.sequence import next_in_order, time_bucket
+from brook.session import materialize
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
@@ -39,13 +40,20 @@ def counted_for(facts: DataFrame, keys: Sequence[str], time: str, until: Column,
 def distinct_for(facts: DataFrame, keys: Sequence[str], time: str, column: str,
                  order: str, seconds: int, out: str) -> DataFrame:
     """Changes that count in `out` how many different values of `column` the last
-    `seconds` hold.  A value counts by its latest fact alone, so each fact counts
-    until the next one with the same value.  `order` tells equal times apart."""
-    rows = facts.dropna(subset=[*keys, column]).select(*keys, column, time, order)
-    following = next_in_order(rows, [*keys, column], [time, order],
-                              time_bucket(time, DAY_SECONDS), [time])
-    until = F.least(F.col(f"_next.{time}"), later(time, seconds))
-    return counted_for(following, keys, time, until, out, F.lit(1).cast("long"))
+    `seconds` hold.
+
+    Facts with the same value in one slice of `seconds` follow each other in time, so
+    the value counts without a break from the first of them until `seconds` after the
+    last, or until the first of a later slice.  Only these spans are put in order; they
+    are written once, as `trailing_sums` reads the changes twice.  Facts at equal times
+    give one span, so `order`, which tells them apart, makes no difference."""
+    spans = materialize(
+        facts.dropna(subset=[*keys, column])
+        .groupBy(*keys, column, time_bucket(time, seconds).alias("_slice"))
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
+    following = next_in_order(spans, [*keys, column], ["_first"], F.col("_slice"), ["_first"])
+    until = F.least(F.col("_next._first"), later("_last", seconds))
+    return counted_for(following, keys, "_first", until, out, F.lit(1).cast("long"))
 
 
 def trailing_sums(rows: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str],

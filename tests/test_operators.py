@@ -285,6 +285,24 @@ def test_trailing_sums_against_all_pairs(spark):
         assert (r["n"], r["d"]) == want
 
 
+def test_distinct_values_change_only_where_they_begin_or_end_to_count(spark):
+    from brook.operators.trailing import distinct_for, trailing_sums
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    minutes = lambda m: None if m is None else start + dt.timedelta(minutes=m)
+    facts = [("a", minutes(m % 50), 1) for m in range(200)]  # repeated within an hour
+    odd = [("a", minutes(10), None), (None, minutes(10), 1), ("b", None, 2)]
+    rows = spark.createDataFrame(facts + odd, "k string, t timestamp, v long").withColumn(
+        "id", F.lit(None).cast("long"))
+    changes = distinct_for(rows, ["k"], "t", "v", "id", 3600, "d")
+    assert changes.where("k = 'a'").count() == 2
+    asked = spark.createDataFrame(
+        [("a", minutes(0)), ("a", minutes(1)), ("a", minutes(109)), ("a", minutes(110)),
+         ("b", minutes(5)), (None, minutes(20))], "k string, t timestamp")
+    got = {(r.k, r.t.timestamp()): r.d for r in trailing_sums(asked, [changes], ["k"], "t").collect()}
+    assert [got["a", minutes(m).timestamp()] for m in (0, 1, 109, 110)] == [0, 1, 1, 0]
+    assert got["b", minutes(5).timestamp()] == 0 and got[None, minutes(20).timestamp()] is None
+
+
 def test_sessions_of_a_hot_key_equal_session_windows(spark):
     rnd = random.Random(21)
     # Many equal times and gaps of exactly half an hour; some keys and times are null.
