@@ -77,6 +77,38 @@ def test_alerts_do_not_depend_on_cuts_or_restarts(spark, scratch, parts):
         map(str, expected(rows)))
 
 
+def followups(spark, scratch, rows, delay):
+    """Land the rows as one file, process them and return the progress of each batch."""
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = file_sink(missing_followups(
+        file_stream(spark, landing, SCHEMA), "id", "at", "seq", "status", ["created"], ["paid"],
+        WAIT * 60, delay), f"{scratch}/alerts", f"{scratch}/checkpoint")
+    run_to_end(query)
+    return [batch["stateOperators"][0] for batch in query.recentProgress if batch["stateOperators"]]
+
+
+def test_a_wait_with_an_outcome_in_time_needs_no_timeout(spark, scratch):
+    rows = [(f"k{i}", START + m * MINUTE, seq, status) for i in range(20)
+            for m, seq, status in ((i, 1, "created"), (i + WAIT, 2, "paid"))]
+    rows += [("stalled", START, 1, "created"), ("end", START + 1000 * MINUTE, 1, "seen")]
+    first, *later = followups(spark, scratch, rows, "1 minute")
+    assert first["numRowsUpdated"] == 22
+    assert sum(batch["numRowsUpdated"] for batch in later) == 1
+    assert [row.key for row in spark.read.parquet(f"{scratch}/alerts").collect()] == ["stalled"]
+
+
+def test_an_earlier_start_may_follow_an_outcome_by_the_whole_delay(spark, scratch):
+    """With a delay longer than the wait, an outcome can turn out to be late."""
+    followups(spark, scratch, [("k", START + 100 * MINUTE, 2, "created"),
+                               ("k", START + 110 * MINUTE, 3, "paid")], "2 hours")
+    followups(spark, scratch, [("k", START + 60 * MINUTE, 1, "created")], "2 hours")
+    followups(spark, scratch, [("end", START + 1000 * MINUTE, 1, "seen")], "2 hours")
+    (row,) = latest_alerts(spark.read.parquet(f"{scratch}/alerts")).collect()
+    assert (row.key, row.last_status, row.outcome) == ("k", "created", "paid")
+    assert row.waiting_since.timestamp() == (START + 60 * MINUTE).timestamp()
+
+
 SHIPPED = """
 import sys
 root, library, folder = sys.argv[1:]
